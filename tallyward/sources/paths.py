@@ -1,0 +1,117 @@
+"""Paths on whatever file system Spark is configured for, for the few files that are not DataFrames."""
+
+from __future__ import annotations
+
+import copy
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A ``pathlib``-like handle on Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._context = spark.sparkContext
+        self._hadoop_conf = self._context._jsc.hadoopConfiguration()
+        path = self._hadoop_class("Path")(str(location))
+        self._fs = path.getFileSystem(self._hadoop_conf)
+        self._path = self._fs.makeQualified(path)
+        self._made_by_this_run = False
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, child: str) -> SharedPath:
+        return self._at(self._path.suffix(f"/{child}"))
+
+    @property
+    def parent(self) -> SharedPath:
+        return self._at(self._path.getParent())
+
+    def hidden_child(self) -> SharedPath:
+        """An unused name in this folder that Spark's readers pass over."""
+        return self / f".{uuid.uuid4().hex}.tmp"
+
+    def as_uri(self) -> str:
+        return self._path.toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of this folder's entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many of this folder's entries match a glob pattern."""
+        return len(self._entries(pattern))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def make_new_folder(self) -> SharedPath:
+        """Create this folder, which must not exist yet. Only a handle that did so can remove it."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+        self._made_by_this_run = True
+        return self
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must not exist yet, and have it removed when the application ends."""
+        self.make_new_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder that :meth:`make_new_folder` created."""
+        if not self._made_by_this_run:
+            raise PermissionError(f"{self} was not created by this run and will not be removed")
+        self._fs.delete(self._path, True)
+
+    def rename_onto(self, target: SharedPath) -> None:
+        """Make this file the new contents of the file ``target`` in one step."""
+        rename_option = self._hadoop_class("Options$Rename")
+        options = self._context._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        files = self._hadoop_class("FileContext").getFileContext(self._path.toUri(), self._hadoop_conf)
+        files.rename(self._path, target._path, options)
+
+    def read_bytes(self) -> bytes:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, contents: bytes) -> None:
+        """Write a small file so that readers see either its earlier contents or all of the new."""
+        draft = self.parent.hidden_child()
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(bytearray(contents))
+        finally:
+            stream.close()
+        draft.rename_onto(self)
+
+    def read_json(self) -> Any:
+        """The document in this file, or None if there is no such file."""
+        return json.loads(self.read_bytes()) if self.exists() else None
+
+    def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=1).encode())
+
+    def _at(self, path: Any) -> SharedPath:
+        other = copy.copy(self)
+        other._path, other._made_by_this_run = path, False
+        return other
+
+    def _entries(self, pattern: str) -> Any:
+        if not self.exists():
+            return []
+        return self._fs.listStatus(self._path, self._hadoop_class("GlobFilter")(pattern))
+
+    def _hadoop_class(self, name: str) -> Any:
+        return getattr(self._context._jvm, f"org.apache.hadoop.fs.{name}")
