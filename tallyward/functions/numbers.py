@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.text import WHITE_SPACE, quoted, strip
 
 _WIDE_INTEGER = "decimal(38,0)"
@@ -25,12 +26,8 @@ def whole_number(name: str) -> Column:
     nearest = f"try_cast(try_cast(btrim({text}, '{_WHITE_SPACE_SQL}') AS decimal(19,0)) AS bigint)"
     digits_written = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
     digits_kept = f"btrim(cast({nearest} AS string), '-0')"
-    number = F.expr(
-        f"coalesce(try_cast({text} AS bigint), CASE WHEN {digits_written} = {digits_kept} THEN {nearest} END)"
-    )
-    # Spark evaluates a repeated expression once, in a generated method of its own. Inlined instead, the
-    # measures of a return make one method too large for the JIT compiler, and scans run at half the speed.
-    return F.greatest(number, number)
+    exact = f"CASE WHEN {digits_written} = {digits_kept} THEN {nearest} END"
+    return compiled_apart(F.expr(f"coalesce(try_cast({text} AS bigint), {exact})"))
 
 
 def finite_number(name: str) -> Column:

@@ -25,6 +25,10 @@ STAGES = ("prepare", "reports", "charts", "validate")
 _log = logging.getLogger(__name__)
 
 
+class StageOrderError(RuntimeError):
+    """A stage was asked for before the one that it depends on had finished."""
+
+
 @dataclass(frozen=True)
 class FullRun:
     """One run from a folder of CSV returns and a Parquet table of quoted figures to validated reports."""
@@ -52,7 +56,7 @@ class FullRun:
                 _log.info("stage %s is already finished", stage)
                 continue
             if stage != "prepare" and "prepare" not in finished:
-                raise RuntimeError(f"stage '{stage}' needs the tables of a finished 'prepare' stage")
+                raise StageOrderError(f"stage '{stage}' needs the tables of a finished 'prepare' stage")
             # New tables put everything that was drawn from the old ones out of date.
             still_valid = [] if stage == "prepare" else [other for other in finished if other != stage]
             self._record(still_valid)

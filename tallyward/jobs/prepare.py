@@ -31,14 +31,14 @@ RUN_REPORTS = (
 
 
 def prepare_returns(input_folder: str, store: Store, settings: Settings = DEFAULTS) -> None:
-    """Replace the panel, national and focus tables, the clean CSV, and the ``RUN_REPORTS``.
+    """Replace the panel, national and focus tables, the clean CSV, the ``QUARANTINE`` and the ``RUN_REPORTS``.
 
     The files are parsed once. Quality findings are reported and never stop the job.
     """
     spark = store.spark
     triaged = stage(cleaning.triage_returns(csv_folder_scan(spark, input_folder), settings), "triaged")
     files = SharedPath(spark, input_folder).count(CSV_FILES)
-    accepted = triaged.where(F.col("reason").isNull()).drop("reason")
+    accepted = triaged.where(F.col("reason").isNull()).drop("reason", "as_received")
     run_together(
         spark,
         lambda: store.publish_all(_intake_reports(triaged, files, settings)),
@@ -72,6 +72,7 @@ def _intake_reports(triaged: DataFrame, files: int, settings: Settings) -> dict[
         "ingest_audit": triaged.agg(F.lit(files).cast("bigint").alias("files"), *intake.row_funnel()),
         "coverage_summary": intake.coverage_summary(enriched, settings),
         **quality_reports(enriched, settings),
+        QUARANTINE: triaged.where(F.col("reason").isNotNull()).select("as_received.*", "reason").hint("rebalance"),
     }
 
 

@@ -1,13 +1,17 @@
 """Scoring returns by how far they depart from their own site's usual figures.
 
-A slipped digit or a swapped column passes every fixed check as long as the result is possible. Here each measure
-is taken in logs, freed of the month's national level, and compared with the site's *other* returns, so that an
-error cannot hide by distorting its own yardstick. Those come from sums per site less the return's own part.
+A slipped digit or a swapped column passes every fixed check as long as the result is possible. Here each measure is
+taken in logs, freed of the month's national level, and compared with the site's profile. A profile leaves out the
+site's highest and lowest value, so that an error cannot hide by distorting its own yardstick. It needs only sums and
+extremes, which merge across tasks however many returns a site has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import compiled_apart
 from tallyward.models.sites import site_key
 from tallyward.plans.joins import join_months, salted_join
 from tallyward.plans.lineage import checkpoint, stage
@@ -15,76 +19,79 @@ from tallyward.schema import MEASURES, row_identity
 
 # Month-to-month variation, in logs, that even the steadiest large count is expected to show.
 _USUAL_SPREAD = 0.08
-# A site's variance is blended with the expected one as if that had been seen in this many returns.
-_PRIOR_RETURNS = 4.0
+# A site may be this many times more variable than expected. Beyond that, its history holds further errors.
+_WIDEST_SPREAD = 3
 _MIN_HISTORY = 3
 
 
 def return_anomaly_scores(panel: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every return's ``score``: the largest departure of any of its measures, in standard deviations.
 
-    ``measure`` names that measure, with its ``reported`` and ``usual`` value and the number of other returns
-    (``history``) behind the latter. Without enough history they are null and the score is 0.
+    ``measure`` names that measure, with its ``reported`` and ``usual`` value. Where a site has too few returns to
+    have a profile, those three are null and the score is 0.
     """
     identity = [*row_identity(panel), "org_code", "date"]
     returns = stage(panel.select(*identity, site_key().alias("site"), *MEASURES), "measures")
-    levels = join_months(returns, checkpoint(_month_effects(returns))).withColumns(
-        {
-            f"{name}_level": F.expr(f"signum({name}) * (log1p(abs(double({name}))) - effects[{place}])")
-            for place, name in enumerate(MEASURES)
-        }
-    )
-    sites = levels.groupBy("site").agg(
-        _per_measure("count({0}_level)").alias("n"),
-        _per_measure("sum({0}_level)").alias("sum"),
-        _per_measure("sum({0}_level * {0}_level)").alias("squares"),
-    )
-    rows = levels.select(
-        *identity, "site", "effects", _per_measure("{0}").alias("values"), _per_measure("{0}_level").alias("level")
-    )
-    worst = F.array_max(F.transform(F.arrays_zip("level", "n", "sum", "squares"), _departure))
-    place, usual_level = F.col("worst.place"), F.col("worst.usual_level")
-    usual = F.signum(usual_level) * F.expm1(F.abs(usual_level) + F.get("effects", place))
-    score = F.coalesce("worst.score", F.lit(0.0))
+    months = checkpoint(_month_effects(returns))
+    profiled = salted_join(returns, _profiles(_with_levels(returns, months)), ["site"], row_identity(panel))
+
+    def of_worst(per_measure: Column | str) -> Column:
+        return F.get(per_measure, "worst")
+
+    score, centre = F.coalesce(of_worst("departures"), F.lit(0.0)), of_worst("centres")
     return (
-        salted_join(rows, sites, ["site"], row_identity(panel))
-        .withColumn("worst", worst)
+        _with_levels(profiled, months)
+        .withColumn("departures", _per_measure(lambda at: f"abs(levels[{at}] - centres[{at}]) / spreads[{at}]"))
+        .withColumn("worst", F.array_position("departures", F.array_max("departures")).cast("int") - 1)
         .select(
             *identity,
             score.alias("score"),
             (score > threshold).alias("is_anomaly"),
-            F.get(F.lit(list(MEASURES)), place).alias("measure"),
-            F.get("values", place).alias("reported"),
-            usual.alias("usual"),
-            F.col("worst.history"),
+            of_worst(F.lit(list(MEASURES))).alias("measure"),
+            of_worst(F.array(*MEASURES)).alias("reported"),
+            (F.signum(centre) * F.expm1(F.abs(centre) + of_worst("effects"))).alias("usual"),
         )
     )
 
 
-def _per_measure(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(name) for name in MEASURES)})")
+def _per_measure(formula: Callable[[int], str]) -> Column:
+    """An array with one SQL formula for each measure, given the measure's index."""
+    return F.array(*(compiled_apart(F.expr(formula(index))) for index in range(len(MEASURES))))
 
 
 def _month_effects(returns: DataFrame) -> DataFrame:
     """Per month, ``effects``: how far each measure's positive counts lie from those of all months, in logs."""
     months = returns.groupBy("date").agg(
-        *(F.avg(F.when(F.col(name) > 0, F.log1p(name))).alias(name) for name in MEASURES)
+        *(F.avg(F.when(F.col(name) > 0, F.log(F.col(name) + 1.0))).alias(name) for name in MEASURES)
     )
     effects = (F.coalesce(F.col(name) - F.avg(name).over(Window.partitionBy()), F.lit(0.0)) for name in MEASURES)
     return months.select("date", F.array(*effects).alias("effects"))
 
 
-def _departure(cell: Column, place: Column) -> Column:
-    level, others = cell["level"], cell["n"] - 1
-    usual_level = (cell["sum"] - level) / others
-    scatter = F.greatest(cell["squares"] - level * level - others * usual_level * usual_level, F.lit(0.0))
-    # Small counts vary by chance alone: in logs, with a variance of about one over the count.
-    expected_variance = _USUAL_SPREAD**2 + F.exp(-F.abs(usual_level))
-    variance = (scatter + _PRIOR_RETURNS * expected_variance) / (others - 1 + _PRIOR_RETURNS)
-    departure = F.struct(
-        (F.abs(level - usual_level) / F.sqrt(variance * (1 + 1 / others))).alias("score"),
-        place.alias("place"),
-        usual_level.alias("usual_level"),
-        others.alias("history"),
+def _with_levels(returns: DataFrame, months: DataFrame) -> DataFrame:
+    def level(at: int) -> str:
+        count = f"double({MEASURES[at]})"
+        return f"signum({count}) * (ln(1 + abs({count})) - effects[{at}])"
+
+    return join_months(returns, months).withColumn("levels", _per_measure(level))
+
+
+def _profiles(returns: DataFrame) -> DataFrame:
+    """Per site, the ``centres`` and ``spreads`` of its levels without the highest and the lowest of each."""
+
+    def trimmed_mean(at: int, term: str) -> str:
+        level = f"levels[{at}]"
+        each, highest, lowest = (term.format(value) for value in (level, f"max({level})", f"min({level})"))
+        return f"IF(count({level}) >= {_MIN_HISTORY}, (sum({each}) - {highest} - {lowest}) / (count({level}) - 2), NULL)"
+
+    def spread(at: int) -> str:
+        observed = f"sqrt(greatest(squares[{at}] - centres[{at}] * centres[{at}], 0))"
+        # Small counts vary by chance alone: in logs, with a variance of about one over the count.
+        expected = f"sqrt({_USUAL_SPREAD**2}D + exp(-abs(centres[{at}])))"
+        return f"least(greatest({observed}, {expected}), {_WIDEST_SPREAD} * {expected})"
+
+    moments = returns.groupBy("site").agg(
+        _per_measure(lambda at: trimmed_mean(at, "{0}")).alias("centres"),
+        _per_measure(lambda at: trimmed_mean(at, "{0} * {0}")).alias("squares"),
     )
-    return F.when(level.isNotNull() & (others >= _MIN_HISTORY), departure)
+    return moments.select("site", "centres", _per_measure(spread).alias("spreads"))

@@ -6,11 +6,12 @@ breaches. Each site then corrects that by how far its own credible returns usual
 """
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.models.evaluation import error_against_baseline
+from tallyward.models.linear import linear_predictor
 from tallyward.models.sites import site_key
 from tallyward.plans.joins import join_months, salted_join
 from tallyward.plans.lineage import checkpoint, stage
@@ -57,10 +58,10 @@ def with_expected_share(evidence: DataFrame, is_training: Column) -> DataFrame:
         **{f"{name}_or_zero": F.coalesce(name, F.lit(0.0)) for name in _SIGNALS},
         **{f"{name}_missing": F.col(name).isNull() for name in _SIGNALS},
     }
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = assembler.transform(join_months(rows, months).withColumns(features))
-    regression = LinearRegression(labelCol="target", regParam=_RIDGE, solver="normal")
-    rows = regression.fit(rows.where(has_target)).transform(rows)
+    rows = join_months(rows, months).withColumns(features)
+    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.where(has_target))
+    model = GeneralizedLinearRegression(labelCol="target", regParam=_RIDGE).fit(training)
+    rows = rows.withColumn("prediction", linear_predictor(model, features))
 
     correction = F.sum(F.col("target") - F.col("prediction")) / (F.count("*") + _PRIOR_RETURNS)
     sites = rows.where(has_target).groupBy("site").agg(correction.alias("correction"))

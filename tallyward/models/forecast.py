@@ -15,7 +15,9 @@ from tallyward.plans.lineage import stage
 
 # A month this far (in logs) outside both neighbours is a doubled or mistyped return, not demand.
 _SPIKE = 0.3
-# Each month counts this much less than the one after it, so that the line follows a lasting change.
+# A lasting change this large (in logs) is a department opening or closing.
+_STEP = 0.5
+# Each month counts this much less than the one after it, so that the line follows a gradual change.
 _MEMORY = 0.95
 # Pulls the trend of a short or old series towards the shared growth rate.
 _TREND_PENALTY = 100.0
@@ -30,7 +32,7 @@ def attendance_forecast(provider_months: DataFrame, horizon: int = 3, min_histor
     latest = series.select(month_index("date").alias("month")).distinct().orderBy(F.desc("month")).take(horizon)
     series = series.withColumn("time", month_index("date") - (latest[-1].month if latest else 0))
 
-    history = stage(_despiked(series.where(F.col("time") < 0)), "history")
+    history = stage(_usable_history(series.where(F.col("time") < 0)), "history")
     shared = _shared_pattern(history)
     lines = _provider_lines(history.withColumn("own", F.col("log_att") - shared))
     log_forecast = shared + F.col("level") + F.col("trend") * F.col("time")
@@ -52,16 +54,27 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     return error_against_baseline(forecasts, "actual", "forecast", "baseline")
 
 
-def _despiked(history: DataFrame) -> DataFrame:
-    """Add ``log_att``, null in months that stand out from the two nearest months on the same side."""
-    in_order = Window.partitionBy("org_code").orderBy("time")
-    value = F.col("log_att")
+def _usable_history(history: DataFrame) -> DataFrame:
+    """Add ``log_att`` and its ``deviation`` from the provider's mean, both null in months that would mislead.
+
+    Those are spikes, which stand out from the two nearest months, and all months before the last lasting step.
+    """
+    provider = Window.partitionBy("org_code")
+    in_order = provider.orderBy("time")
+    value, time = F.col("log_att"), F.col("time")
     before = F.coalesce(F.lag(value).over(in_order), F.lead(value, 2).over(in_order), value)
     after = F.coalesce(F.lead(value).over(in_order), F.lag(value, 2).over(in_order), value)
     is_usual = value.between(F.least(before, after) - _SPIKE, F.greatest(before, after) + _SPIKE)
-    logs = history.withColumn("log_att", F.log1p(F.greatest("total_attendances", F.lit(0))))
-    return logs.withColumn("log_att", F.when(is_usual, value)).withColumn(
-        "deviation", F.when(value > 0, value - F.avg(F.when(value > 0, value)).over(Window.partitionBy("org_code")))
+    last_usual = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_current = time >= F.coalesce(F.max("step_time").over(provider), time)
+    active = F.when(value > 0, value)
+    return (
+        history.withColumn("log_att", F.log1p(F.greatest("total_attendances", F.lit(0))))
+        .withColumn("log_att", F.when(is_usual, value))
+        .withColumn("step_time", F.when(F.abs(value - last_usual) > _STEP, time))
+        .withColumn("log_att", F.when(is_current, value))
+        .withColumn("deviation", active - F.avg(active).over(provider))
+        .drop("step_time")
     )
 
 

@@ -31,8 +31,8 @@ def provider_peer_groups(panel: DataFrame, groups: int = 6, seed: int = 7) -> Da
             _log_mean(LONG_WAITS).alias("log_waits"),
         )
     )
-    if providers.isEmpty():
-        return providers.withColumn("peer_group", F.lit(None).cast("bigint"))
+    if len(providers.select(*FEATURES).distinct().take(2)) < 2:
+        return providers.withColumn("peer_group", F.lit(1).cast("bigint"))
     clustering = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),

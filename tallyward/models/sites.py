@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def site_key() -> Column:
-    """A short key for a code under one name.
+    """A 64-bit key for a code under one name.
 
-    A chain files one return per site under a single code, and its sites have little in common, so the code
-    alone would blur them. Names can be long; the 128-bit digest keeps shuffles narrow without collisions.
+    A chain files one return per site under a single code, and its sites have little in common, so the code alone
+    would blur them. Hashing keeps long names out of shuffles; a rare collision merely pools two sites' histories.
     """
-    return F.unhex(F.md5(F.to_json(F.struct("org_code", "org_name"))))
+    return F.xxhash64("org_code", "org_name")

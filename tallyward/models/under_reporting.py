@@ -7,12 +7,12 @@ a shortfall is suspicious.
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.models.breaches import breach_evidence, log_share, with_expected_share
 from tallyward.models.evaluation import classifier_quality
+from tallyward.models.linear import linear_predictor
 from tallyward.plans.lineage import stage
 
 _TEST_ONE_IN = 5
@@ -65,9 +65,10 @@ def _features() -> dict[str, Column]:
 
 def _with_score(returns: DataFrame) -> DataFrame:
     features = _features()
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(returns.withColumns(features))
-    training = rows.where(F.col("role") == "train").select("features", F.col("label").cast("double").alias("y"))
-    if training.select("y").distinct().count() < 2:
+    returns = returns.withColumns(features)
+    training = returns.where(F.col("role") == "train").select(*features, F.col("label").cast("double"))
+    if training.select("label").distinct().count() < 2:
         return returns.withColumn("score", 1 - F.exp(-F.col("shortfall")))
-    model = LogisticRegression(labelCol="y", regParam=_RIDGE).fit(training)
-    return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = LogisticRegression(regParam=_RIDGE).fit(assembler.transform(training))
+    return returns.withColumn("score", 1 / (1 + F.exp(-linear_predictor(model, features))))

@@ -1,22 +1,19 @@
 """National activity broken down by region and by type of department."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import millions, total
 from tallyward.functions.rates import mean_rate, within_target_pct
 from tallyward.operators.cleaning import eligible_months
-from tallyward.operators.national import activity_sums, pooled_rate
+from tallyward.operators.national import SUMS, activity_sums, pooled_rate
 from tallyward.plans.numbering import position
-from tallyward.plans.shapes import as_rows
+from tallyward.plans.shapes import as_rows, union_by_name
 from tallyward.schema import RATE
 from tallyward.settings import DEFAULTS, Settings
 
 _DEPARTMENTS = ("type1", "type2", "other")
 
-# In the order of grouping_id() for a cube of region and date.
-_LEVELS = ("region_month", "region", "month", "all")
-
 
 def regional_performance(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Regions by the mean rate of their busy major departments, best first. Subtotal rows are no region."""
@@ -35,15 +32,20 @@ def regional_performance(panel: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def region_month_rollup(panel: DataFrame) -> DataFrame:
     """Sums, exact provider counts and the pooled rate per region and month, region, month, and overall."""
-    return (
-        panel.withColumnRenamed("parent_org", "region")
+    returns = panel.withColumnRenamed("parent_org", "region")
+    sums = [total(name).alias(name) for name in SUMS]
+    activity = (
+        returns.groupBy("region", "date")
+        .agg(*activity_sums())
         .cube("region", "date")
-        .agg(
-            F.get(F.lit(list(_LEVELS)), F.grouping_id().cast("int")).alias("level"),
-            F.count_distinct("org_code").alias("providers"),
-            *activity_sums(),
-        )
-        .transform(lambda cube: cube.select("level", *(name for name in cube.columns if name != "level")))
+        .agg(_level("date").alias("level"), *sums)
+    )
+    # The overall row exists even without returns.
+    overall = panel.sparkSession.range(1).select(F.lit("all").alias("level"))
+    return (
+        union_by_name([activity, _provider_counts(returns), overall])
+        .groupBy("level", "region", "date")
+        .agg(total("providers").alias("providers"), *sums)
         .withColumn("pct_4hr", pooled_rate())
     )
 
@@ -62,3 +64,36 @@ def department_type_breakdown(panel: DataFrame) -> DataFrame:
     )
     rate = within_target_pct(F.col("attendances"), F.col("breaches"))
     return panel.groupBy("date").agg(streams).withColumn("pct_4hr", rate)
+
+
+def _level(time_column: str) -> Column:
+    all_regions, all_months = F.grouping("region") == 1, F.grouping(time_column) == 1
+    return (
+        F.when(all_regions & all_months, "all")
+        .when(all_regions, "month")
+        .when(all_months, "region")
+        .otherwise("region_month")
+    )
+
+
+def _provider_counts(returns: DataFrame) -> DataFrame:
+    """The distinct codes at each level of the rollup.
+
+    A distinct count over the cube would shuffle nearly every return twice. Folding the months of each year into
+    the bits of one number first leaves a twelfth of the rows.
+    """
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("date"))
+    years = (
+        returns.where(F.col("org_code").isNotNull())
+        .groupBy("org_code", "region", F.year("date").alias("year"))
+        .agg(F.bit_or(month_bit).alias("months"))
+    )
+    levels = [("org_code", "region", "year"), ("org_code", "region"), ("org_code", "year"), ("org_code",)]
+    reported = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.bit_get("months", month) == 1)
+    return (
+        years.groupingSets(levels, "org_code", "region", "year")
+        .agg(_level("year").alias("level"), F.bit_or("months").alias("months"))
+        .withColumn("month", F.explode_outer(F.when(F.col("year").isNotNull(), reported)))
+        .groupBy("level", "region", F.make_date("year", "month", F.lit(1)).alias("date"))
+        .agg(F.count("*").alias("providers"))
+    )

@@ -33,7 +33,8 @@ IMPOSSIBLE_RATE = "rate_above_100"
 def standardise_headers(returns: DataFrame, headers: Mapping[str, str] = FILE_HEADERS) -> DataFrame:
     """Strip the column names and give the known file headers their short names; others pass through."""
     stripped = (name.strip(WHITE_SPACE) for name in returns.columns)
-    return returns.toDF(*(headers.get(name, name) for name in stripped))
+    names = [headers.get(name, name) for name in stripped]
+    return returns if names == returns.columns else returns.toDF(*names)
 
 
 def drop_summary_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,7 +106,7 @@ def parse_returns(raw: DataFrame) -> DataFrame:
 
 def enrich_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All dated provider returns, typed. Quality checks run here, while impossible rates are still in."""
-    return drop_undated(parse_returns(drop_summary_rows(raw, settings)))
+    return drop_undated(parse_returns(drop_summary_rows(standardise_headers(raw), settings)))
 
 
 def clean_panel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,10 +115,11 @@ def clean_panel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def triage_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every row typed, with the ``reason`` why it stays out of the panel, or null if it goes in."""
-    typed = parse_returns(raw.withColumn("_is_summary", _is_summary_row(settings)))
+    """Every row typed. Those that stay out of the panel have a ``reason``, and their raw cells in ``as_received``."""
+    typed = parse_returns(raw.withColumns({"_is_summary": _is_summary_row(settings), "as_received": F.struct("*")}))
     reason = _rejection_reason(F.col("_is_summary"), F.col("date"), F.col(RATE), settings)
-    return typed.withColumn("reason", reason).drop("_is_summary")
+    as_received = F.when(reason.isNotNull(), F.col("as_received"))
+    return typed.withColumns({"reason": reason, "as_received": as_received}).drop("_is_summary")
 
 
 def mark_rejections(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.jobs.tables import NATIONAL, PANEL
+from tallyward.jobs.updates import load_files
 from tallyward.plans.lineage import scratch_folder
 from tallyward.queries import inputs
 from tallyward.schema import KEY_FIGURES
@@ -14,9 +15,11 @@ from tallyward.streaming.runner import Feed, Stream
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived CSV files as they appear in a drop folder; the stored panel."""
+    """Load the archived CSV files as they appear in a drop folder; the stored panel, empty if none does."""
     feed = _new_feed(spark)
     replay_files(read_table(spark, data_dir, "return_files"), streams.ingest_files, feed)
+    if not feed.store.has(PANEL):
+        load_files(feed.store, feed.inbox, [])
     return feed.store.read(PANEL, ["file_name", "org_code", "date", "parent_org", "org_name", *KEY_FIGURES])
 
 

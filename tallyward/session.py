@@ -1,5 +1,8 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
@@ -15,7 +18,7 @@ _EVERYWHERE = {
 # A local disk opens and lists files far faster than the remote storage that Spark's defaults assume.
 _ON_ONE_MACHINE = {
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 
@@ -31,6 +34,22 @@ def build_session(app_name: str = "tallyward", master: str | None = None, **conf
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Apply some Spark settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in config}
+    for key, value in config.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all executors share this machine and its disks."""
     return spark.sparkContext.master.startswith("local")
@@ -39,5 +58,4 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should be spread over to keep the cluster busy."""
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    configured = int(shuffle_partitions) if shuffle_partitions.isdigit() else 1
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)

@@ -1,27 +1,26 @@
 """Folders of CSV returns whose headers drift from file to file.
 
-Spark's CSV reader matches the columns of all files by position, so a reordered file would silently swap its
-values. Here each file is cut into records, and their cells are picked by that file's own header. That is one
-scan without a shuffle however many layouts there are.
-
-Cells are comma-separated and may be double-quoted; quoted cells may hold commas, line breaks and doubled
-quotes. Lines end in LF or CRLF. Empty lines and a leading byte-order mark are ignored.
+Spark's CSV reader matches the columns of all files by position, so a reordered file would silently swap its values.
+Here the cells of every record are picked by its own file's header. Files of ordinary size are read whole, in one scan
+without a shuffle however many layouts there are. Larger ones are read in blocks, so no file has to fit in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.text import strip
+from tallyward.plans.joins import salted_join
+from tallyward.plans.lineage import stage
 from tallyward.schema import DERIVED_METRICS, FILE_HEADERS, RETURN_COLUMNS
+from tallyward.sources import csv_text
 
 CSV_FILES = "*.csv"
 UNKNOWN_CELLS = "unknown_cells"
 
-_BYTE_ORDER_MARK = "﻿"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-# A quote opens a quoted cell only at the start of a cell, and a carriage return ends a line only before LF.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
-_CELL_AFTER_COMMA = rf',"?+((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+'
+_LARGEST_WHOLE_FILE = 16 * 1024 * 1024
 
 # The columns that the panel has or may gain, which no unknown header may take over.
 _RESERVED_NAMES = frozenset(
@@ -31,14 +30,27 @@ _RESERVED_NAMES = frozenset(
 )
 
 
-def csv_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every ``*.csv`` file in a folder, as :func:`file_records` returns them."""
-    return file_records(_named(spark.read.text(folder, wholetext=True, pathGlobFilter=CSV_FILES)))
+def csv_folder_scan(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, split_above: int = _LARGEST_WHOLE_FILE
+) -> DataFrame:
+    """The records of a folder's ``*.csv`` files, or ``only`` of those named, as :func:`file_records` gives them.
 
+    Files of more than ``split_above`` bytes are read in blocks, which relies on their quotes being paired.
+    """
+    is_wanted = F.lit(True) if only is None else _file_name().isin(list(only))
+    is_large = F.col("_metadata.file_size") > split_above
+    small_files = spark.read.load(folder, "binaryFile", pathGlobFilter=CSV_FILES).where(is_wanted & ~is_large)
+    large_files = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_wanted & is_large)
+    records = file_records(small_files.select(_file_name(), F.col("content").cast("string")))
+    return records if large_files.isEmpty() else records.unionByName(_split_file_records(large_files))
 
-def csv_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream, which reads each file once as it appears in the folder."""
-    return file_records(_named(spark.readStream.text(folder, wholetext=True, pathGlobFilter=CSV_FILES)))
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """A stream with the ``file_name`` of each ``*.csv`` file as it appears in a folder; no file is opened."""
+    source = spark.readStream.format("binaryFile").options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=files_per_batch)
+    files = source.schema("path string, modificationTime timestamp, length bigint, content binary")
+    # By default Spark would skip a file that is moved in with a modification time over a week old.
+    return files.load(folder, maxFileAge="36500d").select(_file_name())
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -53,12 +65,11 @@ def file_records(files: DataFrame) -> DataFrame:
     ``unknown_cells`` from any other header to its cell. Headers are matched trimmed and case-sensitively, and
     of a repeated header the first counts. Empty and absent cells are null.
     """
+    # A plain posexplode would make Catalyst add a filter for empty files that cuts every file twice more.
     return (
-        files.select("file_name", _records("content").alias("records"))
-        .withColumn("headers", _headers(F.get("records", 0)))
-        .select("file_name", "records", *_layout())
-        .select("*", F.posexplode("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        files.select("file_name", csv_text.records("content").alias("records"))
+        .transform(_with_layout, F.get("records", 0))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .transform(_aligned)
     )
 
@@ -112,71 +123,62 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def _headers_as_written(files: DataFrame) -> DataFrame:
-    first_record = F.regexp_substr(_without_mark("content"), F.lit(_RECORD))
-    cells = F.coalesce(F.transform(_cells(F.col("record")), _unescaped), F.array())
-    return files.withColumn("record", first_record).select("file_name", cells.alias("as_written"))
-
-
-def _column_name(header: str) -> str:
-    is_free = header and not header.startswith("_") and header.lower() not in _RESERVED_NAMES
-    return header if is_free else f"extra_{header}"
-
-
-def _named(texts: DataFrame) -> DataFrame:
+def _file_name() -> Column:
     # Spark reports the name percent-encoded as in a path, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return texts.select(name.alias("file_name"), F.col("value").alias("content"))
-
-
-def _without_mark(text: str) -> Column:
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
-
-
-def _records(content: str) -> Column:
-    return F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
-
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def _cells(record: Column) -> Column:
-    """The cells without their outer quotes. Most records have no quotes and take the cheaper split."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
-
-def _unescaped(cell: Column) -> Column:
-    return F.replace(cell, F.lit('""'), F.lit('"'))
-
-
-def _headers(record: Column) -> Column:
-    return F.transform(_cells(record), lambda cell: strip(_unescaped(cell)))
+def _split_file_records(large_files: DataFrame) -> DataFrame:
+    lines = large_files.select(
+        _file_name(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    records = stage(csv_text.records_from_lines(lines), "records")
+    layouts = _with_layout(records.where(F.col("record_no") == 0), F.col("record")).drop("record_no", "record")
+    return _aligned(salted_join(records, layouts, ["file_name"], ["record_no"]))
 
 
 def _expected_headers() -> Column:
     return F.lit(list(FILE_HEADERS))
 
 
-def _layout() -> list[Column]:
-    """From ``headers``: the index of each expected header (-1 if absent) and of each unknown one."""
+def _headers_as_written(files: DataFrame) -> DataFrame:
+    cells = F.coalesce(F.transform(csv_text.cells(F.col("record")), csv_text.unescaped), F.array())
+    return files.withColumn("record", csv_text.first_record("content")).select("file_name", cells.alias("as_written"))
+
+
+def _with_layout(files: DataFrame, header_record: Column) -> DataFrame:
+    """Add the index of each expected header, -1 if it is absent, and a map to the index of each unknown one."""
     expected = _expected_headers()
     unknown = F.array_except("headers", expected)
 
     def indexes(headers: Column) -> Column:
         return F.transform(headers, lambda header: F.array_position("headers", header).cast("int") - 1)
 
-    return [
-        indexes(expected).alias("known_indexes"),
-        F.map_from_arrays(unknown, indexes(unknown)).alias("unknown_indexes"),
-    ]
+    headers = F.transform(csv_text.cells(header_record), lambda cell: strip(csv_text.unescaped(cell)))
+    layout = {"known_indexes": indexes(expected), "unknown_indexes": F.map_from_arrays(unknown, indexes(unknown))}
+    return files.withColumn("headers", headers).withColumns(layout).drop("headers")
 
 
 def _aligned(records: DataFrame) -> DataFrame:
     def cell(index: Column) -> Column:
         text = F.get("cells", index)
-        return F.when(text != "", _unescaped(text))
+        return compiled_apart(F.when(text != "", csv_text.unescaped(text)))
 
-    return records.withColumn("cells", _cells(F.col("record"))).select(
-        "file_name",
-        F.col("record_no").cast("bigint"),
-        *(cell(F.col("known_indexes")[place]).alias(name) for place, name in enumerate(RETURN_COLUMNS)),
-        F.transform_values("unknown_indexes", lambda _, index: cell(index)).alias(UNKNOWN_CELLS),
+    return (
+        records.where(F.col("record_no") > 0)
+        .withColumn("cells", csv_text.cells(F.col("record")))
+        .select(
+            "file_name",
+            F.col("record_no").cast("bigint"),
+            *(cell(F.col("known_indexes")[place]).alias(name) for place, name in enumerate(RETURN_COLUMNS)),
+            F.transform_values("unknown_indexes", lambda _, index: cell(index)).alias(UNKNOWN_CELLS),
+        )
     )
+
+
+def _column_name(header: str) -> str:
+    is_free = header and not header.startswith("_") and header.lower() not in _RESERVED_NAMES
+    return header if is_free else f"extra_{header}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.plans.lineage import scratch_folder
+from tallyward.session import configured, parallelism
 from tallyward.sources.archive import unpack_files
 from tallyward.sources.paths import SharedPath
 from tallyward.streaming.runner import Feed, Stream
@@ -31,6 +32,9 @@ def replay_rows(rows: DataFrame, stream: Stream, feed: Feed, deliveries: int = 3
 
 def replay_files(files: DataFrame, stream: Stream, feed: Feed, deliveries: int = 3) -> None:
     """Unpack all rows of ``file_name`` and ``content`` into the feed's inbox, a share at a time."""
-    for delivery in range(deliveries):
-        unpack_files(files.where(F.pmod(F.hash("file_name"), F.lit(deliveries)) == delivery), feed.inbox)
-        stream(feed).awaitTermination()
+    spark = files.sparkSession
+    # Left to itself, Spark launches a task for every file of a large delivery just to look up its size.
+    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}):
+        for delivery in range(deliveries):
+            unpack_files(files.where(F.pmod(F.hash("file_name"), F.lit(deliveries)) == delivery), feed.inbox)
+            stream(feed).awaitTermination()

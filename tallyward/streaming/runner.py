@@ -1,13 +1,12 @@
 """Starting streams: where they read, write and keep their progress, and how their state is held."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyward.session import configured
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.store import Store
 from tallyward.sources.tables import stream_input
@@ -40,30 +39,13 @@ class Feed:
         """The inbox as a stream of rows of one of the input tables."""
         return stream_input(self.store.spark, kind, self.inbox)
 
-    def start(
-        self, name: str, writer: DataStreamWriter, state: Mapping[str, str] = MappingProxyType({})
-    ) -> StreamingQuery:
-        """Start or resume the stream of that name."""
+    def start(self, name: str, writer: DataStreamWriter, config: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Start or resume the stream of that name, with some Spark settings of its own."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", str(self.store.root / "_streams" / name))
-        with _configured(self.store.spark, state):
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        with configured(self.store.spark, config or {}):
             return writer.start()
 
 
 Stream = Callable[[Feed], StreamingQuery]
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.jobs.prepare import with_unknown_measures
 from tallyward.jobs.tables import NATIONAL
-from tallyward.jobs.updates import add_returns
+from tallyward.jobs.updates import load_files
 from tallyward.operators import cleaning, intake, national, quality, ranking, revisions
-from tallyward.plans.lineage import stage
 from tallyward.schema import KEY_FIGURES
-from tallyward.sources.csv_folder import csv_folder_stream
+from tallyward.sources.csv_folder import arriving_files
 from tallyward.sources.store import Store
-from tallyward.streaming.runner import CALENDAR_STATE, PROVIDER_STATE, Feed
+from tallyward.streaming.runner import CALENDAR_STATE, PROVIDER_STATE, Feed, Stream
 
 DAILY_INTAKE = "daily_intake"
 QUALITY_ALERTS = "quality_alerts"
@@ -27,11 +25,10 @@ STANDINGS = "provider_standings"
 def ingest_files(feed: Feed) -> StreamingQuery:
     """Add each new CSV file of a drop folder to the stored panel, and refresh the months it touches."""
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        add_returns(feed.store, with_unknown_measures(stage(batch, "new-files")), feed.settings)
+    def load(arrivals: DataFrame, _batch_id: int) -> None:
+        load_files(feed.store, feed.inbox, [row.file_name for row in arrivals.collect()], feed.settings)
 
-    returns = cleaning.clean_panel(csv_folder_stream(feed.store.spark, feed.inbox), feed.settings)
-    return feed.start("file_ingest", returns.writeStream.foreachBatch(load))
+    return feed.start("file_ingest", arriving_files(feed.store.spark, feed.inbox).writeStream.foreachBatch(load))
 
 
 def track_national_months(feed: Feed) -> StreamingQuery:
@@ -82,6 +79,16 @@ def track_provider_standings(feed: Feed, buckets: int = 16) -> StreamingQuery:
     return _upsert(feed, STANDINGS, bucketed, ("org_code",), "bucket")
 
 
+STREAMS: dict[str, Stream] = {
+    "files": ingest_files,
+    "national": track_national_months,
+    "intake": track_daily_intake,
+    "alerts": raise_quality_alerts,
+    "revisions": track_latest_revisions,
+    "standings": track_provider_standings,
+}
+
+
 def _republish(feed: Feed, table: str, calendar_rows: DataFrame) -> StreamingQuery:
     writer = calendar_rows.writeStream.outputMode("complete")
     return feed.start(
