@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.jobs import charts, dashboard, prepare, reports, updates, validate
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
+from tallyward.jobs.tables import PANEL
 from tallyward.operators.validation import ValidationError
 from tallyward.queries import catalogue
 from tallyward.session import build_session
@@ -97,6 +98,13 @@ class _Commands:
         feed = Feed(self.args.inbox, self._store, self.settings, self.args.interval)
         STREAMS[self.args.stream](feed).awaitTermination()
 
+    def compact(self) -> None:
+        """Rewrite the panel in large files, and list the store's folders that no table uses any more."""
+        self._store.compact(PANEL)
+        for name in self._store.tables():
+            for folder in self._store.superseded(name):
+                print(folder)
+
     def sql(self) -> None:
         """Run a SQL statement over the stored tables."""
         self._store.register()
@@ -148,6 +156,7 @@ _COMMANDS: Sequence[tuple[Callable[[_Commands], None], str, bool]] = (
     (_Commands.load, "--store --returns --load-name", True),
     (_Commands.revise, "--store --revisions", True),
     (_Commands.stream, "stream --inbox --store --interval", True),
+    (_Commands.compact, "--store", False),
     (_Commands.sql, "statement --store", False),
     (_Commands.query, "query --data --save-to", False),
     (_Commands.queries, "", False),

@@ -1,4 +1,7 @@
-"""Keeping the code that Spark generates for wide rows fast."""
+"""Forms of expression that keep plans quick to build and their generated code quick to run."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +14,8 @@ def compiled_apart(value: Column) -> Column:
     formulas make one method too large for the JIT compiler, and the scan runs at about half the speed.
     """
     return F.greatest(value, value)
+
+
+def array_literal(values: Sequence[float], element_type: str) -> Column:
+    """A constant array that reaches the JVM in one call, where ``lit`` would make one for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

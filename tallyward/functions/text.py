@@ -12,8 +12,14 @@ WHITE_SPACE = (
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space of any kind at either end.
+
+    Trimming by a list of characters is slow, so text that starts and ends with visible ASCII is passed through.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def tidy(text: Column | str) -> Column:

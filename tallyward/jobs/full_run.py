@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyward.jobs import charts, prepare, reports, validate
 from tallyward.jobs.tables import PANEL, TABLES
+from tallyward.paths import SharedPath
 from tallyward.plans.shapes import union_by_name
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.csv_export import read_export
-from tallyward.sources.paths import SharedPath
 from tallyward.sources.store import Store
 from tallyward.sources.tables import read_input
 

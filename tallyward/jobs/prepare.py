@@ -8,12 +8,12 @@ from tallyward.operators import cleaning, intake
 from tallyward.operators.focus import entity_vs_national
 from tallyward.operators.national import national_headline
 from tallyward.operators.quality import quality_reports
+from tallyward.paths import SharedPath
 from tallyward.plans.concurrency import run_together
-from tallyward.plans.lineage import stage
+from tallyward.plans.lineage import staged
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.csv_export import export_csv
 from tallyward.sources.csv_folder import CSV_FILES, csv_folder_scan, spread_unknown_cells
-from tallyward.sources.paths import SharedPath
 from tallyward.sources.store import Store
 
 QUARANTINE = "rejected_returns"
@@ -36,14 +36,14 @@ def prepare_returns(input_folder: str, store: Store, settings: Settings = DEFAUL
     The files are parsed once. Quality findings are reported and never stop the job.
     """
     spark = store.spark
-    triaged = stage(cleaning.triage_returns(csv_folder_scan(spark, input_folder), settings), "triaged")
-    files = SharedPath(spark, input_folder).count(CSV_FILES)
-    accepted = triaged.where(F.col("reason").isNull()).drop("reason", "as_received")
-    run_together(
-        spark,
-        lambda: store.publish_all(_intake_reports(triaged, files, settings)),
-        lambda: publish_tables(store, with_unknown_measures(accepted), settings),
-    )
+    records, files = csv_folder_scan(spark, input_folder), SharedPath(spark, input_folder).count(CSV_FILES)
+    with staged(cleaning.triage_returns(records, settings), "triaged") as triaged:
+        accepted = triaged.where(F.col("reason").isNull()).drop("reason", "as_received")
+        run_together(
+            spark,
+            lambda: store.publish_all(_intake_reports(triaged, files, settings)),
+            lambda: publish_tables(store, with_unknown_measures(accepted), settings),
+        )
     run_together(
         spark,
         lambda: store.publish_all(_headlines(store, settings)),

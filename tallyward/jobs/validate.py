@@ -13,6 +13,7 @@ from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.store import Store
 
 VERDICTS = "verdicts"
+ROLLUP_CHECK = "rollup_check"
 
 # The tables that a validation publishes, in reading order.
 VALIDATION_REPORTS = (
@@ -28,13 +29,13 @@ VALIDATION_REPORTS = (
 
 
 def validate(store: Store, figures: DataFrame, output: Store, settings: Settings = DEFAULTS) -> None:
-    """Publish the ``VALIDATION_REPORTS``, then fail if a gated check or a quoted figure does."""
+    """Publish the ``VALIDATION_REPORTS``, then fail on an impossible value, a stale month or a wrong figure."""
     publish_validation(store, figures, output, settings)
     enforce_verdicts(output)
 
 
 def publish_validation(store: Store, figures: DataFrame, output: Store, settings: Settings = DEFAULTS) -> None:
-    """Replace the ``VALIDATION_REPORTS`` in ``output``. Only the focus provider's figures are reconciled."""
+    """Replace the ``VALIDATION_REPORTS`` and ``ROLLUP_CHECK``. Only the focus provider's figures are reconciled."""
     panel, national = store.read(PANEL), store.read(NATIONAL)
     counts, ranked = run_together(
         store.spark,
@@ -51,17 +52,21 @@ def publish_validation(store: Store, figures: DataFrame, output: Store, settings
             "entity_rank_card": ranking.entity_rank_card(ranked, national, settings),
             "leaderboard": ranking.leaderboard(ranked, settings),
             "entity_ranking": ranking.entity_ranking(ranked),
+            ROLLUP_CHECK: validation.rollup_check(panel, national),
             VERDICTS: _verdicts(counts, validation.reconcile(quoted, ranked, national, settings)),
         }
     )
 
 
 def enforce_verdicts(output: Store) -> None:
-    """Raise ``ValidationError`` naming every published verdict that failed."""
+    """Raise ``ValidationError`` naming every published verdict that failed, and every month out of step."""
     figure = F.concat(F.lit("(figure "), "figure_id", F.lit(")"))
     subject = F.concat_ws(" ", "stage", "item", figure)
     description = F.format_string("%s: expected %s, found %s", subject, "expected", "actual")
-    validation.enforce(output.read(VERDICTS), "validation", description)
+    out_of_step = F.format_string("national month %s: differs from the panel", F.col("date").cast("string"))
+    verdicts = output.read(VERDICTS).select("passed", description.alias("fault"))
+    months = output.read(ROLLUP_CHECK).select("passed", out_of_step.alias("fault"))
+    validation.enforce(verdicts.unionByName(months), "validation", F.col("fault"))
 
 
 def _verdicts(counts: DataFrame, reconciled: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def _profiles(returns: DataFrame) -> DataFrame:
     def trimmed_mean(at: int, term: str) -> str:
         level = f"levels[{at}]"
         each, highest, lowest = (term.format(value) for value in (level, f"max({level})", f"min({level})"))
-        return f"IF(count({level}) >= {_MIN_HISTORY}, (sum({each}) - {highest} - {lowest}) / (count({level}) - 2), NULL)"
+        mean = f"(sum({each}) - {highest} - {lowest}) / (count({level}) - 2)"
+        return f"IF(count({level}) >= {_MIN_HISTORY}, {mean}, NULL)"
 
     def spread(at: int) -> str:
         observed = f"sqrt(greatest(squares[{at}] - centres[{at}] * centres[{at}], 0))"

@@ -10,12 +10,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.rates import rate_gap, within_target_pct
 from tallyward.models.evaluation import error_against_baseline
 from tallyward.models.linear import linear_predictor
 from tallyward.models.sites import site_key
 from tallyward.plans.joins import join_months, salted_join
 from tallyward.plans.lineage import checkpoint, stage
-from tallyward.schema import LONG_WAITS
+from tallyward.schema import LONG_WAITS, NATIONAL_RATE
 from tallyward.settings import DEFAULTS, Settings
 
 # Each signal is the log share of a count (first) among some attendances (second).
@@ -103,3 +104,25 @@ def imputation_error(estimates: DataFrame) -> DataFrame:
     """One row with the summed absolute error on the held-out returns beside that of the baseline."""
     held_out = estimates.where(F.col("role") == "test")
     return error_against_baseline(held_out, "over4hr_type1", "estimate", "baseline")
+
+
+def imputed_national_rates(estimates: DataFrame, national: DataFrame) -> DataFrame:
+    """Each month's national rate as reported, and as it would read with the estimated breaches added."""
+    hidden = (
+        estimates.where(F.col("role") == "impute")
+        .groupBy("date")
+        .agg(F.count("*").alias("imputed_rows"), F.sum(F.round("estimate").cast("bigint")).alias("imputed_breaches"))
+    )
+    imputed_rate = within_target_pct(F.col("type1_att"), F.col("type1_over4hr") + F.col("imputed_breaches"))
+    return (
+        join_months(national, hidden)
+        .fillna(0, subset=["imputed_rows", "imputed_breaches"])
+        .select(
+            "date",
+            "imputed_rows",
+            "imputed_breaches",
+            F.col(NATIONAL_RATE).alias("pct_reported"),
+            imputed_rate.alias("pct_imputed"),
+            rate_gap(F.col(NATIONAL_RATE), imputed_rate).alias("overstatement"),
+        )
+    )

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import array_literal
 from tallyward.functions.months import month_index
 from tallyward.functions.rates import mean_rate
 from tallyward.plans.lineage import checkpoint
@@ -59,7 +60,7 @@ def _lookup(months: np.ndarray, effects: np.ndarray) -> Callable[[Column], Colum
     first = int(months[0])
     by_offset = np.zeros(months[-1] - first + 1)
     by_offset[months - first] = effects
-    table = F.from_json(F.lit(str(by_offset.tolist())), "array<double>")
+    table = array_literal(by_offset.tolist(), "double")
     return lambda month: F.get(table, month - first)
 
 

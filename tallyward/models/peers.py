@@ -1,6 +1,7 @@
 """Peer groups of providers with similar performance, size and long waits."""
 
-from pyspark.ml import Pipeline
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import mean_count
 from tallyward.functions.rates import mean_rate
 from tallyward.operators.cleaning import attributable
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.lineage import checkpoint
 from tallyward.schema import LONG_WAITS, RATE
 
@@ -17,6 +19,8 @@ FEATURES = ("mean_4hr", "log_att", "log_waits")
 # Clustering stops once no centre moves by more than this many standard deviations.
 _SETTLED = 0.01
 _MAX_PASSES = 100
+# k-means can settle in a poor grouping, so the tightest of several is kept.
+_STARTS = 3
 
 
 def provider_peer_groups(panel: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame:
@@ -33,14 +37,11 @@ def provider_peer_groups(panel: DataFrame, groups: int = 6, seed: int = 7) -> Da
     )
     if len(providers.select(*FEATURES).distinct().take(2)) < 2:
         return providers.withColumn("peer_group", F.lit(1).cast("bigint"))
-    clustering = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=groups, seed=seed, tol=_SETTLED, maxIter=_MAX_PASSES),
-        ]
-    )
-    grouped = clustering.fit(providers).transform(providers)
+    points = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled").transform(providers)
+    points = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(points).transform(points)
+    attempts = (KMeans(k=groups, seed=seed + start, tol=_SETTLED, maxIter=_MAX_PASSES) for start in range(_STARTS))
+    models = run_together(panel.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     return grouped.select("org_code", *FEATURES, (F.col("prediction") + 1).cast("bigint").alias("peer_group"))
 
 

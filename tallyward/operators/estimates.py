@@ -5,6 +5,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import array_literal
 from tallyward.functions.months import financial_year_label, financial_year_start
 from tallyward.operators.cleaning import eligible_months
 from tallyward.operators.ranking import entity_means
@@ -67,5 +68,5 @@ def approx_entity_rank(standings: DataFrame) -> DataFrame:
         "org_code",
         "mean_4hr",
         F.lit(providers).cast("bigint").alias("ranked_orgs"),
-        F.get(F.lit(ranks), F.col("band").cast("int")).alias("approx_rank"),
+        F.get(array_literal(ranks.tolist(), "bigint"), F.col("band").cast("int")).alias("approx_rank"),
     )

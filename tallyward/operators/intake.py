@@ -7,6 +7,7 @@ from tallyward.functions.months import month_index, utc_day
 from tallyward.functions.numbers import total, whole_number
 from tallyward.functions.text import has_text, tidy
 from tallyward.operators import cleaning
+from tallyward.plans.joins import salted_join
 from tallyward.plans.lineage import checkpoint
 from tallyward.plans.shapes import as_rows
 from tallyward.schema import MEASURES, RATE
@@ -159,6 +160,23 @@ def duplicate_returns(panel: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Each file whose text repeats that of the ``original``, the first to arrive; loading both doubles its rows.
+
+    Only a SHA-256 digest of each text is shuffled. Empty files are nobody's copy.
+    """
+    digests = checkpoint(
+        files.where(has_text("content")).select("file_name", "received_at", F.sha2("content", 256).alias("digest"))
+    )
+    repeated = (
+        digests.groupBy("digest")
+        .agg(F.min_by("file_name", F.struct("received_at", "file_name")).alias("original"), F.count("*").alias("files"))
+        .where(F.col("files") > 1)
+    )
+    copies = salted_join(digests, repeated, ["digest"], ["file_name"], "inner")
+    return copies.where(F.col("file_name") != F.col("original")).select("file_name", "original")
+
+
 def reporting_gaps(panel: DataFrame) -> DataFrame:
     """The months between a provider's first and last return in which others reported and it did not."""
     # Each list holds a month once, so the calendar bounds it whatever the provider's number of rows.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import Ratio, total
-from tallyward.functions.rates import mean_rate, within_target_pct
+from tallyward.functions.rates import mean_rate, rate_gap, within_target_pct
 from tallyward.operators import ranking
 from tallyward.operators.quality import is_zero_breach
 from tallyward.plans.lineage import checkpoint
@@ -17,18 +17,24 @@ from tallyward.schema import RATE
 from tallyward.settings import DEFAULTS, Settings
 
 
-def zero_breach_sensitivity(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row with the national mean and the focus provider's rank, with and without the suspect returns."""
-    breaches = total("over4hr_type1")
+def zero_breach_by_month(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per month: the suspect returns, their attendances, and the national rate with and without them."""
+    attendances, trusted = total("att_type1"), total(_unless_suspect("att_type1", settings))
     months = panel.groupBy("date").agg(
         F.count_if(is_zero_breach(settings)).alias("excluded_rows"),
-        within_target_pct(total("att_type1"), breaches).alias("rate_all"),
-        within_target_pct(total(_unless_suspect("att_type1", settings)), breaches).alias("rate_excluding"),
+        (attendances - trusted).alias("excluded_att"),
+        within_target_pct(attendances, total("over4hr_type1")).alias("pct_all"),
+        within_target_pct(trusted, total("over4hr_type1")).alias("pct_excluding"),
     )
-    means = months.agg(
+    return months.withColumn("overstatement", rate_gap(F.col("pct_all"), F.col("pct_excluding")))
+
+
+def zero_breach_sensitivity(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row with the national mean and the focus provider's rank, with and without the suspect returns."""
+    means = zero_breach_by_month(panel, settings).agg(
         total("excluded_rows").alias("excluded_rows"),
-        mean_rate(F.col("rate_all")).rounded(2).alias("mean_all"),
-        mean_rate(F.col("rate_excluding")).rounded(2).alias("mean_excluding"),
+        mean_rate(F.col("pct_all")).rounded(2).alias("mean_all"),
+        mean_rate(F.col("pct_excluding")).rounded(2).alias("mean_excluding"),
     )
     providers = checkpoint(_means_both_ways(panel, settings))
     return side_by_side(

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import Ratio, percentage, total
-from tallyward.operators.national import national_mean
+from tallyward.operators.national import national_mean, national_monthly
 from tallyward.operators.quality import Checks, count_checks, is_zero_breach, tallies
 from tallyward.plans.joins import salted_join
-from tallyward.plans.shapes import as_rows
 from tallyward.schema import RATE
 from tallyward.settings import DEFAULTS, Settings
 
@@ -72,6 +71,16 @@ def quality_gate(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def rollup_check(panel: DataFrame, national: DataFrame) -> DataFrame:
+    """For each month of either table, whether the national table holds exactly what the panel adds up to."""
+    fresh = national_monthly(panel)
+    figures = F.struct(*fresh.columns)
+    both = fresh.select("date", figures.alias("fresh")).join(
+        national.select("date", figures.alias("stored")), "date", "full"
+    )
+    return both.select("date", F.col("fresh").eqNullSafe(F.col("stored")).alias("passed"))
+
+
 def reconcile(
     figures: DataFrame, ranked: DataFrame, national: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.paths import SharedPath
 from tallyward.session import runs_on_one_machine
-from tallyward.sources.paths import SharedPath
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = SharedPath(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, purpose)
     folder.make_temporary_folder()
     return str(folder)
 
@@ -39,7 +41,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now as a scratch Parquet table: for large results whose readers want few columns."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), rows.sparkSession)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """As :func:`stage`, for the length of a ``with`` block. Another session may be the ``reader``."""
+    folder = _unused_path(rows.sparkSession, purpose).make_new_folder()
+    try:
+        yield _written(rows, str(folder), reader or rows.sparkSession)
+    finally:
+        folder.remove()
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> SharedPath:
+    return SharedPath(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -1,11 +1,12 @@
 """Numbering rows in sort order."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import array_literal
 from tallyward.plans.lineage import checkpoint
 
 # monotonically_increasing_id holds a row's place within its partition in its lower 33 bits.
@@ -31,6 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
     range_no = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
-    first_places = np.cumsum([1, *(sizes.get(n, 0) for n in range(max(sizes, default=0)))], dtype=np.int64)
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    first_places = array_literal(list(accumulate(earlier_sizes, initial=1)), "bigint")
     place_in_range = F.col("_place") % 2**_PLACE_BITS
-    return placed.withColumn(name, F.get(F.lit(first_places), range_no) + place_in_range).drop("_place")
+    return placed.withColumn(name, F.get(first_places, range_no) + place_in_range).drop("_place")

@@ -86,6 +86,11 @@ def zero_breach_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.zero_breach_sensitivity(inputs.panel(spark, data_dir))
 
 
+def zero_breach_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which suspected non-submissions cluster, and how far they inflate each national rate."""
+    return sensitivity.zero_breach_by_month(inputs.panel(spark, data_dir))
+
+
 def zero_breach_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's mean and rank with and without suspected non-submissions."""
     return sensitivity.zero_breach_rank_shift(inputs.panel(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.jobs.tables import PANEL, TABLES, publish_tables
-from tallyward.operators import national
+from tallyward.operators import intake, national
 from tallyward.plans.lineage import scratch_folder
 from tallyward.plans.shapes import union_by_name
 from tallyward.queries import inputs
@@ -25,6 +25,11 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_folder.header_drift_report(_archived_returns(spark, data_dir))
 
 
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV files that are copies of an earlier one, whose rows the reports would count twice."""
+    return intake.duplicate_files(_archived_returns(spark, data_dir))
+
+
 def standardise_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header of every archived CSV file as it is written, and the column that it fills."""
     return csv_folder.header_columns(_archived_returns(spark, data_dir))

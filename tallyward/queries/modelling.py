@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.models import anomalies, breaches, forecast, month_effects, peers, under_reporting
 from tallyward.models.evaluation import with_logged_quality
 from tallyward.operators import estimates
+from tallyward.operators.national import national_monthly
 from tallyward.queries import inputs
 from tallyward.sources.tables import read_table
 
@@ -41,6 +42,12 @@ def breach_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_logged_quality(estimated, breaches.imputation_error).drop("baseline", "date")
 
 
+def imputed_national_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each national month's rate as reported, and with the breaches estimated for non-submissions added."""
+    panel = inputs.panel(spark, data_dir)
+    return breaches.imputed_national_rates(breaches.breach_imputation(panel), national_monthly(panel))
+
+
 def provider_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers clustered into six peer groups by rate, size and long waits."""
     return peers.provider_peer_groups(inputs.panel(spark, data_dir))

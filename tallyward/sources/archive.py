@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyward.sources.paths import SharedPath
+from tallyward.paths import SharedPath
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyward.paths import SharedPath
 from tallyward.plans.concurrency import run_together
-from tallyward.sources.paths import SharedPath
 
 _DIALECT = {
     "header": True,

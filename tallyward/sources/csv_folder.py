@@ -5,6 +5,7 @@ Here the cells of every record are picked by its own file's header. Files of ord
 without a shuffle however many layouts there are. Larger ones are read in blocks, so no file has to fit in one task.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.text import strip
 from tallyward.plans.joins import salted_join
 from tallyward.plans.lineage import stage
-from tallyward.schema import DERIVED_METRICS, FILE_HEADERS, RETURN_COLUMNS
+from tallyward.schema import FILE_HEADERS, RETURN_COLUMNS
 from tallyward.sources import csv_text
 
 CSV_FILES = "*.csv"
@@ -22,12 +23,8 @@ UNKNOWN_CELLS = "unknown_cells"
 
 _LARGEST_WHOLE_FILE = 16 * 1024 * 1024
 
-# The columns that the panel has or may gain, which no unknown header may take over.
-_RESERVED_NAMES = frozenset(
-    [*RETURN_COLUMNS, *DERIVED_METRICS, UNKNOWN_CELLS]
-    + "date row_id file_name record_no source_file received_at revision_id submitted_at".split()
-    + "load_name write_id reason region national_4hr_pct n_versions".split()
-)
+# Headers that are empty or could be one of the library's own column names.
+_RESERVED_NAME = re.compile(r"|date|period|reason|region|\w*_\w*", re.IGNORECASE)
 
 
 def csv_folder_scan(
@@ -37,22 +34,14 @@ def csv_folder_scan(
 
     Files of more than ``split_above`` bytes are read in blocks, which relies on their quotes being paired.
     """
-    is_wanted = F.lit(True) if only is None else _file_name().isin(list(only))
+    is_wanted = F.lit(True) if only is None else scanned_file_name().isin(list(only))
     is_large = F.col("_metadata.file_size") > split_above
     small_files = spark.read.load(folder, "binaryFile", pathGlobFilter=CSV_FILES).where(is_wanted & ~is_large)
     large_files = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_wanted & is_large)
-    records = file_records(small_files.select(_file_name(), F.col("content").cast("string")))
+    records = file_records(small_files.select(scanned_file_name(), F.col("content").cast("string")))
     return records if large_files.isEmpty() else records.unionByName(_split_file_records(large_files))
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream with the ``file_name`` of each ``*.csv`` file as it appears in a folder; no file is opened."""
-    source = spark.readStream.format("binaryFile").options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=files_per_batch)
-    files = source.schema("path string, modificationTime timestamp, length bigint, content binary")
-    # By default Spark would skip a file that is moved in with a modification time over a week old.
-    return files.load(folder, maxFileAge="36500d").select(_file_name())
-
-
 def csv_files(files: DataFrame) -> DataFrame:
     """The rows of a table of files whose ``file_name`` makes them returns."""
     return files.where(F.col("file_name").endswith(".csv"))
@@ -78,7 +67,7 @@ def spread_unknown_cells(records: DataFrame) -> DataFrame:
     """Turn ``unknown_cells`` into one text column per header. This runs a job to find the headers.
 
     Spark ignores case in column names, so headers that differ only in case share a column. A header that is
-    empty or would take the name of a panel column gets the prefix ``extra_``.
+    empty or could take the name of a panel column gets the prefix ``extra_``.
     """
     headers = records.select(F.explode(F.map_keys(UNKNOWN_CELLS))).distinct().collect()
     spellings: dict[str, list[str]] = {}
@@ -123,14 +112,15 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def _file_name() -> Column:
+def scanned_file_name() -> Column:
+    """The bare name of the file that a row of a file source comes from, as ``file_name``."""
     # Spark reports the name percent-encoded as in a path, where a plus sign stands for itself.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _split_file_records(large_files: DataFrame) -> DataFrame:
     lines = large_files.select(
-        _file_name(),
+        scanned_file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
@@ -180,5 +170,4 @@ def _aligned(records: DataFrame) -> DataFrame:
 
 
 def _column_name(header: str) -> str:
-    is_free = header and not header.startswith("_") and header.lower() not in _RESERVED_NAMES
-    return header if is_free else f"extra_{header}"
+    return f"extra_{header}" if _RESERVED_NAME.fullmatch(header) else header

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.functions.text import quoted
+from tallyward.paths import SharedPath
 from tallyward.plans.concurrency import run_together
-from tallyward.plans.lineage import checkpoint
-from tallyward.sources.paths import SharedPath
+from tallyward.plans.lineage import staged
 
 _WRITE_ID = "write_id"
 
@@ -102,16 +102,21 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Insert or overwrite one row per key, rewriting only the partitions that ``rows`` touch.
 
-        A key must always fall in the same partition. Null keys match each other.
+        A key must always fall in the same partition, whose value is never null. Null keys match each other.
         """
-        if not self.has(name):
-            self.publish(name, rows, partition_by)
-            return
-        rows = checkpoint(rows)
-        touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
-        stored = self.read(name).where(F.col(partition_by).isin(touched))
-        kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
-        self.replace_partitions(name, kept.unionByName(rows))
+        # A stream's own session has adaptive execution off, and could not split a large partition when writing.
+        with staged(rows, "changes", reader=self.spark) as changes:
+            if not self.has(name):
+                self.publish(name, changes, partition_by)
+                return
+            touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
+            stored = self.read(name).where(F.col(partition_by).isin(touched))
+            kept = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
+            self.replace_partitions(name, kept.unionByName(changes))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table in one piece, after many appends have left it in small files."""
+        self.publish(name, self.read(name), self._contents(name).partition_by)
 
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, which can be expired while no job is writing."""

@@ -18,8 +18,3 @@ def table_path(data_dir: str, kind: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read one table from a folder of input tables."""
     return read_input(spark, kind, table_path(data_dir, kind))
-
-
-def stream_input(spark: SparkSession, kind: str, inbox: str) -> DataFrame:
-    """Follow the Parquet files of one of the ``INPUT_SCHEMAS`` as they arrive anywhere below ``inbox``."""
-    return spark.readStream.schema(INPUT_SCHEMAS[kind]).parquet(inbox, recursiveFileLookup=True)

@@ -6,10 +6,10 @@ The stream stops after each delivery and is resumed from its checkpoint for the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.paths import SharedPath
 from tallyward.plans.lineage import scratch_folder
 from tallyward.session import configured, parallelism
 from tallyward.sources.archive import unpack_files
-from tallyward.sources.paths import SharedPath
 from tallyward.streaming.runner import Feed, Stream
 
 

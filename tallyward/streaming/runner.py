@@ -3,16 +3,17 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallyward.schema import INPUT_SCHEMAS
 from tallyward.session import configured
 from tallyward.settings import DEFAULTS, Settings
+from tallyward.sources.csv_folder import CSV_FILES, scanned_file_name
 from tallyward.sources.store import Store
-from tallyward.sources.tables import stream_input
 
-# State with one row per month or day: tasks reduce their input first, and one partition holds the rest.
-CALENDAR_STATE = {"spark.sql.shuffle.partitions": "1"}
+# State with one row per month or day: tasks reduce their input first, and a few partitions hold the rest.
+CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 # State that grows with the providers: kept off the heap, and checkpointed as changes rather than whole.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,10 +35,16 @@ class Feed:
     store: Store
     settings: Settings = DEFAULTS
     interval: str | None = None
+    files_per_batch: int = 50_000
 
     def read(self, kind: str) -> DataFrame:
-        """The inbox as a stream of rows of one of the input tables."""
-        return stream_input(self.store.spark, kind, self.inbox)
+        """The Parquet files anywhere below the inbox, as a stream of rows of one of the input tables."""
+        return self._reader().schema(INPUT_SCHEMAS[kind]).parquet(self.inbox, recursiveFileLookup=True)
+
+    def csv_arrivals(self) -> DataFrame:
+        """A stream with the ``file_name`` of each CSV file that appears in the inbox; no file is opened."""
+        reader = self._reader().schema("path string, modificationTime timestamp, length bigint, content binary")
+        return reader.load(self.inbox, "binaryFile", pathGlobFilter=CSV_FILES).select(scanned_file_name())
 
     def start(self, name: str, writer: DataStreamWriter, config: Mapping[str, str] | None = None) -> StreamingQuery:
         """Start or resume the stream of that name, with some Spark settings of its own."""
@@ -47,5 +54,9 @@ class Feed:
         with configured(self.store.spark, config or {}):
             return writer.start()
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark would skip a file that is moved in with a modification time over a week old.
+        return self.store.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+
 
 Stream = Callable[[Feed], StreamingQuery]

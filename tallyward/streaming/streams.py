@@ -12,7 +12,6 @@ from tallyward.jobs.tables import NATIONAL
 from tallyward.jobs.updates import load_files
 from tallyward.operators import cleaning, intake, national, quality, ranking, revisions
 from tallyward.schema import KEY_FIGURES
-from tallyward.sources.csv_folder import arriving_files
 from tallyward.sources.store import Store
 from tallyward.streaming.runner import CALENDAR_STATE, PROVIDER_STATE, Feed, Stream
 
@@ -23,12 +22,15 @@ STANDINGS = "provider_standings"
 
 
 def ingest_files(feed: Feed) -> StreamingQuery:
-    """Add each new CSV file of a drop folder to the stored panel, and refresh the months it touches."""
+    """Add each new CSV file of a drop folder to the stored panel, and refresh the months it touches.
+
+    The stream carries only file names, at most ``files_per_batch`` at a time. The executors read the files.
+    """
 
     def load(arrivals: DataFrame, _batch_id: int) -> None:
         load_files(feed.store, feed.inbox, [row.file_name for row in arrivals.collect()], feed.settings)
 
-    return feed.start("file_ingest", arriving_files(feed.store.spark, feed.inbox).writeStream.foreachBatch(load))
+    return feed.start("file_ingest", feed.csv_arrivals().writeStream.foreachBatch(load))
 
 
 def track_national_months(feed: Feed) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pathlib import Path
 from tallyward.schema import MEASURES
 from tests.builders import instant, line, month, numbered, write_input_tables
 
-_CODES = ["RTF", " rtf\t", "HOT", "HOT", "HOT", "HOT", "A1", "A2", "B1", "É1", "", " ", None, "TOTAL", "total", "TOTAL "]
+_CODES = ["RTF", " rtf\t", *["HOT"] * 4, "A1", "A2", "B1", "É1", "", " ", None, "TOTAL", "total", "TOTAL "]
 _NAMES = ["Alpha", " alpha ", "Beta, \"B\"", "Gam\nma", "Back\\slash", "\U0001f3e5" * 50, "", None]
 _REGIONS = ["North", "North", "South", "Subtotal", "", None]
 _VOLUMES = [(2000, 721), (2000, 11), (1000, 250), (501, 0), (500, 0), (800, 480), (800, 400), (500, 300), (1000, 50)]
@@ -17,7 +17,8 @@ _PERIODS = [None, "unknown", "X-APR-2023", "-may-2023v2", " x-June-2023-REVISED\
 
 def write_awkward_tables(folder: Path) -> str:
     chance = random.Random(11)
-    steady = [line(code, when, 1000, over) for code, over in (("S1", 600), ("S2", 600), ("S3", 0)) for when in range(18)]
+    steady_breaches = {"S1": 600, "S2": 600, "S3": 0}
+    steady = [line(code, when, 1000, over) for code, over in steady_breaches.items() for when in range(18)]
     unrated_month = [line("RTF", 30, 0, 0), line("W1", 30, 0, 0, att_other=5000)]
     revisions = numbered((_random_line(chance, range(28)) for _ in range(120)), "revision_id")
     metrics = ["rows", "providers", "nat_4hr", "focus_4hr", "focus_rank", "ranked_orgs", "ROWS", None]
@@ -33,6 +34,10 @@ def write_awkward_tables(folder: Path) -> str:
             [*steady, *unrated_month, *(_random_line(chance, [*range(20), 25, 26]) for _ in range(500))], "row_id"
         ),
         return_revisions=revisions + revisions[::7],
+        return_files=[
+            (n, f"f{n}.{chance.choice(['csv', 'csv', 'txt'])}", instant(f"2025-01-0{3 - n % 3}"), "ab"[: n % 4])
+            for n in range(24)
+        ],
         quoted_figures=numbered(figures, "figure_id"),
     )
 

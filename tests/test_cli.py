@@ -23,6 +23,8 @@ def test_from_files_through_updates_to_a_failed_validation(tmp_path, capsys):
     assert "Zero-breach non-submissions: 1 trust-months" in capsys.readouterr().out
     assert main(["load", "--returns", table_path(tables, "monthly_returns"), "--load-name", "may", *store, *focus]) == 0
     assert main(["revise", "--revisions", table_path(tables, "return_revisions"), *store, *focus]) == 0
+    assert main(["compact", *store]) == 0
+    assert "panel/write_id=" in capsys.readouterr().out
     assert main(["sql", "SELECT sum(att_type1) FROM focus", *store]) == 0
     assert "4030" in capsys.readouterr().out
     assert main(["validate", "--figures", table_path(tables, "quoted_figures"), *store, *output, *focus]) == 1

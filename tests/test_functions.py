@@ -64,7 +64,8 @@ def test_ratios_round_halves_away_from_zero(spark):
 
 def test_a_ratio_over_zero_is_unknown(spark):
     ratio = Ratio(F.lit(5), F.col("id"))
-    assert set(spark.range(1).select(ratio.value(), ratio.whole(), ratio.rounded(1), *ratio.sort_key()).first()) == {None}
+    results = spark.range(1).select(ratio.value(), ratio.whole(), ratio.rounded(1), *ratio.sort_key())
+    assert set(results.first()) == {None}
 
 
 def test_ratios_sort_exactly_where_doubles_tie(spark):

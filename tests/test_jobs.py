@@ -8,13 +8,14 @@ import pytest
 from tallyward import Settings
 from tallyward.jobs import charts, dashboard, prepare, reports, validate
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
-from tallyward.jobs.tables import NATIONAL, PANEL
+from tallyward.jobs.tables import NATIONAL, PANEL, publish_panel, publish_tables
 from tallyward.operators.validation import ValidationError
 from tallyward.queries import whole_jobs
+from tallyward.schema import INPUT_SCHEMAS
 from tallyward.sources.csv_export import read_export
 from tallyward.sources.store import MissingTableError, Store
 from tallyward.sources.tables import table_path
-from tests.builders import csv_text, instant, line, numbered, write_files, write_input_tables
+from tests.builders import csv_text, instant, line, numbered, panel_of, table, write_files, write_input_tables
 from tests.comparing import assert_matches_definition, rows_of
 from tests.plain_csv import archived_files, read_records
 
@@ -152,6 +153,18 @@ def test_other_settings_start_afresh_and_a_wrong_figure_fails_the_run(small_run)
     assert other.finished() == list(STAGES)
 
 
+def test_validation_names_failed_checks_and_stale_months_together(spark, store, output):
+    publish_tables(store, panel_of(spark, line(when=0), line(when=1), line(when=2, att=0, over=0)))
+    publish_panel(store, panel_of(spark, line(when=0, over=1500), line(when=2, att=0, over=0)))
+    with pytest.raises(ValidationError) as failure:
+        validate.validate(store, table(spark, INPUT_SCHEMAS["quoted_figures"], []), output)
+    assert [text.strip() for text in str(failure.value).splitlines()[1:]] == [
+        "check breaches_exceed_att: expected 0.0, found 1.0",
+        "national month 2023-04-01: differs from the panel",
+        "national month 2023-05-01: differs from the panel",
+    ]
+
+
 def test_validation_without_a_store_fails_clearly(spark, store, output):
     with pytest.raises(MissingTableError, match="does not exist"):
         validate.validate(store, spark.range(0), output)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.models import anomalies, breaches, forecast, month_effects, peers, under_reporting
 from tallyward.operators import estimates, ranking
+from tallyward.operators.national import national_monthly
 from tallyward.operators.providers import provider_monthly
 from tallyward.plans.lineage import stage
 from tallyward.queries import inputs
@@ -40,7 +41,8 @@ def test_provider_counts_are_close(panel):
 
 
 def test_quantiles_are_rates_that_occur_at_the_right_rank(panel):
-    rates = frame(panel.where("att_type1 >= 500").select("date", "type1_4hr_pct").dropna()).groupby("date").type1_4hr_pct
+    busy = frame(panel.where("att_type1 >= 500").select("date", "type1_4hr_pct").dropna())
+    rates = busy.groupby("date").type1_4hr_pct
     for date, n_rows, *quantiles in estimates.approx_rate_quantiles(panel).collect():
         values = rates.get_group(date)
         assert n_rows == len(values) and set(quantiles) <= set(values)
@@ -107,7 +109,8 @@ def test_forecasts_of_odd_series_are_sensible(spark):
         **{f"STEADY{n}": [1000] * 27 for n in range(20)},
     }
     rows = [(code, month(when), value) for code, values in series.items() for when, value in enumerate(values)]
-    found = frame(forecast.attendance_forecast(table(spark, "org_code string, date date, total_attendances bigint", rows)))
+    months = table(spark, "org_code string, date date, total_attendances bigint", rows)
+    found = frame(forecast.attendance_forecast(months))
     assert len(found) == 3 * len(series) and (found.forecast >= 0).all()
     assert (found.forecast - found.actual.clip(lower=0)).abs().max() < 200
 
@@ -139,6 +142,16 @@ def test_imputation_with_hardly_any_history(spark, history, expected):
     assert row.estimate == pytest.approx(expected, abs=1)
 
 
+def test_imputed_breaches_lower_only_the_months_with_non_submissions(spark):
+    returns = panel_of(spark, line(), line(when=1, over=0), line(when=1, over=None), line(None, 2, att=0, over=0))
+    rates = breaches.imputed_national_rates(breaches.breach_imputation(returns), national_monthly(returns))
+    assert rows_of(rates) == [
+        (month(0), 0, 0, 75.0, 75.0, 0.0),
+        (month(1), 2, 500, 100.0, 75.0, 25.0),
+        (month(2), 0, 0, None, None, None),
+    ]
+
+
 def test_the_classifier_ranks_held_out_verdicts_and_never_sees_them(spark, data_root, panel):
     audits = read_table(spark, str(data_root / "sf0.01"), "return_audits")
     scores = under_reporting.under_reporting_classifier(panel, audits)
@@ -201,4 +214,5 @@ def test_planted_slips_are_found_and_named(panel):
 def test_a_return_without_history_is_not_an_anomaly(spark):
     usual = (line(when=when) for when in range(6))
     found = anomalies.return_anomaly_scores(panel_of(spark, *usual, line(None, att=None, over=-5, org_name=None)))
-    assert rows_of(found.where("org_code IS NULL"), "score", "is_anomaly", "measure", "usual") == [(0, False, None, None)]
+    newcomer = found.where("org_code IS NULL")
+    assert rows_of(newcomer, "score", "is_anomaly", "measure", "usual") == [(0, False, None, None)]

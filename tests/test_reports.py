@@ -65,7 +65,8 @@ def test_a_rename_splits_the_league_table_but_not_the_ranking(spark):
     renamed = (line("AAA", when, org_name="OLD" if when < 12 else "NEW") for when in range(24))
     panel = panel_of(spark, *renamed, *(line("B17", n) for n in range(17)), *(line("B18", n) for n in range(18)))
     assert rows_of(league.top_entities(panel), "org_code") == [("B18",)]
-    assert rows_of(league.top_entities(panel, group_by=["org_code"]), "position", "org_code") == [(1, "AAA"), (2, "B18")]
+    by_code = league.top_entities(panel, group_by=["org_code"])
+    assert rows_of(by_code, "position", "org_code") == [(1, "AAA"), (2, "B18")]
     assert rows_of(ranks(panel), "rank", "org_name", "months")[0] == (1, "NEW", 24)
 
 
@@ -96,7 +97,8 @@ def test_subtotals_and_unknown_regions_are_not_ranked(spark):
 
 def test_provider_series_follow_the_calendar_across_skipped_months(spark):
     months = providers.provider_monthly(panel_of(spark, *(line(when=when, over=600) for when in (0, 1, 3, 12, 36))))
-    assert rows_of(providers.low_performance_spells(months), "start_date", "months")[:2] == [(month(0), 2), (month(3), 1)]
+    spells = providers.low_performance_spells(months)
+    assert rows_of(spells, "start_date", "months")[:2] == [(month(0), 2), (month(3), 1)]
     assert [n for _, n in rows_of(providers.rolling_year_performance(months), "date", "months")] == [1, 2, 3, 3, 1]
     assert rows_of(providers.provider_year_on_year(months), "financial_year", "att_change") == [
         ("2023-24", None),
@@ -107,7 +109,8 @@ def test_provider_series_follow_the_calendar_across_skipped_months(spark):
 
 
 def test_going_back_to_a_name_starts_a_new_run(spark):
-    panel = panel_of(spark, *(line(when=when, org_name=name) for when, name in ((0, "A"), (2, "A"), (3, "B"), (4, "A"))))
+    names = {0: "A", 2: "A", 3: "B", 4: "A"}
+    panel = panel_of(spark, *(line(when=when, org_name=name) for when, name in names.items()))
     assert rows_of(identity.provider_name_history(panel), "valid_from", "valid_to", "org_name", "months") == [
         (month(0), month(3), "A", 2),
         (month(3), month(4), "B", 1),

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.paths import SharedPath
 from tallyward.sources.csv_export import IncompleteExportError, export_csv, export_csv_file, read_export
-from tallyward.sources.paths import SharedPath
 from tallyward.sources.store import MissingTableError, Store
 from tests.builders import month, table
 from tests.comparing import rows_of

@@ -87,7 +87,8 @@ def test_an_older_revision_is_counted_but_never_wins(feed):
     newer = line(att=None, revision_id=1, submitted_at=instant("2025-03-01"))
     older = line(att=900, revision_id=2, submitted_at=instant("2024-01-01"))
     stream_twice(streams.track_latest_revisions, feed, "return_revisions", [newer, newer], [older, newer])
-    assert rows_of(feed.store.read(streams.LATEST_REVISIONS), "revision_id", "n_revisions", "att_type1") == [(1, 2, None)]
+    current = feed.store.read(streams.LATEST_REVISIONS)
+    assert rows_of(current, "revision_id", "n_revisions", "att_type1") == [(1, 2, None)]
 
 
 def test_each_file_is_loaded_once_despite_a_crash(feed):
