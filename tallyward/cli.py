@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.jobs import charts, dashboard, prepare, reports, updates, validate
+from tallyward.jobs import analyses, charts, dashboard, prepare, reports, updates, validate
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
 from tallyward.jobs.tables import PANEL
 from tallyward.operators.validation import ValidationError
@@ -25,6 +25,8 @@ from tallyward.streaming.streams import STREAMS
 # The first of these that a table has gives the order in which it is shown.
 _ORDER_COLUMNS = ("position", "issue_no", "rank", "sort_order", "financial_year", "stage", "date")
 
+_SHOWN_AFTER = {"prepare": prepare.RUN_REPORTS, "reports": reports.REPORTS, "validate": validate.VALIDATION_REPORTS}
+
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of monthly CSV returns"},
     "--store": {"required": True, "help": "folder of the panel, national and focus tables"},
@@ -39,6 +41,7 @@ _OPTIONS = {
     "--save-to": {"help": "store in which to publish the result under the query's name"},
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage; may be repeated"},
     "--redo": {"action": "store_true", "help": "run finished stages again, as after new files have arrived"},
+    "analyses": {"choices": analyses.ANALYSES, "nargs": "+", "metavar": "analysis", "help": "any of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "query": {"choices": catalogue(), "metavar": "query", "help": "a name from the 'queries' command"},
     "statement": {"help": "Spark SQL over the store's tables"},
@@ -55,17 +58,17 @@ class _Commands:
     def run(self) -> None:
         """Prepare, report, feed the charts and validate, carrying on where an earlier run stopped."""
         run = FullRun(self.args.input, self.args.figures, self._store, self._output, self.settings)
-        run.run(self.args.stage or STAGES, self.args.redo)
+        run.run(self.args.stage or STAGES, self.args.redo, after_stage=self._show_stage)
 
     def prepare(self) -> None:
         """Turn a folder of CSV returns into the stored tables and a clean CSV."""
         prepare.prepare_returns(self.args.input, self._store, self.settings)
-        self._show_tables(self._store, prepare.RUN_REPORTS)
+        self._show_stage("prepare")
 
     def reports(self) -> None:
         """Publish the six standard reports."""
         reports.publish_reports(self._store, self._output, self.settings)
-        self._show_tables(self._output, reports.REPORTS)
+        self._show_stage("reports")
 
     def charts(self) -> None:
         """Publish the data behind the four charts."""
@@ -79,9 +82,14 @@ class _Commands:
         """Recheck the stored tables and reconcile the quoted figures; fail on any fault."""
         figures = read_input(self._spark, "quoted_figures", self.args.figures)
         validate.publish_validation(self._store, figures, self._output, self.settings)
-        self._show_tables(self._output, validate.VALIDATION_REPORTS)
+        self._show_stage("validate")
         validate.enforce_verdicts(self._output)
 
+    def analyse(self) -> None:
+        """Publish further analyses of the stored tables."""
+        analyses.publish_analyses(self._store, self._output, self.args.analyses, self.settings)
+        self._show_tables(self._output, self.args.analyses)
+
     def load(self) -> None:
         """Add new and late returns to the stored tables."""
         raw = read_input(self._spark, "monthly_returns", self.args.returns)
@@ -136,6 +144,9 @@ class _Commands:
     def _output(self) -> Store:
         return Store(self._spark, self.args.output)
 
+    def _show_stage(self, stage: str) -> None:
+        self._show_tables(self._store if stage == "prepare" else self._output, _SHOWN_AFTER.get(stage, ()))
+
     def _show_tables(self, store: Store, names: Iterable[str]) -> None:
         for name in names:
             self._show(name, _in_order(store.read(name)))
@@ -153,6 +164,7 @@ _COMMANDS: Sequence[tuple[Callable[[_Commands], None], str, bool]] = (
     (_Commands.charts, "--store --output", True),
     (_Commands.dashboard, "--store --output", True),
     (_Commands.validate, "--store --figures --output", True),
+    (_Commands.analyse, "analyses --store --output", True),
     (_Commands.load, "--store --returns --load-name", True),
     (_Commands.revise, "--store --revisions", True),
     (_Commands.stream, "stream --inbox --store --interval", True),

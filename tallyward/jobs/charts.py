@@ -1,6 +1,6 @@
 """The data behind the four charts. Drawing is left to whatever tool reads it.
 
-Every chart is a series of ``value`` by ``date``, with a reference line in ``comparison`` and the points to
+Every chart is a series of ``value`` by ``date``, with a second line in ``comparison`` and the points to
 highlight in ``marked``.
 """
 

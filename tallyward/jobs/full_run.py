@@ -5,7 +5,7 @@ simply be run again. A stage is recorded as finished only after all its outputs
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -39,13 +39,17 @@ class FullRun:
     output: Store
     settings: Settings = DEFAULTS
 
-    def run(self, stages: Sequence[str] = STAGES, redo: bool = False) -> None:
+    def run(
+        self, stages: Sequence[str] = STAGES, redo: bool = False, after_stage: Callable[[str], None] | None = None
+    ) -> None:
         """Do as :meth:`advance` does, and then fail if validation is among the stages and found a fault."""
-        self.advance(stages, redo)
+        self.advance(stages, redo, after_stage)
         if "validate" in stages:
             validate.enforce_verdicts(self.output)
 
-    def advance(self, stages: Sequence[str] = STAGES, redo: bool = False) -> list[str]:
+    def advance(
+        self, stages: Sequence[str] = STAGES, redo: bool = False, after_stage: Callable[[str], None] | None = None
+    ) -> list[str]:
         """Run those of the stages that are unfinished, or with ``redo`` all of them; return the ones run."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}: choose from {STAGES}")
@@ -64,6 +68,8 @@ class FullRun:
             self._run_stage(stage)
             self._record([*still_valid, stage])
             done.append(stage)
+            if after_stage:
+                after_stage(stage)
         return done
 
     def finished(self) -> list[str]:

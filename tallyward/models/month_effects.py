@@ -1,86 +1,98 @@
 """Provider performance adjusted for the months that each provider happened to report.
 
-Rates are fitted by least squares as a level per provider plus an effect per month. Given the effects, a level
-is the provider's mean rate less the mean effect of its months. Substituting that leaves one equation per month,
-which conjugate gradients solve while only vectors of one number per month leave the cluster.
+Rates are fitted by least squares as a level per provider plus an effect per month. Given the effects, a level is the
+provider's mean rate less the mean effect of its months. Substituting that leaves one equation per month, which
+conjugate gradients solve while only vectors of one number per month leave the cluster.
 """
 
 from collections.abc import Callable
 
-import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.codegen import array_literal
 from tallyward.functions.months import month_index
 from tallyward.functions.rates import mean_rate
+from tallyward.plans.components import connected_components
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.lineage import checkpoint
 
-_RELATIVE_RESIDUAL = 1e-10
-_ABSOLUTE_RESIDUAL = 1e-9
+# The fit is done when every month's mean residual is below this many percentage points.
+_MEAN_RESIDUAL = 1e-9
 _STEPS_PER_MONTH = 10
 
 
 def month_adjusted_rates(provider_months: DataFrame) -> DataFrame:
-    """Each provider's plain mean rate, and its level once easy and hard months are allowed for."""
+    """Each provider's plain mean rate, and its level once easy and hard months are allowed for.
+
+    The effects add up to zero within each set of months that is connected through shared providers.
+    """
+    rates = F.collect_list(F.struct(month_index("date").alias("month"), "pct_4hr"))
     providers = checkpoint(
         provider_months.where(F.col("pct_4hr").isNotNull())
         .groupBy("org_code")
         .agg(
             F.count("*").alias("months"),
             mean_rate(F.col("pct_4hr")).value().alias("mean_4hr"),
-            F.sort_array(F.collect_list(F.struct(month_index("date").alias("month"), "pct_4hr"))).alias("rates"),
+            F.sort_array(rates).alias("rates"),
         )
     )
-    surplus = _sum_by_month(
-        providers.select(F.inline("rates"), "mean_4hr"), F.col("pct_4hr") - F.col("mean_4hr")
-    )
-    months = np.array(sorted(surplus) or [0])
+    level = F.col("mean_4hr") - _mean_effect(F.col("rates.month"), _month_effects(providers))
+    return providers.select("org_code", "months", "mean_4hr", level.alias("adjusted_4hr"))
+
 
+def _month_effects(providers: DataFrame) -> pd.Series:
+    totals = (
+        providers.select(F.inline("rates"), "mean_4hr")
+        .groupBy("month")
+        .agg(F.count("*"), F.sum(F.col("pct_4hr") - F.col("mean_4hr")))
+        .collect()
+    )
+    if not totals:
+        return pd.Series([0.0])
+    months = pd.DataFrame(sorted(totals), columns=["month", "providers", "surplus"]).set_index("month")
     # Providers that reported in the same months add the same terms to the equations.
     patterns = checkpoint(providers.groupBy(F.col("rates.month").alias("reported")).count())
 
-    def equations(effects: np.ndarray) -> np.ndarray:
-        effect_of = _lookup(months, effects)
-        spread = patterns.withColumn("mean_effect", _mean(F.col("reported"), effect_of))
-        terms = F.col("count") * (effect_of(F.col("month")) - F.col("mean_effect"))
-        sums = _sum_by_month(spread.withColumn("month", F.explode("reported")), terms)
-        return np.array([sums[month] for month in months])
-
-    effects = _conjugate_gradients(equations, np.array([surplus.get(month, 0.0) for month in months]))
-    level = F.col("mean_4hr") - _mean(F.col("rates.month"), _lookup(months, effects))
-    return providers.select("org_code", "months", "mean_4hr", level.alias("adjusted_4hr"))
-
-
-def _sum_by_month(rows: DataFrame, values: Column) -> dict[int, float]:
-    return dict(rows.groupBy("month").agg(F.sum(values)).collect())
+    def surplus_caused_by(effects: pd.Series) -> pd.Series:
+        terms = F.col("count") * (_effect(F.col("month"), effects) - F.col("mean_effect"))
+        spread = patterns.withColumn("mean_effect", _mean_effect(F.col("reported"), effects))
+        sums = spread.withColumn("month", F.explode("reported")).groupBy("month").agg(F.sum(terms))
+        return pd.Series(dict(sums.collect()), index=months.index)
+
+    links = patterns.select(F.get("reported", 0), F.explode("reported"))
+    effects, first_connected = run_together(
+        providers.sparkSession,
+        lambda: _conjugate_gradients(surplus_caused_by, months.surplus, months.providers),
+        lambda: dict(connected_components(links).collect()),
+    )
+    return effects - effects.groupby(lambda month: first_connected.get(month, month)).transform("mean")
 
 
-def _lookup(months: np.ndarray, effects: np.ndarray) -> Callable[[Column], Column]:
-    first = int(months[0])
-    by_offset = np.zeros(months[-1] - first + 1)
-    by_offset[months - first] = effects
-    table = array_literal(by_offset.tolist(), "double")
-    return lambda month: F.get(table, month - first)
+def _effect(month: Column, effects: pd.Series) -> Column:
+    first, last = int(effects.index[0]), int(effects.index[-1])
+    by_offset = effects.reindex(range(first, last + 1), fill_value=0.0)
+    return F.get(array_literal(by_offset.tolist(), "double"), month - first)
 
 
-def _mean(months: Column, effect_of: Callable[[Column], Column]) -> Column:
-    return F.aggregate(months, F.lit(0.0), lambda so_far, month: so_far + effect_of(month)) / F.size(months)
+def _mean_effect(months: Column, effects: pd.Series) -> Column:
+    return F.aggregate(months, F.lit(0.0), lambda so_far, month: so_far + _effect(month, effects)) / F.size(months)
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """The shortest solution of a consistent positive semi-definite system.
+def _conjugate_gradients(multiply: Callable[[pd.Series], pd.Series], target: pd.Series, sizes: pd.Series) -> pd.Series:
+    """A solution of a consistent positive semi-definite system.
 
-    Starting from zero never leaves the range of the matrix. Here that makes the effects add up to zero within
-    every set of months connected through shared providers, without having to find those sets.
+    Each equation is scaled by its size, so that a month with one provider is solved as closely as one with billions.
     """
-    solution, residual, direction = np.zeros_like(target), target, target
-    small_enough = max(_RELATIVE_RESIDUAL * np.linalg.norm(target), _ABSOLUTE_RESIDUAL)
+    solution, residual = target * 0.0, target
+    direction = scaled = residual / sizes
     for _ in range(_STEPS_PER_MONTH * len(target)):
-        if np.linalg.norm(residual) <= small_enough:
+        if scaled.abs().max() <= _MEAN_RESIDUAL:
             return solution
-        image, size = multiply(direction), residual @ residual
-        step = size / (direction @ image)
+        image, progress = multiply(direction), residual @ scaled
+        step = progress / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / size * direction
+        scaled = residual / sizes
+        direction = scaled + (residual @ scaled) / progress * direction
     raise ArithmeticError("the month effects did not converge")

@@ -1,4 +1,4 @@
-"""Scoring returns for under-reported breaches, learnt from reviewers' verdicts.
+"""Scoring returns for under-reported breaches, learnt from audit verdicts.
 
 The zero-breach check sees only a count of exactly zero. This model compares every count with the one that the
 rest of the return and the site's history suggest, and a logistic regression learns from the verdicts how large
@@ -22,7 +22,7 @@ _SHORTFALL_STEPS = (0.25, 0.6, 2.0)
 
 
 def latest_verdicts(audits: DataFrame) -> DataFrame:
-    """The ``label`` of each reviewed return: its latest decided verdict, then the one with the highest id."""
+    """The ``label`` of each audited return: its latest decided verdict, then the one with the highest id."""
     decided = audits.where(F.col("under_reported").isNotNull())
     return decided.groupBy("row_id").agg(
         F.max_by("under_reported", F.struct("audited_at", "audit_id")).alias("label")
@@ -32,7 +32,7 @@ def latest_verdicts(audits: DataFrame) -> DataFrame:
 def under_reporting_classifier(panel: DataFrame, audits: DataFrame) -> DataFrame:
     """Give every return with Type 1 attendances a ``score`` from 0 to 1.
 
-    Every fifth reviewed return has role ``test`` and its label is never learnt from. Until the ``train`` rows
+    Every fifth audited return has role ``test`` and its label is never learnt from. Until the ``train`` rows
     hold both verdicts, the score is simply the share of the expected breaches that is missing.
     """
     evidence = breach_evidence(panel.where(F.col("att_type1") > 0))

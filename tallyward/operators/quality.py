@@ -19,7 +19,7 @@ from tallyward.settings import DEFAULTS, Settings
 
 Checks = Mapping[str, Column]
 
-# What a reviewer needs to see of a flagged return.
+# The columns that show why a return was flagged.
 EVIDENCE = ("org_code", "date", "att_type1", "over4hr_type1", RATE)
 
 
@@ -58,7 +58,7 @@ def is_zero_breach(settings: Settings = DEFAULTS) -> Column:
 
 
 def review_checks(settings: Settings = DEFAULTS) -> Checks:
-    """The checks that make a single return worth a reviewer's time."""
+    """The checks that make a single return worth a second look."""
     return {
         **negative_checks(),
         **contradiction_checks(),

@@ -1,4 +1,4 @@
-"""The national time series as charts show them: extremes, thresholds, reference lines and trend."""
+"""The national time series as charts show them: extremes, thresholds, target line and trend."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -54,7 +54,7 @@ def provider_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def under_reporting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every return's likelihood of under-reported breaches, learnt from reviewers; logs the test quality."""
+    """Every return's likelihood of under-reported breaches, learnt from audits; logs the test quality."""
     audits = read_table(spark, data_dir, "return_audits")
     scores = under_reporting.under_reporting_classifier(inputs.panel(spark, data_dir), audits)
     return with_logged_quality(scores, under_reporting.under_reporting_quality)

@@ -38,7 +38,7 @@ def validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the data behind the four charts; every point with its reference line and highlight."""
+    """Publish the data behind the four charts; every point with its comparison line and highlight."""
     output = inputs.empty_store(spark)
     charts.publish_chart_feeds(inputs.published_store(spark, data_dir), output)
     return charts.chart_points(output)

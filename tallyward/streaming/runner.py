@@ -3,24 +3,34 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyward.schema import INPUT_SCHEMAS
-from tallyward.session import configured
+from tallyward.session import configured, parallelism, runs_on_one_machine
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.csv_folder import CSV_FILES, scanned_file_name
 from tallyward.sources.store import Store
 
-# State with one row per month or day: tasks reduce their input first, and a few partitions hold the rest.
-CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
-
-# State that grows with the providers: kept off the heap, and checkpointed as changes rather than whole.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+
+def calendar_state() -> dict[str, str]:
+    """Settings for state with one row per month or day. Tasks reduce their input, so a few partitions hold it."""
+    return {"spark.sql.shuffle.partitions": "4"}
+
+
+def provider_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the providers: off the heap, and checkpointed as changes.
+
+    Every partition is a database of its own that Spark never merges, so one machine gets only one per core.
+    """
+    partitions = spark.sparkContext.defaultParallelism if runs_on_one_machine(spark) else parallelism(spark)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from tallyward.jobs.updates import load_files
 from tallyward.operators import cleaning, intake, national, quality, ranking, revisions
 from tallyward.schema import KEY_FIGURES
 from tallyward.sources.store import Store
-from tallyward.streaming.runner import CALENDAR_STATE, PROVIDER_STATE, Feed, Stream
+from tallyward.streaming.runner import Feed, Stream, calendar_state, provider_state
 
 DAILY_INTAKE = "daily_intake"
 QUALITY_ALERTS = "quality_alerts"
@@ -92,17 +92,18 @@ STREAMS: dict[str, Stream] = {
 
 
 def _republish(feed: Feed, table: str, calendar_rows: DataFrame) -> StreamingQuery:
-    writer = calendar_rows.writeStream.outputMode("complete")
-    return feed.start(
-        table, writer.foreachBatch(lambda batch, _: feed.store.publish(table, batch)), CALENDAR_STATE
-    )
+    def replace(whole_table: DataFrame, _batch_id: int) -> None:
+        feed.store.publish(table, whole_table)
+
+    return feed.start(table, calendar_rows.writeStream.outputMode("complete").foreachBatch(replace), calendar_state())
 
 
 def _upsert(feed: Feed, table: str, rows: DataFrame, keys: tuple[str, ...], partition_by: str) -> StreamingQuery:
     def merge(changes: DataFrame, _batch_id: int) -> None:
         feed.store.upsert(table, changes, keys, partition_by)
 
-    return feed.start(table, rows.writeStream.outputMode("update").foreachBatch(merge), PROVIDER_STATE)
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
+    return feed.start(table, writer, provider_state(feed.store.spark))
 
 
 def _alerts_folder(store: Store) -> str:

@@ -31,6 +31,19 @@ def test_from_files_through_updates_to_a_failed_validation(tmp_path, capsys):
     assert "focus_rank (figure 1): expected 1.0, found 2.0" in capsys.readouterr().err
 
 
+def test_a_second_run_skips_its_stages_and_the_other_commands_use_its_store(tmp_path, capsys):
+    folders = ["--store", str(tmp_path / "store"), "--output", str(tmp_path / "output")]
+    drop = write_files(tmp_path / "drop", {"a.csv": csv_text(line("RTF", 0), line("RTF", 2), line("BBB", 1))})
+    figures = table_path(write_input_tables(tmp_path / "tables"), "quoted_figures")
+    for shows_reports in (True, False):
+        assert main(["run", "--input", drop, "--figures", figures, *folders]) == 0
+        assert ("national_trend" in capsys.readouterr().out) == shows_reports
+    for command in (["charts"], ["dashboard"], ["analyse", "reporting_gaps"]):
+        assert main([*command, *folders]) == 0
+    assert "RTF|2023-05-01" in capsys.readouterr().out
+    assert (tmp_path / "output" / "bi_extract.csv").exists()
+
+
 def test_a_missing_store_is_an_error_without_a_traceback(tmp_path, capsys):
     assert main(["reports", "--store", str(tmp_path / "nowhere"), "--output", str(tmp_path / "output")]) == 1
     assert "cannot read table 'panel'" in capsys.readouterr().err

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward import Settings
-from tallyward.jobs import charts, dashboard, prepare, reports, validate
+from tallyward.jobs import analyses, charts, dashboard, prepare, reports, validate
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
 from tallyward.jobs.tables import NATIONAL, PANEL, publish_panel, publish_tables
 from tallyward.operators.validation import ValidationError
 from tallyward.queries import whole_jobs
+from tallyward.queries.definitions import has_definition
 from tallyward.schema import INPUT_SCHEMAS
 from tallyward.sources.csv_export import read_export
 from tallyward.sources.store import MissingTableError, Store
@@ -79,6 +80,14 @@ def test_a_run_over_files_gives_what_the_same_rows_give_as_a_table(sample_run, r
     assert_matches_definition(sample_run.output.read(validate.VERDICTS), "validation_job", records_dir)
 
 
+def test_analyses_of_the_stored_tables(sample_run, records_dir, output):
+    analyses.publish_analyses(sample_run.store, output, list(analyses.ANALYSES))
+    for name in analyses.ANALYSES:
+        assert not output.read(name).isEmpty(), name
+        if has_definition(name):
+            assert_matches_definition(output.read(name), name, records_dir)
+
+
 def test_every_record_is_accounted_for(sample_run, sample_dir):
     files, audit = archived_files(sample_dir), sample_run.store.read("ingest_audit").first()
     assert (audit.files, audit.rows_loaded) == (len(files), len(read_records(files)))

@@ -40,6 +40,11 @@ def test_provider_counts_are_close(panel):
         assert n_rows == size and abs(estimate - providers) <= 0.02 * providers
 
 
+def test_empty_text_is_a_provider_but_null_is_not(spark):
+    returns = panel_of(spark, line(None, parent_org=None), line(" "), line("AAA"), line("aaa"))
+    assert rows_of(estimates.approx_provider_counts(returns)) == [("NORTH", "2023-24", 3, 2), (None, "2023-24", 1, 0)]
+
+
 def test_quantiles_are_rates_that_occur_at_the_right_rank(panel):
     busy = frame(panel.where("att_type1 >= 500").select("date", "type1_4hr_pct").dropna())
     rates = busy.groupby("date").type1_4hr_pct
@@ -82,6 +87,15 @@ def test_month_adjustment_matches_least_squares_on_disconnected_months(spark):
     assert dict(rows_of(found, "org_code", "adjusted_4hr")) == pytest.approx(dict(zip(codes, solution)), abs=1e-7)
 
 
+def test_a_thinly_reported_month_is_fitted_as_closely_as_crowded_ones(spark):
+    crowd = spark.range(400_000).selectExpr(
+        "string(id DIV 2) AS org_code", "add_months('2023-04-01', id % 2) AS date", "50D + 20 * (id % 2) AS pct_4hr"
+    )
+    loner = table(spark, "org_code string, date date, pct_4hr double", [("X", month(1), 80.0), ("X", month(9), 10.0)])
+    found = month_effects.month_adjusted_rates(crowd.unionByName(loner)).where("org_code IN ('0', 'X')")
+    assert dict(rows_of(found, "org_code", "adjusted_4hr")) == pytest.approx({"0": 40, "X": 50}, abs=1e-8)
+
+
 def test_forecasts_beat_the_last_value_and_never_see_the_held_out_months(panel):
     months = provider_monthly(panel)
     found = frame(forecast.attendance_forecast(months), "org_code", "date")
