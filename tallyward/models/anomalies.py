@@ -33,22 +33,24 @@ def return_anomaly_scores(panel: DataFrame, threshold: float = 6.0) -> DataFrame
     identity = [*row_identity(panel), "org_code", "date"]
     returns = stage(panel.select(*identity, site_key().alias("site"), *MEASURES), "measures")
     months = checkpoint(_month_effects(returns))
-    profiled = salted_join(returns, _profiles(_with_levels(returns, months)), ["site"], row_identity(panel))
+    returns = returns.select(*identity, "site", F.array(*MEASURES).alias("counts"))
+    profiled = salted_join(returns, _profiles(join_months(returns, months)), ["site"], row_identity(panel))
+    departures = _per_measure(lambda at: f"abs({_level(at)} - centres[{at}]) / spreads[{at}]")
 
     def of_worst(per_measure: Column | str) -> Column:
         return F.get(per_measure, "worst")
 
     score, centre = F.coalesce(of_worst("departures"), F.lit(0.0)), of_worst("centres")
     return (
-        _with_levels(profiled, months)
-        .withColumn("departures", _per_measure(lambda at: f"abs(levels[{at}] - centres[{at}]) / spreads[{at}]"))
+        join_months(profiled, months)
+        .withColumn("departures", departures)
         .withColumn("worst", F.array_position("departures", F.array_max("departures")).cast("int") - 1)
         .select(
             *identity,
             score.alias("score"),
             (score > threshold).alias("is_anomaly"),
             of_worst(F.lit(list(MEASURES))).alias("measure"),
-            of_worst(F.array(*MEASURES)).alias("reported"),
+            of_worst("counts").alias("reported"),
             (F.signum(centre) * F.expm1(F.abs(centre) + of_worst("effects"))).alias("usual"),
         )
     )
@@ -59,6 +61,11 @@ def _per_measure(formula: Callable[[int], str]) -> Column:
     return F.array(*(compiled_apart(F.expr(formula(index))) for index in range(len(MEASURES))))
 
 
+def _level(at: int) -> str:
+    """A count in logs, less its month's effect. Zero stays zero, and a negative count mirrors a positive one."""
+    return f"(signum(counts[{at}]) * (ln(1 + abs(double(counts[{at}]))) - effects[{at}]))"
+
+
 def _month_effects(returns: DataFrame) -> DataFrame:
     """Per month, ``effects``: how far each measure's positive counts lie from those of all months, in logs."""
     months = returns.groupBy("date").agg(
@@ -68,22 +75,13 @@ def _month_effects(returns: DataFrame) -> DataFrame:
     return months.select("date", F.array(*effects).alias("effects"))
 
 
-def _with_levels(returns: DataFrame, months: DataFrame) -> DataFrame:
-    def level(at: int) -> str:
-        count = f"double({MEASURES[at]})"
-        return f"signum({count}) * (ln(1 + abs({count})) - effects[{at}])"
-
-    return join_months(returns, months).withColumn("levels", _per_measure(level))
-
-
 def _profiles(returns: DataFrame) -> DataFrame:
     """Per site, the ``centres`` and ``spreads`` of its levels without the highest and the lowest of each."""
 
-    def trimmed_mean(at: int, term: str) -> str:
-        level = f"levels[{at}]"
-        each, highest, lowest = (term.format(value) for value in (level, f"max({level})", f"min({level})"))
-        mean = f"(sum({each}) - {highest} - {lowest}) / (count({level}) - 2)"
-        return f"IF(count({level}) >= {_MIN_HISTORY}, {mean}, NULL)"
+    def trimmed_mean(name: str, term: str) -> Column:
+        each, highest, lowest = (term.format(value) for value in (name, f"max({name})", f"min({name})"))
+        mean = f"(sum({each}) - {highest} - {lowest}) / (count({name}) - 2D)"
+        return F.expr(f"IF(count({name}) >= {_MIN_HISTORY}, {mean}, NULL)")
 
     def spread(at: int) -> str:
         observed = f"sqrt(greatest(squares[{at}] - centres[{at}] * centres[{at}], 0))"
@@ -91,8 +89,9 @@ def _profiles(returns: DataFrame) -> DataFrame:
         expected = f"sqrt({_USUAL_SPREAD**2}D + exp(-abs(centres[{at}])))"
         return f"least(greatest({observed}, {expected}), {_WIDEST_SPREAD} * {expected})"
 
-    moments = returns.groupBy("site").agg(
-        _per_measure(lambda at: trimmed_mean(at, "{0}")).alias("centres"),
-        _per_measure(lambda at: trimmed_mean(at, "{0} * {0}")).alias("squares"),
+    levels = returns.selectExpr("site", *(f"{_level(at)} AS {name}" for at, name in enumerate(MEASURES)))
+    moments = levels.groupBy("site").agg(
+        F.array(*(trimmed_mean(name, "{0}") for name in MEASURES)).alias("centres"),
+        F.array(*(trimmed_mean(name, "{0} * {0}") for name in MEASURES)).alias("squares"),
     )
     return moments.select("site", "centres", _per_measure(spread).alias("spreads"))

@@ -43,16 +43,10 @@ def rated(standings: DataFrame) -> DataFrame:
     return standings.where(F.col("months") > 0)
 
 
-def best_first(mean: str = "mean_rate") -> list[Column]:
-    """The ranking order on a packed mean. Providers without that mean come last."""
-    by_mean = (part.desc_nulls_last() for part in Ratio.unpack(mean).sort_key())
-    return [*by_mean, F.col("org_code").asc_nulls_last()]
-
-
 def with_rank(standings: DataFrame, mean: str = "mean_rate", name: str = "rank") -> DataFrame:
     """Add every provider's rank by a packed mean; null for those without that mean."""
-    numbered = number_rows(standings, best_first(mean), name)
-    return numbered.withColumn(name, F.when(Ratio.unpack(mean).denominator > 0, F.col(name)))
+    rank = F.when(Ratio.unpack(mean).denominator > 0, F.col(name))
+    return number_rows(*_best_first(standings, mean), name).select(*standings.columns, rank.alias(name))
 
 
 def rank_of(standings: DataFrame, code: str, mean: str = "mean_rate", name: str = "rank") -> DataFrame:
@@ -87,9 +81,10 @@ def attach_latest_name(figures: DataFrame, names: DataFrame) -> DataFrame:
 
 def leaderboard(standings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The head of the ranking, ready for display."""
-    leaders = rated(standings).orderBy(*best_first()).limit(settings.table_size)
+    providers, order = _best_first(rated(standings))
+    leaders = providers.orderBy(*order).limit(settings.table_size)
     return leaders.select(
-        position(*best_first()).alias("rank"),
+        position(*order).alias("rank"),
         "org_code",
         F.substring("org_name", 1, settings.name_width).alias("org_name"),
         Ratio.unpack("mean_rate").rounded(1).alias("mean_4hr"),
@@ -150,7 +145,8 @@ def rename_split_impact(panel: DataFrame) -> DataFrame:
         .groupBy("org_code", "org_name")
         .agg(F.count("*").alias("months"), mean_rate(F.col(RATE)).packed().alias("mean_rate"))
     )
-    split = number_rows(names, [*best_first(), F.col("org_name").asc_nulls_last()], "split_rank")
+    names, order = _best_first(names)
+    split = number_rows(names, [*order, F.col("org_name").asc_nulls_last()], "split_rank")
     providers = split.groupBy("org_code").agg(
         F.count("*").alias("n_names"),
         Ratio(F.sum(mean.numerator), F.sum(mean.denominator)).packed().alias("mean_rate"),
@@ -162,6 +158,15 @@ def rename_split_impact(panel: DataFrame) -> DataFrame:
     )
 
 
+def _best_first(standings: DataFrame, mean: str = "mean_rate") -> tuple[DataFrame, list[Column]]:
+    """The standings with their sort key as columns, and the ranking order on those; no mean sorts last.
+
+    A sort on the key's expressions would work them out again for every comparison.
+    """
+    key = {f"sort_key_{place}": part for place, part in enumerate(Ratio.unpack(mean).sort_key())}
+    return standings.withColumns(key), [*map(F.desc_nulls_last, key), F.asc_nulls_last("org_code")]
+
+
 def _latest_name(panel: DataFrame) -> Column:
     latest_first = F.struct(-F.unix_date("date"), *row_identity(panel))
     return F.min_by("org_name", F.when(F.col("org_name").isNotNull(), latest_first))

@@ -72,7 +72,11 @@ class SharedPath:
         self._fs.delete(self._path, True)
 
     def rename_onto(self, target: SharedPath) -> None:
-        """Make this file the new contents of the file ``target`` in one step."""
+        """Move this to ``target``, in place of any file that is there."""
+        if not target.exists():
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"could not rename {self} to {target}")
+            return
         rename_option = self._hadoop_class("Options$Rename")
         options = self._context._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
@@ -87,7 +91,7 @@ class SharedPath:
             stream.close()
 
     def write_bytes(self, contents: bytes) -> None:
-        """Write a small file so that readers see either its earlier contents or all of the new."""
+        """Write a small file so that readers never see part of it."""
         draft = self.parent.hidden_child()
         stream = self._fs.create(draft._path, False)
         try:

@@ -24,6 +24,7 @@ _DIALECT = {
 }
 # Cells may span lines, so a reader cannot split a file. This keeps each to what one task reads quickly.
 _RECORDS_PER_FILE = 1_000_000
+_PARTS = "rows-[0-9][0-9][0-9][0-9][0-9]*.csv"
 _STATUS_FILE = "_export.json"
 
 
@@ -32,23 +33,22 @@ class IncompleteExportError(LookupError):
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write a table of any size as ``part-NNNNN.csv`` files, in place of the folder's earlier export.
+    """Write a table of any size as ``rows-NNNNN.csv`` files, in place of the folder's earlier export.
 
     If the earlier export had more parts, the extra ones are left with only their header.
     """
     target = SharedPath(rows.sparkSession, folder)
     status = target / _STATUS_FILE
-    earlier_parts = (status.read_json() or {"parts": 0})["parts"]
     with _drafted(rows, target) as drafts:
-        parts = [target / f"part-{number:05d}.csv" for number in range(max(len(drafts), earlier_parts))]
-        status.write_json({"complete": False, "parts": len(parts)})
+        parts = [target / f"rows-{number:05d}.csv" for number in range(max(len(drafts), target.count(_PARTS)))]
+        status.write_json({"complete": False})
         run_together(rows.sparkSession, *(partial(new.rename_onto, old) for new, old in zip(drafts, parts)))
     if len(parts) > len(drafts):
         with _drafted(rows.limit(0), target) as (header_only,):
             header = header_only.read_bytes()
         for part in parts[len(drafts) :]:
             part.write_bytes(header)
-    status.write_json({"complete": True, "parts": len(parts)})
+    status.write_json({"complete": True})
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -56,7 +56,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     status = (SharedPath(spark, folder) / _STATUS_FILE).read_json()
     if not (status and status["complete"]):
         raise IncompleteExportError(f"{folder} holds no finished CSV export")
-    return spark.read.csv(folder, schema, multiLine=True, pathGlobFilter="part-[0-9]*.csv", **_DIALECT)
+    return spark.read.csv(folder, schema, multiLine=True, pathGlobFilter=_PARTS, **_DIALECT)
 
 
 def export_csv_file(rows: DataFrame, path: str, order: Sequence[str]) -> None:

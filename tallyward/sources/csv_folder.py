@@ -23,6 +23,9 @@ UNKNOWN_CELLS = "unknown_cells"
 
 _LARGEST_WHOLE_FILE = 16 * 1024 * 1024
 
+# Spark reports a file's name percent-encoded as in a path, where a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 # Headers that are empty or could be one of the library's own column names.
 _RESERVED_NAME = re.compile(r"|date|period|reason|region|\w*_\w*", re.IGNORECASE)
 
@@ -34,7 +37,7 @@ def csv_folder_scan(
 
     Files of more than ``split_above`` bytes are read in blocks, which relies on their quotes being paired.
     """
-    is_wanted = F.lit(True) if only is None else scanned_file_name().isin(list(only))
+    is_wanted = F.lit(True) if only is None else _is_named(only)
     is_large = F.col("_metadata.file_size") > split_above
     small_files = spark.read.load(folder, "binaryFile", pathGlobFilter=CSV_FILES).where(is_wanted & ~is_large)
     large_files = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_wanted & is_large)
@@ -114,8 +117,13 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 def scanned_file_name() -> Column:
     """The bare name of the file that a row of a file source comes from, as ``file_name``."""
-    # Spark reports the name percent-encoded as in a path, where a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.expr(_FILE_NAME).alias("file_name")
+
+
+def _is_named(names: Sequence[str]) -> Column:
+    # isin() would make several calls to the JVM for every name. In hexadecimal, names need no escaping.
+    literals = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
+    return F.expr(f"hex({_FILE_NAME}) IN ({literals or 'NULL'})")
 
 
 def _split_file_records(large_files: DataFrame) -> DataFrame:

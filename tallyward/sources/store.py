@@ -1,14 +1,13 @@
 """Named Parquet tables that jobs hand to each other.
 
-Every write goes to a new folder, ``<root>/<table>/write_id=<id>``, and takes effect when the table's
-``_current.json`` is switched to list it. So a reader never sees half a write, a job that stops midway leaves
-the table as it was, and a table can be rewritten from its own rows. A table has one writer at a time.
+Every write goes to a new folder, ``<root>/<table>/write_id=<id>``, and takes effect when the table's next
+``_versions/<n>.json`` lists it. Nothing is overwritten. So a reader never sees half a write, a job that stops midway
+leaves the table as it was, and a table can be rewritten from its own rows. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +31,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Contents:
-    """What ``_current.json`` says. Folders are relative to the table: one per write, or per partition."""
+    """One version of a table. Folders are relative to the table: one per write, or per partition of a write."""
 
     schema: StructType
     partition_by: str | None
@@ -52,7 +51,7 @@ class Store:
         self._own_writes: dict[str, dict[str, SharedPath]] = {}
 
     def has(self, name: str) -> bool:
-        return (self._folder(name) / "_current.json").exists()
+        return self._version_file(name, 1).exists()
 
     def tables(self) -> list[str]:
         """The names of all complete tables."""
@@ -65,9 +64,8 @@ class Store:
             reader = self.spark.read.schema(contents.schema).option("basePath", table)
             rows = reader.parquet(*(f"{table}/{folder}" for folder in contents.folders))
         else:
-            rows = self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in contents.schema)
-            )
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in contents.schema)
+            rows = self.spark.range(0).select(*nulls)
         return rows.select(*map(quoted, columns or contents.schema.names))
 
     def register(self, *names: str) -> None:
@@ -83,21 +81,18 @@ class Store:
         """Publish several independent tables at the same time."""
         run_together(self.spark, *(partial(self.publish, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. Columns that either side lacks read as null."""
-        before = self._contents(name)
-        folders = before.folders + self._write(name, rows, before.partition_by)
-        self._commit(name, _Contents(_widened(before.schema, rows.schema), before.partition_by, folders))
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to a table, creating it if need be. Columns that either side lacks read as null."""
+        schema, folders = self._to_extend(name, rows, partition_by)
+        self._commit(name, _Contents(schema, partition_by, folders + self._write(name, rows, partition_by)))
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the files of the others alone."""
-        before = self._contents(name)
-        if before.partition_by is None:
-            raise ValueError(f"table '{name}' is not partitioned")
-        written = self._write(name, rows, before.partition_by)
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """As :meth:`append`, but in place of the partitions that occur in ``rows``. The others keep their files."""
+        schema, folders = self._to_extend(name, rows, partition_by)
+        written = self._write(name, rows, partition_by)
         replaced = {basename(folder) for folder in written}
-        folders = [folder for folder in before.folders if basename(folder) not in replaced] + written
-        self._commit(name, _Contents(_widened(before.schema, rows.schema), before.partition_by, folders))
+        kept = [folder for folder in folders if basename(folder) not in replaced]
+        self._commit(name, _Contents(schema, partition_by, kept + written))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Insert or overwrite one row per key, rewriting only the partitions that ``rows`` touch.
@@ -106,13 +101,13 @@ class Store:
         """
         # A stream's own session has adaptive execution off, and could not split a large partition when writing.
         with staged(rows, "changes", reader=self.spark) as changes:
-            if not self.has(name):
-                self.publish(name, changes, partition_by)
-                return
-            touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-            stored = self.read(name).where(F.col(partition_by).isin(touched))
-            kept = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-            self.replace_partitions(name, kept.unionByName(changes))
+            merged = changes
+            if self.has(name):
+                touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
+                stored = self.read(name).where(F.col(partition_by).isin(touched))
+                same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+                merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
+            self.replace_partitions(name, merged, partition_by)
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece, after many appends have left it in small files."""
@@ -128,12 +123,35 @@ class Store:
             raise ValueError(f"{name!r} is no table name: use letters, digits and underscores")
         return self.root / name
 
+    def _version_file(self, name: str, version: int) -> SharedPath:
+        return self._folder(name) / f"_versions/{version}.json"
+
+    def _latest_version(self, name: str) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last however many a stream has made."""
+
+        def is_unused(version: int) -> bool:
+            return not self._version_file(name, version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
     def _contents(self, name: str) -> _Contents:
-        current = (self._folder(name) / "_current.json").read_json()
-        if current is None:
+        latest = self._version_file(name, self._latest_version(name)).read_json()
+        if latest is None:
             problem = "has no such table" if self.root.exists() else "does not exist"
             raise MissingTableError(f"cannot read table '{name}': the store {self.root} {problem}")
-        return _Contents(StructType.fromJson(current["schema"]), current["partition_by"], current["folders"])
+        return _Contents(StructType.fromJson(latest["schema"]), latest["partition_by"], latest["folders"])
+
+    def _to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[StructType, list[str]]:
+        """The schema that a table will have once ``rows`` are in it, and its folders so far."""
+        if not self.has(name):
+            return rows.schema, []
+        before = self._contents(name)
+        if before.partition_by != partition_by:
+            raise ValueError(f"table '{name}' is partitioned by {before.partition_by}, not by {partition_by}")
+        return _widened(before.schema, rows.schema), before.folders
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"{_WRITE_ID}=w{uuid.uuid4().hex}"
@@ -147,14 +165,10 @@ class Store:
         return [f"{write}/{partition}" for partition in folder.names(f"{partition_by}=*")]
 
     def _commit(self, name: str, contents: _Contents) -> None:
-        # Queries may still be reading the outgoing contents, so those stay until the next commit.
+        # Queries may still be reading the outgoing version, so its folders stay until the next commit.
         in_use = contents.writes | (self._contents(name).writes if self.has(name) else set())
-        (self._folder(name) / "_current.json").write_json(
-            {
-                "partition_by": contents.partition_by,
-                "folders": contents.folders,
-                "schema": contents.schema.jsonValue(),
-            }
+        self._version_file(name, self._latest_version(name) + 1).write_json(
+            {"partition_by": contents.partition_by, "folders": contents.folders, "schema": contents.schema.jsonValue()}
         )
         own = self._own_writes[name]
         for write in own.keys() - in_use:

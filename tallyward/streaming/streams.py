@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.jobs.tables import NATIONAL
-from tallyward.jobs.updates import load_files
+from tallyward.jobs.updates import LATEST_REVISIONS, load_files, record_revisions
 from tallyward.operators import cleaning, intake, national, quality, ranking, revisions
-from tallyward.schema import KEY_FIGURES
 from tallyward.sources.store import Store
 from tallyward.streaming.runner import Feed, Stream, calendar_state, provider_state
 
 DAILY_INTAKE = "daily_intake"
 QUALITY_ALERTS = "quality_alerts"
-LATEST_REVISIONS = "latest_revisions"
 STANDINGS = "provider_standings"
 
 
@@ -58,15 +56,17 @@ def read_alerts(store: Store) -> DataFrame:
 
 
 def track_latest_revisions(feed: Feed) -> StreamingQuery:
-    """Keep each provider-month's current revision, and its number of revisions, in ``latest_revisions``."""
-    current = (
-        revisions.usable_revisions(feed.read("return_revisions"), feed.settings)
-        .select(*revisions.PROVIDER_MONTH, "revision_id", "submitted_at", *KEY_FIGURES)
-        .dropDuplicates(["revision_id"])
-        .transform(revisions.latest_revisions)
-        .select(*revisions.PROVIDER_MONTH, "revision_id", F.col("n_versions").alias("n_revisions"), *KEY_FIGURES)
-    )
-    return _upsert(feed, LATEST_REVISIONS, current, revisions.PROVIDER_MONTH, "date")
+    """Keep each provider-month's current revision, and its number of revisions, in ``latest_revisions``.
+
+    A repeat may come at any time, so every id has to be remembered for good. A stored history does that, rather than
+    stream state that would never stop growing.
+    """
+
+    def record(batch: DataFrame, _batch_id: int) -> None:
+        record_revisions(feed.store, batch)
+
+    usable = revisions.usable_revisions(feed.read("return_revisions"), feed.settings)
+    return feed.start(LATEST_REVISIONS, usable.writeStream.foreachBatch(record))
 
 
 def track_provider_standings(feed: Feed, buckets: int = 16) -> StreamingQuery:
@@ -75,10 +75,15 @@ def track_provider_standings(feed: Feed, buckets: int = 16) -> StreamingQuery:
     The table is split into ``buckets`` by code, and a batch rewrites only those it touches. Their number must
     stay the same for the life of the table.
     """
+
+    def merge(changes: DataFrame, _batch_id: int) -> None:
+        bucketed = changes.withColumn("bucket", F.pmod(F.hash("org_code"), F.lit(buckets)))
+        feed.store.upsert(STANDINGS, bucketed, ["org_code"], "bucket")
+
     panel = cleaning.clean_panel(feed.read("monthly_returns"), feed.settings)
     standings = ranking.entity_means(ranking.provider_standings(panel))
-    bucketed = standings.withColumn("bucket", F.pmod(F.hash("org_code"), F.lit(buckets)))
-    return _upsert(feed, STANDINGS, bucketed, ("org_code",), "bucket")
+    writer = standings.writeStream.outputMode("update").foreachBatch(merge)
+    return feed.start(STANDINGS, writer, provider_state(feed.store.spark))
 
 
 STREAMS: dict[str, Stream] = {
@@ -98,13 +103,5 @@ def _republish(feed: Feed, table: str, calendar_rows: DataFrame) -> StreamingQue
     return feed.start(table, calendar_rows.writeStream.outputMode("complete").foreachBatch(replace), calendar_state())
 
 
-def _upsert(feed: Feed, table: str, rows: DataFrame, keys: tuple[str, ...], partition_by: str) -> StreamingQuery:
-    def merge(changes: DataFrame, _batch_id: int) -> None:
-        feed.store.upsert(table, changes, keys, partition_by)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return feed.start(table, writer, provider_state(feed.store.spark))
-
-
 def _alerts_folder(store: Store) -> str:
     return str(store.root / QUALITY_ALERTS)

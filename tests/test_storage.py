@@ -47,7 +47,7 @@ def test_publishing_replaces_rows_and_columns(spark, store):
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     store.publish("t", monthly(spark), partition_by="date")
     assert store.read("t").dtypes == monthly(spark).dtypes
-    store.append("t", monthly(spark, (0, "a", 1)))
+    store.append("t", monthly(spark, (0, "a", 1)), "date")
     assert rows_of(store.read("t", ["n", "date"])) == [(1, month(0))]
 
 
@@ -68,10 +68,18 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store):
 
 def test_appends_may_add_columns_but_not_change_types(spark, store):
     store.publish("t", monthly(spark, (0, "a", 1)), partition_by="date")
-    store.append("t", monthly(spark, (0, "b", 2)).withColumnRenamed("n", "Beds (no.)"))
+    store.append("t", monthly(spark, (0, "b", 2)).withColumnRenamed("n", "Beds (no.)"), "date")
     assert rows_of(store.read("t", ["code", "n", "Beds (no.)"])) == [("a", 1, None), ("b", None, 2)]
     with pytest.raises(TypeError, match="'n'"):
-        store.append("t", monthly(spark, (0, "c", 3)).withColumn("n", F.lit("text")))
+        store.append("t", monthly(spark, (0, "c", 3)).withColumn("n", F.lit("text")), "date")
+    with pytest.raises(ValueError, match="partitioned by date"):
+        store.append("t", monthly(spark, (0, "c", 3)))
+
+
+def test_the_latest_of_many_versions_is_read(spark, store):
+    for size in range(1, 11):
+        store.append("t", spark.range(1))
+        assert store.read("t").count() == size
 
 
 def test_a_run_clears_up_only_its_own_superseded_writes(spark, store):
@@ -95,7 +103,7 @@ def test_an_export_survives_a_round_trip_and_other_csv_readers(spark, tmp_path):
     rows = monthly(spark, *((0, text, n) for n, text in enumerate(texts)), (0, None, None)).coalesce(1)
     export_csv(rows, str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path), rows.schema)) == rows_of(rows)
-    assert read_with_python(tmp_path / "part-00000.csv") == [
+    assert read_with_python(tmp_path / "rows-00000.csv") == [
         ["date", "code", "n"],
         *(["2023-04-01", text, str(n)] for n, text in enumerate(texts)),
         ["2023-04-01", "", ""],
@@ -115,7 +123,7 @@ def test_an_export_that_stopped_midway_is_not_read(spark, tmp_path, monkeypatch)
     export_csv(rows, str(tmp_path))
 
     def stop_at_the_second_part(path, target):
-        if str(target).endswith("part-00001.csv"):
+        if str(target).endswith("rows-00001.csv"):
             raise OSError("made-up failure")
         rename(path, target)
 
