@@ -1,46 +1,26 @@
 """Grouping documents whose sets of word n-grams have a high Jaccard similarity.
 
 Documents with equal sets become one node. The chosen-path search connects nodes into clusters of candidates, and the
-similarities within each cluster are then computed exactly from the texts. A large cluster is cut into tiles for that,
-and a tile returns only counts and a spanning forest, so pairs never leave a task.
+links within each cluster are then counted exactly from the texts. Pairs never leave a task.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import (
-    NOT_SPACE,
-    Batches,
-    Lists,
-    binary_array,
-    hash_ngrams,
-    hash_values,
-    mix,
-    offsets_of,
-    owners_of,
-    portions,
-    run_starts,
-    runs,
-    split_words,
-    text_blocks,
-    whole_groups,
-)
-from tallyward.llm.chosen_path import EMBEDDING, candidate_links, embed, unite
+from tallyward.llm.arrays import Batches, binary_array, mix, text_blocks
+from tallyward.llm.chosen_path import EMBEDDING, candidate_links, embed
 from tallyward.llm.columns import IDENTITY, identity, packed
+from tallyward.llm.link_counts import count_links
+from tallyward.llm.shingles import shingle_sets
 from tallyward.llm.workspace import Workspace, workspace
 from tallyward.plans.components import connected_components, with_group_minimum
 from tallyward.plans.lineage import stage
 
 _BLOCK_BYTES = 1 << 19
-_SHINGLES_PER_SIDE = 1 << 19
-_CELLS_AT_ONCE = 1 << 22
-_TILE = ["cluster", "low", "high"]
 
 
 def jaccard_join(
@@ -71,9 +51,10 @@ def jaccard_join(
         sets = work.table(distinct.select("digest", "copies", "first.*"))
 
         clusters = connected_components(candidate_links(sets, threshold, recall, bucket_size, work))
-        tiles = _tiles(clusters.toDF("node", "cluster"), sets, texts, bucket_size, work)
-        compare = partial(_compare_tiles, threshold=threshold, n_words=n_words)
-        verified = work.table(tiles.mapInArrow(compare, "node long, root long, n_links long"))
+        clustered = clusters.toDF("node", "cluster").join(sets, "node").hint("shuffle_hash")
+        members = texts.join(clustered, IDENTITY).dropDuplicates(IDENTITY)
+        members = work.table(members.select("node", "cluster", "copies", "n_shingles", "text"))
+        verified = count_links(members, threshold, n_words, bucket_size, work)
         classes = work.table(_classes(sets, verified, work))
         is_first = (F.col("rank") == F.col("minimum")).alias("is_first")
         class_id = F.col("minimum.doc_id").alias("class_id")
@@ -88,86 +69,20 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n_words: int =
     return kept.dropDuplicates(IDENTITY).select("row.*")
 
 
-def _tiles(clusters: DataFrame, sets: DataFrame, texts: DataFrame, side: int, work: Workspace) -> DataFrame:
-    """The texts of all clustered nodes, sorted by tile. A tile is blocks ``low`` and ``high`` of one cluster."""
-    members = work.table(clusters.join(sets.select("node", *IDENTITY, "copies", "n_shingles"), "node"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / side, F.sum("n_shingles") / _SHINGLES_PER_SIDE))
-    sizes = work.table(members.groupBy("cluster").agg(n_blocks.alias("n_blocks")))
-    blocks = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return (
-        texts.join(blocks.hint("shuffle_hash"), IDENTITY)
-        .dropDuplicates(IDENTITY)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "node", "copies", "text")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "node")
-    )
-
-
 def _classes(sets: DataFrame, verified: DataFrame, work: Workspace) -> DataFrame:
     """For each ``digest``, the ``n_links`` of its documents and the ``minimum`` rank in its class."""
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(verified.select("node", "root"))
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
     nodes = sets.join(links, "node", "left").join(roots, "node", "left")
-    nodes = work.table(nodes.select("digest", "rank", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")))
-    return with_group_minimum(nodes, "root", "rank").select("digest", "n_links", "minimum")
-
-
-def _shingle_sets(texts: pa.Array, n_words: int) -> Lists:
-    """The distinct 64-bit hashes of each text's shingles."""
-    words, offsets = split_words(texts, NOT_SPACE, lower=True)
-    shingles, offsets = hash_ngrams(hash_values(words), offsets, n_words)
-    for start, stop in pairwise(offsets.tolist()):
-        shingles[start:stop].sort()
-    distinct = run_starts(shingles)
-    distinct[offsets[:-1]] = True
-    return shingles[distinct], offsets_of(distinct)[offsets]
+    nodes = nodes.select("digest", "rank", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
+    return with_group_minimum(work.table(nodes), "root", "rank").select("digest", "n_links", "minimum")
 
 
 def _describe(batches: Batches, n_words: int) -> Batches:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        shingles, offsets = _shingle_sets(block["text"], n_words)
+        shingles, offsets = shingle_sets(block["text"], n_words)
         sums = np.stack([np.add.reduceat(hashes, offsets[:-1]) for hashes in (shingles, mix(shingles))], axis=1)
         keys = {name: block[name] for name in ("doc_id", *IDENTITY)}
         summary = {"digest": binary_array(sums, np.arange(len(offsets)) * 16), "n_shingles": np.diff(offsets)}
         yield pa.record_batch(keys | summary | embed(shingles, offsets))
-
-
-def _compare_tiles(batches: Batches, threshold: float, n_words: int) -> Batches:
-    for batch in whole_groups(batches, *_TILE):
-        bounds = np.append(np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in _TILE))), len(batch))
-        text_offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        for first, stop in portions(np.diff(text_offsets[bounds]), _BLOCK_BYTES):
-            yield _links(batch[bounds[first] : bounds[stop]], threshold, n_words)
-
-
-def _links(tiles: pa.RecordBatch, threshold: float, n_words: int) -> pa.RecordBatch:
-    """Each linked node of some whole tiles, with the documents linked to it and the smallest node it reaches there."""
-    shingles, offsets = _shingle_sets(tiles["text"], n_words)
-    cluster, low, high, block, node, copies = (tiles[name].to_numpy() for name in (*_TILE, "block", "node", "copies"))
-    sizes, n_links, roots = np.diff(offsets), np.zeros(len(node), np.int64), np.arange(len(node))
-    for start, stop in runs(cluster, low, high):
-        left, right = (np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
-        shared = _intersections(shingles[offsets[start] : offsets[stop]], sizes[start:stop], left, right)
-        left, right = left + start, right + start
-        linked = (shared / (sizes[left, None] + sizes[right] - shared) >= threshold) & (left[:, None] != right)
-        n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-        one, other = np.nonzero(linked)
-        unite(roots, left[one], right[other])
-    return pa.record_batch({"node": node, "root": node[roots], "n_links": n_links}).filter(n_links > 0)
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each of the sets ``left`` shares with each of ``right``, as a product of 0/1 matrices."""
-    order = np.argsort(shingles)
-    new = run_starts(shingles[order])
-    repeated = ~(new & np.roll(new, -1))
-    owner, column = owners_of(sizes)[order][repeated], np.cumsum(new[repeated]) - 1
-    shared = np.zeros((len(left), len(right)))
-    for start, stop in runs(column // max(_CELLS_AT_ONCE // len(sizes), 1)):
-        matrix = np.zeros((len(sizes), column[stop - 1] - column[start] + 1), np.float32)
-        matrix[owner[start:stop], column[start:stop] - column[start]] = 1
-        shared += matrix[left] @ matrix[right].T
-    return shared

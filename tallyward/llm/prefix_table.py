@@ -131,7 +131,9 @@ class PrefixTableEncoder:
         for at in range(done, len(characters)):
             state = self._automaton.step(state, characters.item(at))
             token = self._automaton.longest_match.item(state)
-            while 1 < (size := self._lengths.item(token)) <= at and not self._is_compatible(table.item(at - size), token):
+            while 1 < (length := self._lengths.item(token)) <= at:
+                if self._is_compatible(table.item(at - length), token):
+                    break
                 token = self._automaton.shorter_match.item(token)
             table[at] = token
 

@@ -114,7 +114,7 @@ def test_no_files_and_a_file_that_ends_inside_an_id(spark, tmp_path):
 
 def test_scans_carry_over_from_stretch_to_stretch(spark):
     values = [3, 0, 9, 1, 4, 12, 2, 2, 7, 5]
-    rows = spark.createDataFrame([(key, *row) for key in "ab" for row in enumerate(values)], "key string, n int, v long")
+    rows = spark.createDataFrame([(key, *row) for key in "ab" for row in enumerate(values)], ["key", "n", "v"])
     scanned = scan_before(rows, ["key"], ["n"], {"total": (F.sum, "v"), "most": (F.max, "v")}, stretch=3)
     expected = [(key, n, sum(values[:n]), max(values[:n], default=0)) for key in "ab" for n in range(10)]
     assert rows_of(scanned, "key", "n", "total", "most") == expected
