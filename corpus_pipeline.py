@@ -41,7 +41,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its ``doc_id``, ``ids``, ``n_tokens``, and the ``text`` that the ids decode to (empty for null)."""
     encoded = PieceCodec(spark, tokenizer_file(PIECE_MODEL)).round_trip(docs)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.col("decoded").alias("text"))
+    return encoded.withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
