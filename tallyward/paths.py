@@ -107,6 +107,18 @@ class SharedPath:
     def write_json(self, document: Any) -> None:
         self.write_bytes(json.dumps(document, indent=1).encode())
 
+    def claim(self, file_name: str, document: Any) -> bool:
+        """Create this folder with a JSON file that no rival's equals. Of several who try at once, one gets True.
+
+        Renaming a file can replace another, but renaming a folder never replaces one that has contents.
+        """
+        draft = self.parent.hidden_child().make_new_folder()
+        (draft / file_name).write_json(document)
+        own = (draft / file_name).read_bytes()
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            draft.remove()
+        return (self / file_name).read_bytes() == own
+
     def _at(self, path: Any) -> SharedPath:
         other = copy.copy(self)
         other._path, other._made_by_this_run = path, False

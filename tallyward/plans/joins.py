@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyward.session import parallelism
 
-_SMALLEST_HOT_SHARE = 0.001
+# The least that Spark's search for frequent items supports.
+_SMALLEST_HOT_SHARE = 0.0001
 
 
 def join_months(rows: DataFrame, months: DataFrame, how: str = "left") -> DataFrame:

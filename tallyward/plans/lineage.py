@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallyward-")
+        local = SharedPath(spark, Path(tempfile.gettempdir()).as_uri()) / f"tallyward-{uuid.uuid4().hex}"
+        local.make_temporary_folder()
+        folder = str(local)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -1,15 +1,19 @@
 """Named Parquet tables that jobs hand to each other.
 
-Every write goes to a new folder, ``<root>/<table>/write_id=<id>``, and takes effect when the table's next
-``_versions/<n>.json`` lists it. Nothing is overwritten. So a reader never sees half a write, a job that stops midway
-leaves the table as it was, and a table can be rewritten from its own rows. A table has one writer at a time.
+Every write goes to a new folder, ``<root>/<table>/_data/write_id=<id>``, and takes effect when the table's next version
+in ``_versions`` lists it. Nothing is overwritten. So a reader never sees half a write, a job that stops midway leaves
+the table as it was, and a table can be rewritten from its own rows. Of two writers that start from the same version,
+one commits and the other fails. Reading a table's folder as plain Parquet fails too, rather than mixing versions.
 """
 
+from __future__ import annotations
+
+import copy
 import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from posixpath import basename
 
@@ -23,19 +27,29 @@ from tallyward.plans.concurrency import run_together
 from tallyward.plans.lineage import staged
 
 _WRITE_ID = "write_id"
+_CONTENTS = "contents.json"
+_NOTICE = b"This folder holds several versions of a table. Read it through tallyward's Store or its sql command.\n"
+# Session settings with this prefix say which store each registered view shows.
+_VIEW_SETTING = "tallyward.view."
 
 
 class MissingTableError(LookupError):
     """The store has no complete table of that name."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table between this job's reading and writing it."""
+
+
 @dataclass(frozen=True)
 class _Contents:
-    """One version of a table. Folders are relative to the table: one per write, or per partition of a write."""
+    """One version of a table. There is one folder per write, or per partition of a write."""
 
     schema: StructType
     partition_by: str | None
-    folders: list[str]
+    order_by: Sequence[str] = ()
+    folders: list[str] = field(default_factory=list)
+    note: str | None = None
 
     @property
     def writes(self) -> set[str]:
@@ -49,130 +63,169 @@ class Store:
         self.spark = spark
         self.root = SharedPath(spark, root)
         self._own_writes: dict[str, dict[str, SharedPath]] = {}
+        self._pins: dict[str, int] = {}
+
+    def pinned(self, *names: str) -> Store:
+        """This store with some tables held at their present versions, for a job that writes what it derives from them.
+
+        It sees its own changes to those tables and no others, and fails to write one that somebody else has changed.
+        """
+        view = copy.copy(self)
+        view._pins = {name: self.version(name) for name in names}
+        return view
+
+    def version(self, name: str) -> int:
+        """How often a table has been committed. Versions have no gaps, so a few probes find the last."""
+        if name in self._pins:
+            return self._pins[name]
+
+        def is_unused(version: int) -> bool:
+            return not self._version_folder(name, version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def has(self, name: str) -> bool:
-        return self._version_file(name, 1).exists()
+        return self.version(name) > 0
 
     def tables(self) -> list[str]:
         """The names of all complete tables."""
         return [name for name in self.root.names("*") if _is_table_name(name) and self.has(name)]
 
+    def columns(self, name: str) -> list[str]:
+        return self._contents(name).schema.names
+
+    def note(self, name: str) -> str | None:
+        """The last note given to :meth:`append` since the table was published, if there is such a table."""
+        return self._contents(name).note if self.has(name) else None
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """A table as it is now, whole or by columns, with the types it was written with."""
-        contents, table = self._contents(name), str(self._folder(name))
+        """A table as it is now, whole or by columns, with the types and any order that it was published with."""
+        contents, data = self._contents(name), str(self._data_folder(name))
         if contents.folders:
-            reader = self.spark.read.schema(contents.schema).option("basePath", table)
-            rows = reader.parquet(*(f"{table}/{folder}" for folder in contents.folders))
+            reader = self.spark.read.schema(contents.schema).option("basePath", data)
+            rows = reader.parquet(*(f"{data}/{folder}" for folder in contents.folders))
         else:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in contents.schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in contents.schema)
             rows = self.spark.range(0).select(*nulls)
+        # Spark drops this sort again below an aggregation or a join.
+        rows = rows.orderBy(*contents.order_by) if contents.order_by else rows
         return rows.select(*map(quoted, columns or contents.schema.names))
 
     def register(self, *names: str) -> None:
-        """Make the named tables, or all of them, available to ``spark.sql`` as they are now."""
+        """Make the named tables, or all of them, available to ``spark.sql``. Commits in this session renew them."""
         for name in names or self.tables():
             self.read(name).createOrReplaceTempView(name)
+            self.spark.conf.set(_VIEW_SETTING + name, str(self.root))
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Create a table, or replace its rows and columns."""
-        self._commit(name, _Contents(rows.schema, partition_by, self._write(name, rows, partition_by)))
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, order_by: Sequence[str] = ()
+    ) -> None:
+        """Create a table, or replace its rows and columns. Reading it will deliver the rows by ``order_by``."""
+        self._write(name, self.version(name), _Contents(rows.schema, partition_by, order_by), rows)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish several independent tables at the same time."""
         run_together(self.spark, *(partial(self.publish, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, note: str | None = None) -> None:
         """Add rows to a table, creating it if need be. Columns that either side lacks read as null."""
-        schema, folders = self._to_extend(name, rows, partition_by)
-        self._commit(name, _Contents(schema, partition_by, folders + self._write(name, rows, partition_by)))
+        version, contents = self._to_extend(name, rows, partition_by)
+        self._write(name, version, replace(contents, note=note or contents.note), rows)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """As :meth:`append`, but in place of the partitions that occur in ``rows``. The others keep their files."""
-        schema, folders = self._to_extend(name, rows, partition_by)
-        written = self._write(name, rows, partition_by)
-        replaced = {basename(folder) for folder in written}
-        kept = [folder for folder in folders if basename(folder) not in replaced]
-        self._commit(name, _Contents(schema, partition_by, kept + written))
+        self._write(name, *self._to_extend(name, rows, partition_by), rows, in_place=True)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Insert or overwrite one row per key, rewriting only the partitions that ``rows`` touch.
 
         A key must always fall in the same partition, whose value is never null. Null keys match each other.
         """
+        store = self.pinned(name)
         # A stream's own session has adaptive execution off, and could not split a large partition when writing.
         with staged(rows, "changes", reader=self.spark) as changes:
             merged = changes
-            if self.has(name):
+            if store.has(name):
                 touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-                stored = self.read(name).where(F.col(partition_by).isin(touched))
+                stored = store.read(name).where(F.col(partition_by).isin(touched))
                 same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
                 merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
-            self.replace_partitions(name, merged, partition_by)
+            store.replace_partitions(name, merged, partition_by)
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece, after many appends have left it in small files."""
-        self.publish(name, self.read(name), self._contents(name).partition_by)
+        store = self.pinned(name)
+        store._write(name, store.version(name), replace(store._contents(name), folders=[]), store.read(name))
 
     def superseded(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, which can be expired while no job is writing."""
-        table, live = self._folder(name), self._contents(name).writes
-        return [f"{table}/{write}" for write in table.names(f"{_WRITE_ID}=*") if write not in live]
+        data, live = self._data_folder(name), self._contents(name).writes
+        return [f"{data}/{write}" for write in data.names(f"{_WRITE_ID}=*") if write not in live]
 
     def _folder(self, name: str) -> SharedPath:
         if not _is_table_name(name):
             raise ValueError(f"{name!r} is no table name: use letters, digits and underscores")
         return self.root / name
 
-    def _version_file(self, name: str, version: int) -> SharedPath:
-        return self._folder(name) / f"_versions/{version}.json"
-
-    def _latest_version(self, name: str) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last however many a stream has made."""
-
-        def is_unused(version: int) -> bool:
-            return not self._version_file(name, version).exists()
+    def _data_folder(self, name: str) -> SharedPath:
+        return self._folder(name) / "_data"
 
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+    def _version_folder(self, name: str, version: int) -> SharedPath:
+        return self._folder(name) / f"_versions/{version}"
 
-    def _contents(self, name: str) -> _Contents:
-        latest = self._version_file(name, self._latest_version(name)).read_json()
-        if latest is None:
+    def _contents(self, name: str, version: int | None = None) -> _Contents:
+        saved = (self._version_folder(name, version or self.version(name)) / _CONTENTS).read_json()
+        if saved is None:
             problem = "has no such table" if self.root.exists() else "does not exist"
             raise MissingTableError(f"cannot read table '{name}': the store {self.root} {problem}")
-        return _Contents(StructType.fromJson(latest["schema"]), latest["partition_by"], latest["folders"])
+        return _Contents(**saved["table"] | {"schema": StructType.fromJson(saved["table"]["schema"])})
 
-    def _to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[StructType, list[str]]:
-        """The schema that a table will have once ``rows`` are in it, and its folders so far."""
-        if not self.has(name):
-            return rows.schema, []
-        before = self._contents(name)
+    def _to_extend(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[int, _Contents]:
+        """A table's version, and its contents with the schema that it will have once ``rows`` are in it."""
+        if not (version := self.version(name)):
+            return 0, _Contents(rows.schema, partition_by)
+        before = self._contents(name, version)
         if before.partition_by != partition_by:
             raise ValueError(f"table '{name}' is partitioned by {before.partition_by}, not by {partition_by}")
-        return _widened(before.schema, rows.schema), before.folders
+        return version, replace(before, schema=_widened(before.schema, rows.schema))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, name: str, version: int, contents: _Contents, rows: DataFrame, in_place: bool = False) -> None:
+        """Commit ``contents`` with ``rows`` added as the successor of ``version``."""
         write = f"{_WRITE_ID}=w{uuid.uuid4().hex}"
-        folder = (self._folder(name) / write).make_new_folder()
-        self._own_writes.setdefault(name, {})[write] = folder
-        if partition_by is None:
+        folder = (self._data_folder(name) / write).make_new_folder()
+        if by := contents.partition_by:
+            # Rebalancing merges small partitions and splits large ones, which gives files of an even size.
+            rows.hint("rebalance", by).write.parquet(str(folder), "append", by)
+            written = [f"{write}/{partition}" for partition in folder.names(f"{by}=*")]
+        else:
             rows.write.parquet(str(folder), mode="append")
-            return [write]
-        # Rebalancing merges small partitions and splits large ones, which gives files of an even size.
-        rows.hint("rebalance", partition_by).write.parquet(str(folder), "append", partition_by)
-        return [f"{write}/{partition}" for partition in folder.names(f"{partition_by}=*")]
+            written = [write]
+        replaced = set(map(basename, written)) if in_place else ()
+        kept = [old for old in contents.folders if basename(old) not in replaced]
+        contents = replace(contents, folders=kept + written)
 
-    def _commit(self, name: str, contents: _Contents) -> None:
         # Queries may still be reading the outgoing version, so its folders stay until the next commit.
-        in_use = contents.writes | (self._contents(name).writes if self.has(name) else set())
-        self._version_file(name, self._latest_version(name) + 1).write_json(
-            {"partition_by": contents.partition_by, "folders": contents.folders, "schema": contents.schema.jsonValue()}
-        )
-        own = self._own_writes[name]
-        for write in own.keys() - in_use:
-            own.pop(write).remove()
+        own = self._own_writes.setdefault(name, {})
+        expired = own.keys() - contents.writes - (self._contents(name, version).writes if version else set())
+        saved = {"write": write, "table": vars(contents) | {"schema": contents.schema.jsonValue()}}
+        if not self._version_folder(name, version + 1).claim(_CONTENTS, saved):
+            folder.remove()
+            raise ConcurrentWriteError(f"another job changed table '{name}' of {self.root}; run this one again")
+        own[write] = folder
+        self._after_commit(name, version + 1)
+        for old in expired:
+            own.pop(old).remove()
+
+    def _after_commit(self, name: str, version: int) -> None:
+        if name in self._pins:
+            self._pins[name] = version
+        if version == 1:
+            (self._folder(name) / "README.txt").write_bytes(_NOTICE)
+        if self.spark.conf.get(_VIEW_SETTING + name, None) == str(self.root):
+            self.register(name)
 
 
 def _is_table_name(name: str) -> bool:
@@ -180,9 +233,9 @@ def _is_table_name(name: str) -> bool:
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:
-    known = {field.name.lower(): field.dataType.simpleString() for field in schema}
-    for field in other:
-        stored_type = known.get(field.name.lower())
-        if stored_type not in (None, field.dataType.simpleString()):
-            raise TypeError(f"column {field.name!r} is stored as {stored_type} and cannot change its type")
-    return StructType([*schema, *(field for field in other if field.name.lower() not in known)])
+    known = {column.name.lower(): column.dataType.simpleString() for column in schema}
+    for column in other:
+        stored_type = known.get(column.name.lower())
+        if stored_type not in (None, column.dataType.simpleString()):
+            raise TypeError(f"column {column.name!r} is stored as {stored_type} and cannot change its type")
+    return StructType([*schema, *(column for column in other if column.name.lower() not in known)])

@@ -1,4 +1,5 @@
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.paths import SharedPath
 from tallyward.sources.csv_export import IncompleteExportError, export_csv, export_csv_file, read_export
-from tallyward.sources.store import MissingTableError, Store
+from tallyward.sources.store import ConcurrentWriteError, MissingTableError, Store
 from tests.builders import month, table
 from tests.comparing import rows_of
 
@@ -44,6 +45,31 @@ def test_publishing_replaces_rows_and_columns(spark, store):
     assert rows_of(spark.sql("SELECT * FROM t")) == [("", None)]
 
 
+@pytest.mark.parametrize("schema", [None, "id bigint"])
+def test_a_plain_parquet_read_fails_instead_of_mixing_versions(spark, store, schema):
+    for _ in range(2):
+        Store(spark, str(store.root)).publish("t", spark.range(2))
+    with pytest.raises(Exception, match="README.txt"):
+        spark.read.load(str(store.root / "t"), "parquet", schema).collect()
+
+
+def test_a_writer_that_was_overtaken_fails_and_loses_nobody_else_a_row(spark, store):
+    store.append("t", spark.range(0, 1))
+    slow = Store(spark, str(store.root)).pinned("t")
+    store.append("t", spark.range(10, 11))
+    with pytest.raises(ConcurrentWriteError, match="'t'"):
+        slow.append("t", spark.range(20, 21))
+    assert rows_of(store.read("t")) == [(0,), (10,)] and not store.superseded("t")
+
+
+def test_overlapping_appends_are_each_kept_or_refused(spark, store):
+    store.publish("t", spark.range(0))
+    with ThreadPoolExecutor() as pool:
+        appends = [pool.submit(Store(spark, str(store.root)).append, "t", spark.range(n, n + 1)) for n in range(6)]
+    assert all(isinstance(append.exception(), ConcurrentWriteError | None) for append in appends)
+    assert rows_of(store.read("t")) == [(n,) for n, append in enumerate(appends) if not append.exception()] != []
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     store.publish("t", monthly(spark), partition_by="date")
     assert store.read("t").dtypes == monthly(spark).dtypes
