@@ -32,6 +32,11 @@ def has_text(name: str) -> Column:
     return F.col(name) != ""
 
 
+def unreadable_file(problem: str) -> Column:
+    """Stops the job where it is evaluated, naming the row's ``file_name`` and the problem."""
+    return F.raise_error(F.concat(F.lit("cannot read "), "file_name", F.lit(f": {problem}")))
+
+
 def quoted(name: str) -> str:
     """A column name in a form that Spark reads literally, whatever dots or spaces it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -6,6 +6,7 @@ without a shuffle however many layouts there are. Larger ones are read in blocks
 """
 
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.text import strip
+from tallyward.paths import SharedPath
 from tallyward.plans.joins import salted_join
 from tallyward.plans.lineage import stage
 from tallyward.schema import FILE_HEADERS, RETURN_COLUMNS
 from tallyward.sources import csv_text
 
-CSV_FILES = "*.csv"
+CSV_FILES = "[!.]*.csv"
 UNKNOWN_CELLS = "unknown_cells"
 
 _LARGEST_WHOLE_FILE = 16 * 1024 * 1024
+_MOST_UNKNOWN_HEADERS = 1000
 
 # Spark reports a file's name percent-encoded as in a path, where a plus sign stands for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -30,19 +33,36 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _RESERVED_NAME = re.compile(r"|date|period|reason|region|\w*_\w*", re.IGNORECASE)
 
 
+class UnreadableFolderError(ValueError):
+    """Reading the folder would lose a file or some of its columns."""
+
+
 def csv_folder_scan(
     spark: SparkSession, folder: str, only: Sequence[str] | None = None, split_above: int = _LARGEST_WHOLE_FILE
 ) -> DataFrame:
-    """The records of a folder's ``*.csv`` files, or ``only`` of those named, as :func:`file_records` gives them.
+    """The records of a folder's ``*.csv`` files, as :func:`file_records` gives them.
 
-    Files of more than ``split_above`` bytes are read in blocks, which relies on their quotes being paired.
+    With ``only``, just the named files are opened and the folder is not listed. Files of more than ``split_above``
+    bytes are read in blocks, with the same result.
     """
-    is_wanted = F.lit(True) if only is None else _is_named(only)
+    if only is None:
+        refuse_skipped_files(spark, folder)
+    elif not only:
+        return file_records(spark.createDataFrame([], "file_name string, content string").limit(0))
+    paths = [folder] if only is None else [f"{folder}/{_literal_glob(name)}" for name in only]
+    files = spark.read.load(paths, "binaryFile", pathGlobFilter=CSV_FILES)
     is_large = F.col("_metadata.file_size") > split_above
-    small_files = spark.read.load(folder, "binaryFile", pathGlobFilter=CSV_FILES).where(is_wanted & ~is_large)
-    large_files = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_wanted & is_large)
-    records = file_records(small_files.select(scanned_file_name(), F.col("content").cast("string")))
-    return records if large_files.isEmpty() else records.unionByName(_split_file_records(large_files))
+    records = file_records(files.where(~is_large).select(scanned_file_name(), F.col("content").cast("string")))
+    if files.where(is_large).isEmpty():
+        return records
+    large_files = spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES).where(is_large)
+    return records.unionByName(_split_file_records(large_files))
+
+
+def refuse_skipped_files(spark: SparkSession, folder: str) -> None:
+    """Fail if the folder has CSV files that Spark would pass over without a word, because of their names."""
+    if names := SharedPath(spark, folder).names("_*.csv"):
+        raise UnreadableFolderError(f"cannot read files whose names start with '_'; rename {', '.join(names)}")
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -60,27 +80,36 @@ def file_records(files: DataFrame) -> DataFrame:
     # A plain posexplode would make Catalyst add a filter for empty files that cuts every file twice more.
     return (
         files.select("file_name", csv_text.records("content").alias("records"))
+        .withColumn("records", csv_text.complete("records"))
         .transform(_with_layout, F.get("records", 0))
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .transform(_aligned)
     )
 
 
-def spread_unknown_cells(records: DataFrame) -> DataFrame:
-    """Turn ``unknown_cells`` into one text column per header. This runs a job to find the headers.
+def spread_unknown_cells(records: DataFrame, existing: Sequence[str] = ()) -> DataFrame:
+    """Turn ``unknown_cells`` into one text column per header, named by :func:`unknown_columns`."""
+    names = unknown_columns(records.select(F.explode(F.map_keys(UNKNOWN_CELLS))), existing)
+    columns = {name: F.col(UNKNOWN_CELLS)[header] for header, name in names.items()}
+    return records.withColumns(columns).drop(UNKNOWN_CELLS)
+
+
+def unknown_columns(headers: DataFrame, existing: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for every spelling in a table of unknown headers. Over a thousand are an error.
 
-    Spark ignores case in column names, so headers that differ only in case share a column. A header that is
-    empty or could take the name of a panel column gets the prefix ``extra_``.
+    A header keeps its name, with the prefix ``extra_`` if it is empty or could be a panel column. Spark ignores case in
+    names, so a spelling whose name is held by an ``existing`` column or an earlier header gets its checksum appended.
     """
-    headers = records.select(F.explode(F.map_keys(UNKNOWN_CELLS))).distinct().collect()
-    spellings: dict[str, list[str]] = {}
-    for (header,) in sorted(headers):
-        spellings.setdefault(_column_name(header).lower(), []).append(header)
-    columns = {
-        _column_name(same[0]): F.coalesce(*(F.col(UNKNOWN_CELLS)[header] for header in same))
-        for same in spellings.values()
-    }
-    return records.withColumns(columns).drop(UNKNOWN_CELLS)
+    found = sorted(header for (header,) in headers.distinct().take(_MOST_UNKNOWN_HEADERS + 1))
+    if len(found) > _MOST_UNKNOWN_HEADERS:
+        raise UnreadableFolderError(f"over {_MOST_UNKNOWN_HEADERS} unknown headers: do some files lack a header line?")
+    holders, names = {name.lower(): name for name in existing}, {}
+    for header in found:
+        name = f"extra_{header}" if _RESERVED_NAME.fullmatch(header) else header
+        while holders.setdefault(name.lower(), name) != name:
+            name = f"{name}_{zlib.crc32(header.encode()):08x}"
+        names[header] = name
+    return names
 
 
 def header_drift_report(files: DataFrame) -> DataFrame:
@@ -104,14 +133,17 @@ def header_drift_report(files: DataFrame) -> DataFrame:
 
 
 def header_columns(files: DataFrame) -> DataFrame:
-    """Every header of every file, with its place from 1 and its standard name; unknown ones are only trimmed."""
-    standard_names = F.map_from_arrays(_expected_headers(), F.lit(list(RETURN_COLUMNS)))
-    headers = _headers_as_written(files).select("file_name", F.posexplode("as_written").alias("index", "header"))
-    return headers.select(
+    """Every header of every file, with its place from 1 and the column that it fills; none for a repeated header."""
+    written = _headers_as_written(files).withColumn("headers", F.transform("as_written", strip))
+    written = stage(written, "headers")
+    names = FILE_HEADERS | unknown_columns(written.select(F.explode(F.array_except("headers", _expected_headers()))))
+    column_name = F.element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), strip("header"))
+    place = (F.col("index") + 1).cast("bigint")
+    return written.select("*", F.posexplode("as_written").alias("index", "header")).select(
         "file_name",
-        (F.col("index") + 1).cast("bigint").alias("position"),
+        place.alias("position"),
         "header",
-        F.coalesce(F.try_element_at(standard_names, strip("header")), strip("header")).alias("column_name"),
+        F.when(F.array_position("headers", strip("header")) == place, column_name).alias("column_name"),
     )
 
 
@@ -120,10 +152,8 @@ def scanned_file_name() -> Column:
     return F.expr(_FILE_NAME).alias("file_name")
 
 
-def _is_named(names: Sequence[str]) -> Column:
-    # isin() would make several calls to the JVM for every name. In hexadecimal, names need no escaping.
-    literals = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return F.expr(f"hex({_FILE_NAME}) IN ({literals or 'NULL'})")
+def _literal_glob(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def _split_file_records(large_files: DataFrame) -> DataFrame:
@@ -163,7 +193,7 @@ def _with_layout(files: DataFrame, header_record: Column) -> DataFrame:
 def _aligned(records: DataFrame) -> DataFrame:
     def cell(index: Column) -> Column:
         text = F.get("cells", index)
-        return compiled_apart(F.when(text != "", csv_text.unescaped(text)))
+        return compiled_apart(F.when(~text.isin("", '""'), csv_text.unescaped(text)))
 
     return (
         records.where(F.col("record_no") > 0)
@@ -175,7 +205,3 @@ def _aligned(records: DataFrame) -> DataFrame:
             F.transform_values("unknown_indexes", lambda _, index: cell(index)).alias(UNKNOWN_CELLS),
         )
     )
-
-
-def _column_name(header: str) -> str:
-    return f"extra_{header}" if _RESERVED_NAME.fullmatch(header) else header

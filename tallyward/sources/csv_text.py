@@ -1,72 +1,118 @@
 """Cutting the text of CSV files into numbered records, and records into cells.
 
-Cells are comma-separated and may be double-quoted; quoted cells may hold commas, line breaks and doubled quotes.
-Lines end in LF or CRLF. Empty lines and a leading byte-order mark are ignored. The header is record 0.
+Cells are comma-separated. A quote at the start of a cell opens quoted text, which may hold commas, line breaks and
+doubled quotes; anywhere else it is an ordinary character. Lines end in LF or CRLF. Empty lines and a leading byte-order
+mark are ignored. The header is record 0. Quoted text that is still open at the end of a file is an error.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-# A quote opens a quoted cell only at the start of a cell, and a carriage return ends a line only before LF.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
-_CELL_AFTER_COMMA = rf',"?+((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+'
+from tallyward.functions.text import unreadable_file
+from tallyward.plans.lineage import stage
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_OPENED_TEXT = r'(?<![^,\n])"(?:[^"]++|"")*+'
+_STRAY_QUOTE = r'(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENED_TEXT}"?|{_STRAY_QUOTE}|\r(?!\n))++'
+_ALL_CLOSED = rf'\A(?:[^"]++|{_OPENED_TEXT}"|{_STRAY_QUOTE})*+\z'
+_CELL_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
+# Quoted text is a chain of stretches in quotes, and where two of them touch stands one literal quote.
+_STRETCH = r'\G"([^"]*+)"(?=("?))'
+
+# No task is made to hold a longer record. Only a misplaced quote makes one.
+_LONGEST_RECORD = 256 * 1024 * 1024
+_UNCLOSED = "a quoted cell is never closed"
 
 
 def records(content: str) -> Column:
-    """The array of records in a column that holds whole files."""
+    """The array of records in a column that holds whole files. Pass it through :func:`complete`."""
     return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
+def complete(records: str) -> Column:
+    """The same records, or an error that names the ``file_name`` if the last leaves a quoted cell open."""
+    last = F.try_element_at(records, F.lit(-1))
+    return F.when(_leaves_open(last), unreadable_file(_UNCLOSED)).otherwise(F.col(records))
+
+
 def first_record(content: str) -> Column:
     """The first of :func:`records`, without looking at the rest; null for an empty file."""
     return F.regexp_substr(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
 
 
 def cells(record: Column) -> Column:
-    """The cells of a record without their outer quotes. Records without quotes take a cheaper split."""
+    """The cells of a record as they are written. Records without quotes take a cheaper split."""
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
 def unescaped(cell: Column) -> Column:
     """The text that one of :func:`cells` stands for."""
-    return F.replace(cell, F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _STRETCH, "$1$2")).otherwise(cell)
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Rows of ``file_name``, ``record_no`` and ``record`` from files that were read in blocks by many tasks.
 
-    ``lines`` holds ``file_name``, the ``block`` (its offset in the file), a ``line_id`` that rises within a
-    block, and the ``line`` without its LF. A line continues a record if an odd number of quotes precede it in
-    the file. Each block counts its quotes, and its records for both the case that it opens inside a quoted cell
-    and that it does not; a running sum over those counts then tells every block where it stands.
+    ``lines`` holds ``file_name``, the ``block`` (its offset in the file), a ``line_id`` that rises within a block, and
+    the ``line`` without its LF. A task cannot know whether its block opens inside quoted text (state 1) or outside
+    (0), so it follows the grammar for both. Chaining the blocks' outcomes then tells each where it really stands.
+    Only the lines of records that span several are regrouped.
     """
     in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
     in_file = Window.partitionBy("file_name").orderBy("block")
-    quotes = F.col("quotes")
-    has_text = ~F.col("line").isin("", "\r")
+    line, has_text = F.col("line"), ~F.col("line").isin("", "\r")
 
-    lines = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
-    lines = lines.withColumn("line_parity", (F.sum(quotes).over(in_block) - quotes) % 2)
-    starts_by_parity = F.array(*(F.count_if(has_text & (F.col("line_parity") == parity)) for parity in (0, 1)))
+    moves = F.array(*(_leaves_open(text).cast("int") for text in (line, F.concat(F.lit('"'), line))))
+    begun = F.array(*(F.count_if(has_text & (F.col("before")[state] == 0)).over(in_block) for state in (0, 1)))
+    after = F.transform("before", lambda state: F.get("moves", state))
+    lines = lines.withColumn("moves", moves).transform(_with_state_before, in_block)
+    lines = stage(lines.withColumns({"begun": begun, "after": after}).drop("moves"), "lines")
+
+    def actual(for_each_state: str) -> Column:
+        return F.get(for_each_state, "state")
+
+    is_unclosed = F.lead("block").over(in_file).isNull() & (actual("moves") == 1)
+    earlier = F.sum(actual("begun")).over(in_file) - actual("begun")
     blocks = (
         lines.groupBy("file_name", "block")
-        .agg(F.sum(quotes).alias("quotes"), starts_by_parity.alias("starts"))
-        .withColumn("block_parity", (F.sum(quotes).over(in_file) - quotes) % 2)
-        .withColumn("starts", F.get("starts", F.col("block_parity").cast("int")))
-        .withColumn("records_before", F.sum("starts").over(in_file) - F.col("starts"))
-        .select("file_name", "block", "block_parity", "records_before")
+        .agg(F.max_by("after", "line_id").alias("moves"), F.max_by("begun", "line_id").alias("begun"))
+        .transform(_with_state_before, in_file)
+        .withColumn("state", F.col("before")[0])
+        .withColumn("earlier", F.when(is_unclosed, unreadable_file(_UNCLOSED)).otherwise(earlier))
+    )
+    numbered = (
+        lines.join(stage(blocks.select("file_name", "block", "state", "earlier"), "blocks"), ["file_name", "block"])
+        .withColumn("record_no", F.col("earlier") + actual("begun") - 1)
+        .withColumn("is_part", actual("before") + actual("after") > 0)
     )
+    whole = numbered.where(has_text & ~F.col("is_part")).select("file_name", "record_no", line.alias("record"))
+    joined = _joined_lines(numbered.where("is_part"))
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
-    continues = F.col("line_parity") != F.col("block_parity")
-    record_no = F.col("records_before") + F.count_if(~continues).over(in_block) - 1
+
+def _leaves_open(text: Column) -> Column:
+    return ~text.rlike(_ALL_CLOSED)
+
+
+def _with_state_before(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``before``: the state in which each row starts, for either state in which the first may start.
+
+    ``moves`` holds the state after a row for either state before it. So a row keeps the state, swaps it or sets it,
+    and any state is the last one set, swapped as often as has happened since.
+    """
+    from_outside, from_inside = F.col("moves")[0], F.col("moves")[1]
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + F.col("swaps")), True).over(earlier)
+    states = (((F.coalesce(last_set, F.lit(first)) + F.col("swaps")) % 2).cast("int") for first in (0, 1))
+    counted = rows.withColumn("swaps", F.count_if(from_outside > from_inside).over(earlier))
+    return counted.withColumn("before", F.array(*states)).drop("swaps")
+
+
+def _joined_lines(parts: DataFrame) -> DataFrame:
+    by_record = parts.groupBy("file_name", "record_no")
+    oversized = by_record.agg(F.sum(F.octet_length("line") + 1).alias("size")).where(F.col("size") > _LONGEST_RECORD)
+    oversized.select(unreadable_file(f"a record runs on for over {_LONGEST_RECORD} bytes")).first()
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    return (
-        lines.join(blocks, ["file_name", "block"])
-        .where(continues | has_text)
-        .withColumn("record_no", record_no)
-        .groupBy("file_name", "record_no")
-        .agg(F.regexp_replace(F.array_join(pieces["line"], "\n"), r"\r\z", "").alias("record"))
-    )
+    return by_record.agg(F.array_join(pieces["line"], "\n").alias("record"))

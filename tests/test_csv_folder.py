@@ -1,9 +1,13 @@
+import random
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyward.queries import files as file_queries
 from tallyward.schema import FILE_HEADERS, RETURN_COLUMNS
 from tallyward.session import configured
 from tallyward.sources import csv_folder
+from tallyward.sources import csv_text as grammar
 from tallyward.sources.archive import unpack_files
 from tallyward.sources.tables import read_table
 from tests.builders import csv_text, line, table, write_files
@@ -17,6 +21,7 @@ FILES = {
     "reordered (1) + 50%.csv": csv_text(line(Beds="7"), headers=["Beds", *reversed(FILE_HEADERS)]),
     "marked[1].csv": BYTE_ORDER_MARK + '"Org Code"," Period\t"\r\n"A",""\r\n\r\n"B","x"',
     "ragged.csv": '\n\nOrg Code,Org name,Org Code,,org code\nA\n\r\n,,\n""\n \nB,b,C,d,e,surplus\r\n#no comment\n',
+    "stray.csv": 'Org Code,Org name\nA,5" pipe\nB,a""b\nC,"open\nshut"and"after\nD,"x\n","y\n"\nE,last\n',
     "header_only.csv": csv_text(),
     "blank.csv": "\r\n",
     "empty.csv": "",
@@ -51,12 +56,58 @@ def test_a_stray_quote_and_a_very_long_cell_are_read_whole(spark):
     assert rows_of(records, "org_code", "org_name") == [("A", '5" pipe'), ("B", long_name)]
 
 
-def test_unknown_headers_become_columns_without_clashing(spark):
-    files = {"a.csv": "Org Code,Beds,date,\nA,1,2,3\n", "b.csv": "Org Code,BEDS,No. `x`\nB,4,5\n"}
-    spread = csv_folder.spread_unknown_cells(csv_folder.file_records(as_table(spark, files)))
-    extras = spread.drop("record_no", *RETURN_COLUMNS)
-    assert extras.columns == ["file_name", "extra_", "BEDS", "No. `x`", "extra_date"]
-    assert rows_of(extras) == [("a.csv", "3", "1", None, "2"), ("b.csv", None, "4", "5", None)]
+def is_closed(content):
+    return split_file(content + "\nend")[1][-1] == ["end"]
+
+
+@pytest.mark.parametrize("split_above, block_bytes", [(10**6, 10**6), (0, 90), (0, 10**6)])
+def test_random_files_match_pythons_csv_parser_at_any_size(spark, tmp_path, split_above, block_bytes):
+    chance = random.Random(block_bytes)
+    texts = ("".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a", "é"], k=200)) for _ in range(24))
+    files = {f"{n}.csv": f"Org Code,Org name,Period\n{text}" for n, text in enumerate(texts)}
+    files = {name: content for name, content in files.items() if is_closed(content)}
+    sizes = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "1"}
+    with configured(spark, sizes):
+        records = csv_folder.csv_folder_scan(spark, write_files(tmp_path, files), split_above=split_above)
+        assert len(files) > 8 and in_file_order(records) == read_records(files)
+
+
+@pytest.mark.parametrize("split_above", [0, 10**6])
+def test_an_unclosed_quote_is_an_error_that_names_its_file(spark, tmp_path, split_above):
+    folder = write_files(tmp_path, {"good.csv": csv_text(line()), "bad.csv": 'Org Code\nA\n"B""\nC\n'})
+    with pytest.raises(SparkRuntimeException, match="bad.csv: a quoted cell is never closed"):
+        csv_folder.csv_folder_scan(spark, folder, split_above=split_above).count()
+
+
+def test_no_task_gathers_an_endless_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grammar, "_LONGEST_RECORD", 100)
+    with pytest.raises(SparkRuntimeException, match="long.csv: a record runs on"):
+        csv_folder.csv_folder_scan(spark, write_files(tmp_path, {"long.csv": '"' + "x\n" * 80 + '"'}), split_above=0)
+
+
+def test_a_file_that_spark_would_skip_is_reported(spark, tmp_path):
+    with pytest.raises(csv_folder.UnreadableFolderError, match="_b.csv"):
+        csv_folder.csv_folder_scan(spark, write_files(tmp_path, {"a.csv": csv_text(), "_b.csv": csv_text(line())}))
+
+
+def test_every_header_fills_the_column_that_is_reported_for_it(spark):
+    headers = ["Org Code", "Beds", "BEDS", "date", "Date", "org_code", "", "No. `x`", " Org Code"]
+    files = as_table(spark, {"a.csv": ",".join(headers) + "\n1,2,3,4,5,6,7,8,9\n"})
+    row = csv_folder.spread_unknown_cells(csv_folder.file_records(files)).drop("file_name", "record_no").first()
+    filled = {int(cell): name for name, cell in row.asDict().items() if cell}
+    assert dict(rows_of(csv_folder.header_columns(files), "position", "column_name")) == filled | {9: None}
+    assert [filled[place] for place in (1, 3, 6, 7, 8)] == ["org_code", "BEDS", "extra_org_code", "extra_", "No. `x`"]
+
+
+def test_a_spelling_keeps_its_column_from_one_load_to_the_next(spark):
+    first = csv_folder.unknown_columns(table(spark, "header string", [("Beds",), ("BEDS",)]), existing=["Beds"])
+    later = csv_folder.unknown_columns(table(spark, "header string", [("BEDS",)]), existing=list(first.values()))
+    assert first["Beds"] == "Beds" and later["BEDS"] == first["BEDS"] != "BEDS"
+
+
+def test_too_many_unknown_headers_are_an_error(spark):
+    with pytest.raises(csv_folder.UnreadableFolderError, match="unknown headers"):
+        csv_folder.unknown_columns(spark.range(1001).selectExpr("string(id)"))
 
 
 def test_header_drift(spark):
@@ -68,6 +119,7 @@ def test_header_drift(spark):
         ("plain.csv", 22, 0, "", False, False),
         ("ragged.csv", 5, 20, "|org code", False, True),
         ("reordered (1) + 50%.csv", 23, 0, "Beds", False, True),
+        ("stray.csv", 2, 20, "", False, False),
     ]
 
 
