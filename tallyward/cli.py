@@ -8,16 +8,31 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.jobs import analyses, charts, dashboard, prepare, reports, updates, validate
+from tallyward.jobs import (
+    analyses,
+    charts,
+    dashboard,
+    modelling,
+    own_sql,
+    prepare,
+    reports,
+    screening,
+    updates,
+    validate,
+)
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
 from tallyward.jobs.tables import PANEL
+from tallyward.models.under_reporting import UnauditablePanelError
 from tallyward.operators.validation import ValidationError
 from tallyward.queries import catalogue
 from tallyward.session import build_session
 from tallyward.settings import Settings
-from tallyward.sources.store import MissingTableError, Store
+from tallyward.sources.csv_folder import UnreadableFolderError
+from tallyward.sources.figures import read_figures
+from tallyward.sources.store import ConcurrentWriteError, MissingTableError, Store
 from tallyward.sources.tables import read_input
 from tallyward.streaming.runner import Feed
 from tallyward.streaming.streams import STREAMS
@@ -27,18 +42,33 @@ _ORDER_COLUMNS = ("position", "issue_no", "rank", "sort_order", "financial_year"
 
 _SHOWN_AFTER = {"prepare": prepare.RUN_REPORTS, "reports": reports.REPORTS, "validate": validate.VALIDATION_REPORTS}
 
+# What a user can put right, and so is told without a traceback.
+_PROBLEMS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    MissingTableError,
+    SparkRuntimeException,
+    StageOrderError,
+    UnauditablePanelError,
+    UnreadableFolderError,
+)
+
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of monthly CSV returns"},
     "--store": {"required": True, "help": "folder of the panel, national and focus tables"},
     "--output": {"required": True, "help": "folder for the results"},
-    "--figures": {"required": True, "help": "Parquet table of quoted figures"},
+    "--figures": {"required": True, "help": "quoted figures as Parquet, CSV or JSON lines"},
     "--returns": {"required": True, "help": "Parquet table of raw returns"},
     "--revisions": {"required": True, "help": "Parquet table of resubmitted returns"},
+    "--audits": {"required": True, "help": "Parquet table of audit verdicts on single returns"},
+    "--quarantine": {"required": True, "help": "folder for copies of the refused files"},
+    "--arrivals": {"help": "Parquet table of file_name and received_at, in place of modification times"},
     "--load-name": {"required": True, "help": "name under which the added rows are recorded"},
     "--inbox": {"required": True, "help": "folder in which new files arrive"},
     "--interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "--data": {"required": True, "help": "folder of the Parquet input tables"},
-    "--save-to": {"help": "store in which to publish the result under the query's name"},
+    "--save-to": {"help": "store in which to publish the result under its name"},
+    "--name": {"default": own_sql.RESULT, "help": "name of the result (default: %(default)s)"},
     "--stage": {"choices": STAGES, "action": "append", "help": "run only this stage; may be repeated"},
     "--redo": {"action": "store_true", "help": "run finished stages again, as after new files have arrived"},
     "analyses": {"choices": analyses.ANALYSES, "nargs": "+", "metavar": "analysis", "help": "any of: %(choices)s"},
@@ -65,6 +95,12 @@ class _Commands:
         prepare.prepare_returns(self.args.input, self._store, self.settings)
         self._show_stage("prepare")
 
+    def screen(self) -> None:
+        """Store the sound files of a folder of CSV returns, and quarantine the others."""
+        arrivals = read_input(self._spark, "return_files", self.args.arrivals) if self.args.arrivals else None
+        screening.screen_files(self.args.input, self._store, self.args.quarantine, arrivals, self.settings)
+        self._show(screening.FILE_VERDICTS, self._store.read(screening.FILE_VERDICTS).groupBy("verdict").count())
+
     def reports(self) -> None:
         """Publish the six standard reports."""
         reports.publish_reports(self._store, self._output, self.settings)
@@ -80,15 +116,21 @@ class _Commands:
 
     def validate(self) -> None:
         """Recheck the stored tables and reconcile the quoted figures; fail on any fault."""
-        figures = read_input(self._spark, "quoted_figures", self.args.figures)
+        figures = read_figures(self._spark, self.args.figures)
         validate.publish_validation(self._store, figures, self._output, self.settings)
         self._show_stage("validate")
         validate.enforce_verdicts(self._output)
 
     def analyse(self) -> None:
         """Publish further analyses of the stored tables."""
-        analyses.publish_analyses(self._store, self._output, self.args.analyses, self.settings)
-        self._show_tables(self._output, self.args.analyses)
+        published = analyses.publish_analyses(self._store, self._output, self.args.analyses, self.settings)
+        self._show_tables(self._output, published)
+
+    def models(self) -> None:
+        """Fit the learned models, and publish their predictions with their held-out quality."""
+        audits = read_input(self._spark, "return_audits", self.args.audits)
+        modelling.publish_models(self._store, audits, self._output, self.settings)
+        self._show_tables(self._output, [modelling.MODEL_QUALITY])
 
     def load(self) -> None:
         """Add new and late returns to the stored tables."""
@@ -101,6 +143,12 @@ class _Commands:
         revisions = read_input(self._spark, "return_revisions", self.args.revisions)
         updates.merge_revisions(self._store, revisions, self.settings)
 
+    def close(self) -> None:
+        """Bring the stored tables up to date with both new returns and revisions."""
+        raw = read_input(self._spark, "monthly_returns", self.args.returns)
+        revisions = read_input(self._spark, "return_revisions", self.args.revisions)
+        updates.close_month(self._store, raw, revisions, self.args.load_name, self.settings)
+
     def stream(self) -> None:
         """Start or resume a stream that keeps a stored table up to date."""
         feed = Feed(self.args.inbox, self._store, self.settings, self.args.interval)
@@ -114,18 +162,23 @@ class _Commands:
                 print(folder)
 
     def sql(self) -> None:
-        """Run a SQL statement over the stored tables."""
-        self._store.register()
-        self._show("result", self._spark.sql(self.args.statement))
+        """Run a SQL query over the stored tables, and show its first rows or save them all."""
+        if self.args.save_to:
+            own_sql.save_result(self._store, self.args.statement, Store(self._spark, self.args.save_to), self.args.name)
+        else:
+            self._show(self.args.name, own_sql.query_store(self._store, self.args.statement))
 
     def query(self) -> None:
         """Run one of the ready-made queries."""
         name = self.args.query
-        result = catalogue()[name](self._spark, self.args.data)
+        results = {name: catalogue()[name](self._spark, self.args.data)}
+        if name in modelling.QUALITY_MEASURES:
+            results[modelling.quality_table(name)] = self._spark.table(modelling.quality_table(name))
         if self.args.save_to:
-            Store(self._spark, self.args.save_to).publish(name, result)
+            Store(self._spark, self.args.save_to).publish_all(results)
         else:
-            self._show(name, _in_order(result))
+            for title, rows in results.items():
+                self._show(title, _in_order(rows))
 
     def queries(self) -> None:
         """List the ready-made queries."""
@@ -160,23 +213,26 @@ class _Commands:
 _COMMANDS: Sequence[tuple[Callable[[_Commands], None], str, bool]] = (
     (_Commands.run, "--input --figures --store --output --stage --redo", True),
     (_Commands.prepare, "--input --store", True),
+    (_Commands.screen, "--input --store --quarantine --arrivals", True),
     (_Commands.reports, "--store --output", True),
     (_Commands.charts, "--store --output", True),
     (_Commands.dashboard, "--store --output", True),
     (_Commands.validate, "--store --figures --output", True),
     (_Commands.analyse, "analyses --store --output", True),
+    (_Commands.models, "--store --audits --output", True),
     (_Commands.load, "--store --returns --load-name", True),
     (_Commands.revise, "--store --revisions", True),
+    (_Commands.close, "--store --returns --revisions --load-name", True),
     (_Commands.stream, "stream --inbox --store --interval", True),
     (_Commands.compact, "--store", False),
-    (_Commands.sql, "statement --store", False),
+    (_Commands.sql, "statement --store --save-to --name", False),
     (_Commands.query, "query --data --save-to", False),
     (_Commands.queries, "", False),
 )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if validation fails or something it needs has not been stored."""
+    """Run one command. The exit status is 1 if validation fails, or if its input is missing or unreadable."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
@@ -187,7 +243,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(_Commands(args, settings))
-    except (MissingTableError, StageOrderError, ValidationError) as problem:
+    except ValidationError as failure:
+        print("error: validation failed:", file=sys.stderr)
+        sys.stderr.writelines(f"  {fault}\n" for fault in failure.faults())
+        return 1
+    except _PROBLEMS as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -208,7 +268,8 @@ def _parser() -> argparse.ArgumentParser:
             for field in fields(Settings):
                 meaning = f"{field.metadata['meaning']} (default: {field.default})"
                 flag = "--" + field.name.replace("_", "-")
-                group.add_argument(flag, type=field.type, default=field.default, help=meaning)
+                reading = {"action": "store_true"} if field.type is bool else {"type": field.type}
+                group.add_argument(flag, default=field.default, help=meaning, **reading)
     return parser
 
 

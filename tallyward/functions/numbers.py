@@ -12,6 +12,9 @@ from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.text import WHITE_SPACE, quoted, strip
 
 _WIDE_INTEGER = "decimal(38,0)"
+_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# From here on a double has no decimals left to round, and thousandths no longer fit a bigint.
+_BEYOND_DECIMALS = 2.0**52
 _WHITE_SPACE_SQL = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
 
 
@@ -32,7 +35,9 @@ def whole_number(name: str) -> Column:
 
 def finite_number(name: str) -> Column:
     """The text column ``name`` as a double, for measures that may be fractional; null unless finite."""
-    return strip(quoted(name)).try_cast("decimal(38,18)").cast("double")
+    text = strip(quoted(name))
+    value = text.try_cast("double")
+    return compiled_apart(F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value))
 
 
 def total(values: Column | str) -> Column:
@@ -79,19 +84,22 @@ class Ratio:
 
     def rounded(self, places: int) -> Column:
         """The ratio as a double with ``places`` decimals; halves go away from zero."""
-        return self._in_units_of(places) / 10**places
+        return F.when(self._is_huge(), self.value()).otherwise(self._in_units_of(places) / 10**places)
 
     def whole(self) -> Column:
         """The nearest bigint; halves go away from zero."""
         return self._in_units_of(0)
 
     def sort_key(self) -> list[Column]:
-        """Columns that sort as the exact ratio does: its whole part, then two blocks of 18 decimals."""
+        """Columns that sort as the exact ratio does: its whole part as a double, then two blocks of 18 decimals."""
         parts, remainder = [], _wide(self.numerator)
         for _ in range(3):
             parts.append(self._quotient(remainder))
             remainder = remainder % self.denominator * 10**18
-        return parts
+        return [F.when(self._is_huge(), self.value()).otherwise(parts[0]), *parts[1:]]
+
+    def _is_huge(self) -> Column:
+        return F.abs(self.value()) >= _BEYOND_DECIMALS
 
     def _in_units_of(self, places: int) -> Column:
         one_digit_more = self._quotient(_wide(self.numerator) * 10 ** (places + 1))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import Ratio
 
+_LOWER_DIGITS = 2**36
+
 
 def within_target_pct(attendances: Column, breaches: Column) -> Column:
     """The percentage of attendances without a breach, to one decimal; null without attendances.
@@ -17,13 +19,24 @@ def within_target_pct(attendances: Column, breaches: Column) -> Column:
 
 
 def tenths(rate: Column) -> Column:
-    """A one-decimal rate as a whole number of tenths."""
-    return F.rint(rate * 10).cast("bigint")
+    """A one-decimal rate as a whole number of tenths, in a double."""
+    return F.rint(rate * 10)
+
+
+def rate_sum(rate: Column) -> Column:
+    """Aggregate: the exact sum of the known rates in tenths.
+
+    An absurd breach count gives more tenths than a bigint holds. Summing decimals is slow, so the upper and lower
+    digits are summed apart as bigints.
+    """
+    upper = (tenths(rate) / _LOWER_DIGITS).cast("bigint")
+    lower = (tenths(rate) - upper * float(_LOWER_DIGITS)).cast("bigint")
+    return F.sum(upper).cast("decimal(19,0)") * _LOWER_DIGITS + F.sum(lower)
 
 
 def mean_rate(rate: Column) -> Ratio:
     """Aggregate: the exact, unweighted mean of the known rates."""
-    return Ratio(F.sum(tenths(rate)), F.count(rate) * 10)
+    return Ratio(rate_sum(rate), F.count(rate) * 10)
 
 
 def rate_gap(rate: Column, other: Column) -> Column:

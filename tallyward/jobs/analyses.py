@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tallyward.jobs.modelling import QUALITY_MEASURES, publish_quality
 from tallyward.jobs.tables import NATIONAL, PANEL
-from tallyward.models import anomalies, forecast, month_effects, peers
+from tallyward.models import anomalies, breaches, forecast, month_effects, peers
 from tallyward.operators import breakdowns, estimates, identity, intake, league, providers, ranking, sensitivity
 from tallyward.operators.validation import renamed_entities
 from tallyward.plans.lineage import stage
@@ -35,7 +36,7 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "department_type_breakdown": lambda on: breakdowns.department_type_breakdown(on.panel),
     "approx_provider_counts": lambda on: estimates.approx_provider_counts(on.panel, on.settings),
     "approx_rate_quantiles": lambda on: estimates.approx_rate_quantiles(on.panel, on.settings),
-    "approx_entity_rank": lambda on: estimates.approx_entity_rank(ranking.provider_standings(on.panel)),
+    "approx_entity_rank": lambda on: estimates.approx_entity_rank(ranking.provider_means(on.panel)),
     "renamed_entities": lambda on: renamed_entities(on.panel),
     "rename_split_impact": lambda on: ranking.rename_split_impact(on.panel),
     "provider_name_history": lambda on: identity.provider_name_history(on.panel),
@@ -46,15 +47,18 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "provider_monthly": lambda on: on.provider_months,
     "provider_wait_trends": lambda on: providers.provider_wait_trends(on.provider_months),
     "provider_year_on_year": lambda on: providers.provider_year_on_year(on.provider_months, on.settings),
+    "rate_change_drivers": lambda on: providers.rate_change_drivers(on.provider_months, on.settings),
     "rolling_year_performance": lambda on: providers.rolling_year_performance(on.provider_months),
     "low_performance_spells": lambda on: providers.low_performance_spells(on.provider_months, on.settings),
     "monthly_league_table": lambda on: league.monthly_league_table(on.provider_months, on.settings),
     "month_adjusted_rates": lambda on: month_effects.month_adjusted_rates(on.provider_months),
     "attendance_forecast": lambda on: forecast.attendance_forecast(on.provider_months),
+    "breach_imputation": lambda on: breaches.breach_imputation(on.panel, on.settings),
 }
 
 
-def publish_analyses(store: Store, output: Store, names: Sequence[str], settings: Settings = DEFAULTS) -> None:
-    """Replace the tables of the named ``ANALYSES`` in ``output``."""
+def publish_analyses(store: Store, output: Store, names: Sequence[str], settings: Settings = DEFAULTS) -> list[str]:
+    """Replace the named ``ANALYSES`` in ``output``, learned ones with their quality; return the tables' names."""
     inputs = _Inputs(store, settings)
     output.publish_all({name: ANALYSES[name](inputs) for name in names})
+    return [*names, *(publish_quality(output, name) for name in names if name in QUALITY_MEASURES)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.jobs.tables import TABLES
 from tallyward.operators.focus import kpi_cards
 from tallyward.operators.national import bi_extract, labelled_month_extract
-from tallyward.operators.ranking import leaderboard, provider_standings
+from tallyward.operators.ranking import leaderboard, leading_standings
 from tallyward.plans.concurrency import run_together
 from tallyward.plans.lineage import checkpoint
 from tallyward.plans.shapes import as_rows, union_by_name
@@ -21,7 +21,7 @@ def publish_dashboard(store: Store, folder: str, settings: Settings = DEFAULTS)
     """Replace the five CSV files in ``folder``, and return every value that the dashboard shows."""
     panel, national, focus = map(store.read, TABLES)
     cards, months = kpi_cards(focus, national, settings), bi_extract(national)
-    leaders = checkpoint(leaderboard(provider_standings(panel), settings))
+    leaders = checkpoint(leaderboard(leading_standings(panel, settings), settings))
     files = {
         "national_monthly": (national, "date"),
         "labelled_month_extract": (labelled_month_extract(national), "sort_order"),

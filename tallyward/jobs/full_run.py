@@ -17,8 +17,8 @@ from tallyward.paths import SharedPath
 from tallyward.plans.shapes import union_by_name
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.csv_export import read_export
+from tallyward.sources.figures import read_figures
 from tallyward.sources.store import Store
-from tallyward.sources.tables import read_input
 
 STAGES = ("prepare", "reports", "charts", "validate")
 
@@ -31,7 +31,7 @@ class StageOrderError(RuntimeError):
 
 @dataclass(frozen=True)
 class FullRun:
-    """One run from a folder of CSV returns and a Parquet table of quoted figures to validated reports."""
+    """One run from a folder of CSV returns and the quoted figures to validated reports."""
 
     input_folder: str
     figures_path: str
@@ -102,7 +102,7 @@ class FullRun:
             case "charts":
                 charts.publish_chart_feeds(self.store, self.output, self.settings)
             case "validate":
-                figures = read_input(self.store.spark, "quoted_figures", self.figures_path)
+                figures = read_figures(self.store.spark, self.figures_path)
                 validate.publish_validation(self.store, figures, self.output, self.settings)
 
     def _record(self, finished: list[str]) -> None:

@@ -1,5 +1,7 @@
 """From a folder of monthly CSV returns to the stored tables, a clean CSV, and an account of the run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def prepare_returns(input_folder: str, store: Store, settings: Settings = DEFAUL
         run_together(
             spark,
             lambda: store.publish_all(_intake_reports(triaged, files, settings)),
-            lambda: publish_tables(store, with_unknown_measures(accepted), settings),
+            lambda: publish_tables(store, with_unknown_measures(accepted, settings), settings),
         )
     run_together(
         spark,
@@ -56,9 +58,9 @@ def quarantine_rejected(raw: DataFrame, store: Store, settings: Settings = DEFAU
     store.publish(QUARANTINE, cleaning.rejected_returns(raw, settings).hint("rebalance"))
 
 
-def with_unknown_measures(returns: DataFrame) -> DataFrame:
+def with_unknown_measures(returns: DataFrame, settings: Settings = DEFAULTS, existing: Sequence[str] = ()) -> DataFrame:
     """Give the cells under unknown file headers columns of their own, read like any other measure."""
-    return cleaning.coerce_measures(spread_unknown_cells(returns))
+    return cleaning.coerce_measures(spread_unknown_cells(returns, existing), read=cleaning.measure_reader(settings))
 
 
 def clean_csv_folder(store: Store) -> str:

@@ -1,6 +1,7 @@
 """The three stored tables that reports run on, and keeping them in step with each other.
 
-``panel`` holds the clean returns, partitioned by month. ``national`` and ``focus`` are derived from it.
+``panel`` holds the clean returns, partitioned by month. ``national`` and ``focus`` are derived from it, and the rows
+of ``focus`` are delivered in date order.
 """
 
 from collections.abc import Sequence
@@ -9,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.focus import entity_subset
-from tallyward.operators.national import national_monthly
+from tallyward.operators.focus import date_order, entity_subset
+from tallyward.operators.national import added_up, national_monthly
+from tallyward.plans.concurrency import run_together
 from tallyward.plans.shapes import union_by_name
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.store import Store
@@ -25,21 +27,37 @@ def publish_panel(store: Store, panel: DataFrame) -> None:
 
 def publish_tables(store: Store, panel: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace all three tables and register them for SQL. ``panel`` is computed only once."""
+    store = store.pinned(*TABLES)
     publish_panel(store, panel)
-    store.publish_all(_derived_tables(store.read(PANEL), settings))
+    refresh_months(store, None, settings)
     store.register(*TABLES)
 
 
-def refresh_months(store: Store, months: Sequence[date], settings: Settings = DEFAULTS) -> None:
-    """Bring some months of the derived tables up to date, reading only those partitions of the panel."""
+def refresh_months(store: Store, months: Sequence[date] | None, settings: Settings = DEFAULTS) -> None:
+    """Bring some months of the derived tables up to date, reading only those partitions of the panel; None is all."""
     panel = store.read(PANEL)
+    if months is None or not (store.has(NATIONAL) and store.has(FOCUS)):
+        national, focus = national_monthly(panel), entity_subset(panel, settings)
+    else:
+        is_touched = F.col("date").isin(list(months))
+        national = union_by_name([national_monthly(panel.where(is_touched)), store.read(NATIONAL).where(~is_touched)])
+        focus = union_by_name([entity_subset(panel.where(is_touched), settings), store.read(FOCUS).where(~is_touched)])
+    run_together(
+        store.spark,
+        lambda: store.publish(NATIONAL, national),
+        lambda: store.publish(FOCUS, _gathered(focus), order_by=date_order(panel)),
+    )
+
+
+def add_to_derived(store: Store, added: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Bring derived tables that were in step up to date with rows just added to the panel, without reading it."""
     if not (store.has(NATIONAL) and store.has(FOCUS)):
-        store.publish_all(_derived_tables(panel, settings))
+        refresh_months(store, None, settings)
         return
-    is_touched = F.col("date").isin(list(months))
-    fresh = _derived_tables(panel.where(is_touched), settings)
-    store.publish_all(
-        {name: union_by_name([rows, store.read(name).where(~is_touched)]) for name, rows in fresh.items()}
+    run_together(
+        store.spark,
+        lambda: store.publish(NATIONAL, added_up(store.read(NATIONAL).unionByName(national_monthly(added)))),
+        lambda: store.append(FOCUS, _gathered(entity_subset(added, settings))),
     )
 
 
@@ -48,6 +66,6 @@ def months_of(returns: DataFrame) -> list[date]:
     return sorted(row.date for row in returns.select("date").distinct().collect())
 
 
-def _derived_tables(panel: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+def _gathered(focus: DataFrame) -> DataFrame:
     # One provider's rows are strewn over all tasks, and would otherwise leave a tiny file in each.
-    return {NATIONAL: national_monthly(panel), FOCUS: entity_subset(panel, settings).hint("rebalance")}
+    return focus.hint("rebalance")

@@ -14,6 +14,7 @@ from tallyward.sources.store import Store
 
 VERDICTS = "verdicts"
 ROLLUP_CHECK = "rollup_check"
+FAILURES = "failures"
 
 # The tables that a validation publishes, in reading order.
 VALIDATION_REPORTS = (
@@ -35,7 +36,10 @@ def validate(store: Store, figures: DataFrame, output: Store, settings: Settings
 
 
 def publish_validation(store: Store, figures: DataFrame, output: Store, settings: Settings = DEFAULTS) -> None:
-    """Replace the ``VALIDATION_REPORTS`` and ``ROLLUP_CHECK``. Only the focus provider's figures are reconciled."""
+    """Replace the ``VALIDATION_REPORTS``, the ``ROLLUP_CHECK``, and ``FAILURES`` with every fault that they hold.
+
+    Only the focus provider's figures are reconciled.
+    """
     panel, national = store.read(PANEL), store.read(NATIONAL)
     counts, ranked = run_together(
         store.spark,
@@ -56,17 +60,22 @@ def publish_validation(store: Store, figures: DataFrame, output: Store, settings
             VERDICTS: _verdicts(counts, validation.reconcile(quoted, ranked, national, settings)),
         }
     )
+    output.publish(FAILURES, _failures(output))
 
 
 def enforce_verdicts(output: Store) -> None:
     """Raise ``ValidationError`` naming every published verdict that failed, and every month out of step."""
+    validation.enforce(output.read(FAILURES).withColumn("passed", F.lit(False)), "validation", F.col("fault"))
+
+
+def _failures(output: Store) -> DataFrame:
     figure = F.concat(F.lit("(figure "), "figure_id", F.lit(")"))
     subject = F.concat_ws(" ", "stage", "item", figure)
     description = F.format_string("%s: expected %s, found %s", subject, "expected", "actual")
     out_of_step = F.format_string("national month %s: differs from the panel", F.col("date").cast("string"))
     verdicts = output.read(VERDICTS).select("passed", description.alias("fault"))
     months = output.read(ROLLUP_CHECK).select("passed", out_of_step.alias("fault"))
-    validation.enforce(verdicts.unionByName(months), "validation", F.col("fault"))
+    return verdicts.unionByName(months).where(~F.col("passed")).select("fault")
 
 
 def _verdicts(counts: DataFrame, reconciled: DataFrame) -> DataFrame:

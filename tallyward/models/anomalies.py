@@ -21,14 +21,20 @@ from tallyward.schema import MEASURES, row_identity
 _USUAL_SPREAD = 0.08
 # A site may be this many times more variable than expected. Beyond that, its history holds further errors.
 _WIDEST_SPREAD = 3
-_MIN_HISTORY = 3
+
+# Whose returns a profile is drawn from, in order of preference.
+_PROFILES = ("site", "code", "all")
+# What a profile needs to know of a measure's levels, and how that merges from sites into larger groups.
+_MOMENTS = {"n": "count({})", "sums": "sum({})", "squares": "sum({0} * {0})", "highest": "max({})", "lowest": "min({})"}
+_MERGED_BY = {"n": "sum", "sums": "sum", "squares": "sum", "highest": "max", "lowest": "min"}
 
 
 def return_anomaly_scores(panel: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every return's ``score``: the largest departure of any of its measures, in standard deviations.
 
-    ``measure`` names that measure, with its ``reported`` and ``usual`` value. Where a site has too few returns to
-    have a profile, those three are null and the score is 0.
+    ``measure`` names that measure, with its ``reported`` and ``usual`` value. ``profile`` says what it was compared
+    with: its ``site``, or with under three values there its ``code``, as after a rename, or else ``all`` returns.
+    Only a panel of under three returns leaves them unscored, with nulls.
     """
     identity = [*row_identity(panel), "org_code", "date"]
     returns = stage(panel.select(*identity, site_key().alias("site"), *MEASURES), "measures")
@@ -40,7 +46,7 @@ def return_anomaly_scores(panel: DataFrame, threshold: float = 6.0) -> DataFrame
     def of_worst(per_measure: Column | str) -> Column:
         return F.get(per_measure, "worst")
 
-    score, centre = F.coalesce(of_worst("departures"), F.lit(0.0)), of_worst("centres")
+    score, centre = of_worst("departures"), of_worst("centres")
     return (
         join_months(profiled, months)
         .withColumn("departures", departures)
@@ -52,6 +58,7 @@ def return_anomaly_scores(panel: DataFrame, threshold: float = 6.0) -> DataFrame
             of_worst(F.lit(list(MEASURES))).alias("measure"),
             of_worst("counts").alias("reported"),
             (F.signum(centre) * F.expm1(F.abs(centre) + of_worst("effects"))).alias("usual"),
+            of_worst("profiles").alias("profile"),
         )
     )
 
@@ -76,22 +83,39 @@ def _month_effects(returns: DataFrame) -> DataFrame:
 
 
 def _profiles(returns: DataFrame) -> DataFrame:
-    """Per site, the ``centres`` and ``spreads`` of its levels without the highest and the lowest of each."""
+    """Per site and measure, the ``centres`` and ``spreads`` of the first of ``_PROFILES`` that has enough values."""
+    levels = returns.selectExpr("site", "org_code", *(f"{_level(at)} AS {name}" for at, name in enumerate(MEASURES)))
+    moments = (_per_measure(lambda at: formula.format(MEASURES[at])).alias(name) for name, formula in _MOMENTS.items())
+    sites = stage(levels.groupBy("site", "org_code").agg(*moments), "site-moments")
+    merged = [_per_measure(lambda at: f"{how}({name}[{at}])").alias(name) for name, how in _MERGED_BY.items()]
+    codes = sites.groupBy("org_code").agg(*merged).select("org_code", _profile().alias("of_code"))
+    pooled = sites.agg(*merged).select(_profile()).scalar()
+
+    own = sites.select("site", "org_code", _profile(_WIDEST_SPREAD).alias("of_site"))
+    choices = salted_join(own, codes, ["org_code"], ["site"]).withColumn("of_all", pooled)
+
+    def first_usable(value: str) -> Column:
+        cases = (f"WHEN of_{name}[at] IS NOT NULL THEN {value.format(name)}" for name in _PROFILES)
+        return F.expr(f"transform(of_site, (own, at) -> CASE {' '.join(cases)} END)")
+
+    return choices.select(
+        "site",
+        first_usable("of_{}[at].centre").alias("centres"),
+        first_usable("of_{}[at].spread").alias("spreads"),
+        first_usable("'{}'").alias("profiles"),
+    )
 
-    def trimmed_mean(name: str, term: str) -> Column:
-        each, highest, lowest = (term.format(value) for value in (name, f"max({name})", f"min({name})"))
-        mean = f"(sum({each}) - {highest} - {lowest}) / (count({name}) - 2D)"
-        return F.expr(f"IF(count({name}) >= {_MIN_HISTORY}, {mean}, NULL)")
 
-    def spread(at: int) -> str:
-        observed = f"sqrt(greatest(squares[{at}] - centres[{at}] * centres[{at}], 0))"
+def _profile(widest: float = float("inf")) -> Column:
+    """Per measure, the ``centre`` and ``spread`` of a row of ``_MOMENTS`` without its two extremes, if any remain."""
+
+    def trimmed(n: Column, at: Column) -> Column:
+        total, squares, highest, lowest = (F.get(name, at) for name in ("sums", "squares", "highest", "lowest"))
+        centre = (total - highest - lowest) / (n - 2)
+        observed = F.sqrt(F.greatest((squares - highest**2 - lowest**2) / (n - 2) - centre**2, F.lit(0.0)))
         # Small counts vary by chance alone: in logs, with a variance of about one over the count.
-        expected = f"sqrt({_USUAL_SPREAD**2}D + exp(-abs(centres[{at}])))"
-        return f"least(greatest({observed}, {expected}), {_WIDEST_SPREAD} * {expected})"
+        expected = F.sqrt(_USUAL_SPREAD**2 + F.exp(-F.abs(centre)))
+        spread = F.least(F.greatest(observed, expected), widest * expected)
+        return F.when(n > 2, F.struct(centre.alias("centre"), spread.alias("spread")))
 
-    levels = returns.selectExpr("site", *(f"{_level(at)} AS {name}" for at, name in enumerate(MEASURES)))
-    moments = levels.groupBy("site").agg(
-        F.array(*(trimmed_mean(name, "{0}") for name in MEASURES)).alias("centres"),
-        F.array(*(trimmed_mean(name, "{0} * {0}") for name in MEASURES)).alias("squares"),
-    )
-    return moments.select("site", "centres", _per_measure(spread).alias("spreads"))
+    return F.transform("n", trimmed)

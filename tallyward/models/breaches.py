@@ -16,7 +16,7 @@ from tallyward.models.linear import linear_predictor
 from tallyward.models.sites import site_key
 from tallyward.plans.joins import join_months, salted_join
 from tallyward.plans.lineage import checkpoint, stage
-from tallyward.schema import LONG_WAITS, NATIONAL_RATE
+from tallyward.schema import LONG_WAITS, NATIONAL_RATE, row_identity
 from tallyward.settings import DEFAULTS, Settings
 
 # Each signal is the log share of a count (first) among some attendances (second).
@@ -41,7 +41,7 @@ def log_share(count: str, attendances: str) -> Column:
 def breach_evidence(returns: DataFrame, *keep: str) -> DataFrame:
     """The narrow, staged table that :func:`with_expected_share` passes over several times."""
     signals = (log_share(*parts).alias(name) for name, parts in _SIGNALS.items())
-    columns = ("row_id", "date", site_key().alias("site"), "att_type1", "over4hr_type1", *signals, *keep)
+    columns = (*row_identity(returns), "date", site_key().alias("site"), "att_type1", "over4hr_type1", *signals, *keep)
     return stage(returns.select(*columns), "breach-evidence")
 
 
@@ -67,7 +67,7 @@ def with_expected_share(evidence: DataFrame, is_training: Column) -> DataFrame:
     correction = F.sum(F.col("target") - F.col("prediction")) / (F.count("*") + _PRIOR_RETURNS)
     sites = rows.where(has_target).groupBy("site").agg(correction.alias("correction"))
     expected = F.least(F.col("prediction") + F.coalesce("correction", F.lit(0.0)), F.lit(0.0))
-    corrected = salted_join(rows, sites, ["site"], ["row_id"])
+    corrected = salted_join(rows, sites, ["site"], row_identity(evidence))
     return corrected.select(*evidence.columns, expected.alias("expected_log_share"))
 
 
@@ -78,8 +78,10 @@ def breach_imputation(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     what the training rows' pooled share would give. The reported counts are left as they are.
     """
     attendances, breaches = F.col("att_type1"), F.col("over4hr_type1")
+    identity = row_identity(panel)
+    serial = F.coalesce(*{"row_id"}.intersection(identity), F.xxhash64(*identity, "org_code", "date"))
     role = F.when(F.coalesce(breaches, F.lit(0)) == 0, "impute").when(
-        breaches.between(1, attendances), F.when(F.col("row_id") % _TEST_ONE_IN == 0, "test").otherwise("train")
+        breaches.between(1, attendances), F.when(serial % _TEST_ONE_IN == 0, "test").otherwise("train")
     )
     busy = panel.where(attendances > settings.min_volume).withColumn("role", role)
     evidence = breach_evidence(busy.where(F.col("role").isNotNull()), "role")
@@ -89,7 +91,7 @@ def breach_imputation(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         with_expected_share(evidence, is_training)
         .where(~is_training)
         .select(
-            "row_id",
+            *identity,
             "role",
             attendances,
             breaches,

@@ -1,23 +1,9 @@
 """Measures of how well a model does on rows that it was not fitted on."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.plans.lineage import stage
-
-_log = logging.getLogger(__name__)
-
-
-def with_logged_quality(predictions: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Compute the predictions once, log the one row that ``measure`` makes of them, and return them."""
-    predictions = stage(predictions, "predictions")
-    _log.info("%s: %s", measure.__name__, measure(predictions).first().asDict())
-    return predictions
-
 
 def error_against_baseline(rows: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """One row with the summed absolute errors of a model and a baseline; a ratio below 1 favours the model."""
@@ -31,8 +17,8 @@ def error_against_baseline(rows: DataFrame, actual: str, predicted: str, baselin
 
 
 def classifier_quality(rows: DataFrame, label: str, score: str) -> DataFrame:
-    """One row with the area under the ROC curve, and precision and recall at a score of one half."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
+    """One row with the exact area under the ROC curve, and precision and recall at a score of one half."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
     area = evaluator.evaluate(rows.select(score, F.col(label).cast("double")))
     positives, flagged = F.count_if(label), F.col(score) >= 0.5
     found = F.count_if(flagged & F.col(label))

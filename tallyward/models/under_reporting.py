@@ -21,6 +21,10 @@ _RIDGE = 1e-3
 _SHORTFALL_STEPS = (0.25, 0.6, 2.0)
 
 
+class UnauditablePanelError(ValueError):
+    """The panel's returns cannot be matched with audits."""
+
+
 def latest_verdicts(audits: DataFrame) -> DataFrame:
     """The ``label`` of each audited return: its latest decided verdict, then the one with the highest id."""
     decided = audits.where(F.col("under_reported").isNotNull())
@@ -35,6 +39,8 @@ def under_reporting_classifier(panel: DataFrame, audits: DataFrame) -> DataFrame
     Every fifth audited return has role ``test`` and its label is never learnt from. Until the ``train`` rows
     hold both verdicts, the score is simply the share of the expected breaches that is missing.
     """
+    if "row_id" not in panel.columns:
+        raise UnauditablePanelError("audits name returns by row_id, which a panel prepared from CSV files lacks")
     evidence = breach_evidence(panel.where(F.col("att_type1") > 0))
     is_credible = F.col("over4hr_type1").between(1, F.col("att_type1"))
     role = (

@@ -5,12 +5,14 @@ streaming DataFrames alike. Nothing is deduplicated: repeated and revised return
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.codegen import compiled_apart
 from tallyward.functions.months import period_month
-from tallyward.functions.numbers import whole_number
+from tallyward.functions.numbers import finite_number, whole_number
 from tallyward.functions.rates import within_target_pct
 from tallyward.functions.text import WHITE_SPACE, has_text, quoted, tidy
 from tallyward.plans.shapes import evaluate_once
@@ -29,6 +31,8 @@ SUMMARY_ROW = "summary_row"
 UNDATED = "undated"
 IMPOSSIBLE_RATE = "rate_above_100"
 
+_TELLING_COLUMNS = ("row_id", "revision_id", "file_name", "record_no", "org_code", "period")
+
 
 def standardise_headers(returns: DataFrame, headers: Mapping[str, str] = FILE_HEADERS) -> DataFrame:
     """Strip the column names and give the known file headers their short names; others pass through."""
@@ -42,6 +46,11 @@ def drop_summary_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return raw.where(~_is_summary_row(settings))
 
 
+def measure_reader(settings: Settings = DEFAULTS) -> Callable[[str], Column]:
+    """How the settings have a text column read as a measure."""
+    return finite_number if settings.fractional_measures else whole_number
+
+
 def coerce_measures(
     returns: DataFrame, columns: Sequence[str] | None = None, read: Callable[[str], Column] = whole_number
 ) -> DataFrame:
@@ -70,9 +79,11 @@ def normalise_identifiers(returns: DataFrame, columns: Sequence[str] = IDENTIFIE
 
 
 def row_totals(returns: DataFrame, totals: Mapping[str, Sequence[str]] = TOTALS) -> DataFrame:
-    """Add attendances, breaches and admissions over all departments. Unknown parts count as 0."""
-    sums = {name: " + ".join(f"coalesce({part}, 0)" for part in parts) for name, parts in totals.items()}
-    return returns.withColumns({name: F.expr(addition) for name, addition in sums.items()})
+    """Add attendances, breaches and admissions over all departments. Unknown parts count as 0.
+
+    A total of whole numbers that does not fit 64 bits is an error that names its return.
+    """
+    return returns.withColumns({name: _row_total(returns, name, parts) for name, parts in totals.items()})
 
 
 def within_target_rate(returns: DataFrame) -> DataFrame:
@@ -90,10 +101,10 @@ def drop_impossible_rates(enriched: DataFrame, settings: Settings = DEFAULTS) ->
     return enriched.where(F.col(RATE).isNull() | (F.col(RATE) <= settings.high_rate))
 
 
-def parse_returns(raw: DataFrame) -> DataFrame:
+def parse_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Type every row and derive its month, totals and rate, without dropping any."""
     return (
-        raw.transform(coerce_measures)
+        raw.transform(coerce_measures, read=measure_reader(settings))
         .transform(period_to_month)
         .transform(normalise_identifiers)
         .transform(evaluate_once, "date", "att_type1", "over4hr_type1")
@@ -106,7 +117,7 @@ def parse_returns(raw: DataFrame) -> DataFrame:
 
 def enrich_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All dated provider returns, typed. Quality checks run here, while impossible rates are still in."""
-    return drop_undated(parse_returns(drop_summary_rows(standardise_headers(raw), settings)))
+    return drop_undated(parse_returns(drop_summary_rows(standardise_headers(raw), settings), settings))
 
 
 def clean_panel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,7 +127,8 @@ def clean_panel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def triage_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every row typed. Those that stay out of the panel have a ``reason``, and their raw cells in ``as_received``."""
-    typed = parse_returns(raw.withColumns({"_is_summary": _is_summary_row(settings), "as_received": F.struct("*")}))
+    marked = raw.withColumns({"_is_summary": _is_summary_row(settings), "as_received": F.struct("*")})
+    typed = parse_returns(marked, settings)
     reason = _rejection_reason(F.col("_is_summary"), F.col("date"), F.col(RATE), settings)
     as_received = F.when(reason.isNotNull(), F.col("as_received"))
     return typed.withColumns({"reason": reason, "as_received": as_received}).drop("_is_summary")
@@ -124,11 +136,8 @@ def triage_returns(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def mark_rejections(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every row exactly as it came, with the ``reason`` why it stays out of the panel, or null."""
-    parsed = {
-        "_date": period_month("period"),
-        "_attendances": whole_number("att_type1"),
-        "_breaches": whole_number("over4hr_type1"),
-    }
+    read = measure_reader(settings)
+    parsed = {"_date": period_month("period"), "_attendances": read("att_type1"), "_breaches": read("over4hr_type1")}
     rate = _return_rate(F.col("_attendances"), F.col("_breaches"))
     reason = _rejection_reason(_is_summary_row(settings), F.col("_date"), rate, settings)
     return evaluate_once(raw.withColumns(parsed), *parsed).withColumn("reason", reason).drop(*parsed)
@@ -153,6 +162,15 @@ def _is_summary_row(settings: Settings) -> Column:
     return F.upper("org_code").eqNullSafe(settings.summary_code)
 
 
+def _row_total(returns: DataFrame, name: str, parts: Sequence[str]) -> Column:
+    terms = [f"coalesce({part}, 0)" for part in parts]
+    quick = reduce("try_add({}, {})".format, terms)
+    wide = " + ".join(f"cast({term} AS decimal(19,0))" for term in terms)
+    where = ", ".join(column for column in _TELLING_COLUMNS if column in returns.columns)
+    failure = f"raise_error('{name} does not fit 64 bits in the return ' || to_json(struct({where})))"
+    return compiled_apart(F.expr(f"coalesce({quick}, try_cast({wide} AS bigint), {failure})"))
+
+
 def _return_rate(attendances: Column, breaches: Column) -> Column:
     return F.when(attendances > 0, within_target_pct(attendances, breaches))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.months import month_label
 from tallyward.functions.numbers import Ratio, mean_count
 from tallyward.functions.rates import mean_rate, rate_gap
-from tallyward.operators.national import national_mean
+from tallyward.operators.national import activity_sums, added_up, national_mean
 from tallyward.plans.joins import join_months
 from tallyward.plans.lineage import checkpoint
 from tallyward.plans.numbering import number_rows
@@ -20,9 +20,22 @@ def entity_subset(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return panel.where(F.col("org_code") == settings.focus_code)
 
 
+def date_order(returns: DataFrame) -> list[str]:
+    """The columns that put returns in order of month, and then of loading."""
+    return ["date", *row_identity(returns)]
+
+
+def focus_and_national(panel: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The inputs of the comparisons below from one scan, in which each focus return is a group of its own."""
+    compared = F.struct(*date_order(panel), "org_code", RATE, "total_attendances")
+    own = F.when(F.col("org_code") == settings.focus_code, compared).alias("own")
+    groups = checkpoint(panel.groupBy("date", own).agg(*activity_sums()))
+    return groups.where(F.col("own").isNotNull()).select("own.*"), added_up(groups)
+
+
 def entity_trend(focus: DataFrame) -> DataFrame:
     """The provider's returns numbered in month order. Several returns for one month stay apart."""
-    order = ["date", *row_identity(focus)]
+    order = date_order(focus)
     figures = {
         "month": month_label("date"),
         "total_attendances": F.col("total_attendances"),

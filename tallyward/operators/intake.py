@@ -165,9 +165,13 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
     Only a SHA-256 digest of each text is shuffled. Empty files are nobody's copy.
     """
-    digests = checkpoint(
-        files.where(has_text("content")).select("file_name", "received_at", F.sha2("content", 256).alias("digest"))
-    )
+    digest = F.when(has_text("content"), F.sha2("content", 256))
+    return copies_by_digest(checkpoint(files.select("file_name", "received_at", digest.alias("digest"))))
+
+
+def copies_by_digest(files: DataFrame) -> DataFrame:
+    """As :func:`duplicate_files`, from each file's ``received_at`` and ``digest``, which is null for an empty file."""
+    digests = files.where(F.col("digest").isNotNull())
     repeated = (
         digests.groupBy("digest")
         .agg(F.min_by("file_name", F.struct("received_at", "file_name")).alias("original"), F.count("*").alias("files"))

@@ -39,6 +39,12 @@ def national_monthly(panel: DataFrame) -> DataFrame:
     return panel.groupBy("date").agg(*activity_sums()).withColumn(NATIONAL_RATE, pooled_rate())
 
 
+def added_up(parts: DataFrame) -> DataFrame:
+    """One national table from the national rows of several disjoint parts of a panel."""
+    sums = parts.groupBy("date").agg(*(F.sum(name).alias(name) for name in SUMS))
+    return sums.withColumn(NATIONAL_RATE, pooled_rate())
+
+
 def national_mean(national: DataFrame) -> DataFrame:
     """One row with ``national_mean``, the mean monthly rate as a packed :class:`Ratio`."""
     return national.agg(mean_rate(F.col(NATIONAL_RATE)).packed().alias("national_mean"))

@@ -17,6 +17,7 @@ from tallyward.functions.numbers import total
 from tallyward.functions.rates import mean_rate, rate_gap
 from tallyward.operators.cleaning import attributable
 from tallyward.operators.national import pooled_rate
+from tallyward.plans.lineage import checkpoint
 from tallyward.schema import LONG_WAITS, RATE
 from tallyward.settings import DEFAULTS, Settings
 
@@ -76,6 +77,42 @@ def provider_year_on_year(provider_months: DataFrame, settings: Settings = DEFAU
     )
 
 
+def rate_change_drivers(provider_months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each provider's part in the change of the pooled rate from one financial year to the next.
+
+    ``performance_effect`` comes from its own rate changing, and ``mix_effect`` from its share of all attendances
+    changing, which includes opening and closing. A year's effects add up to the change of the pooled rate.
+    """
+    start_year = financial_year_start("date", settings.fy_start_month)
+    counts = {"att": F.col("type1_att"), "within": F.col("type1_att") - F.col("type1_over4hr")}
+    sides = {"before": 1, "after": 0}
+    sums = {
+        f"{name}_{side}": F.sum(F.when(F.col("years_back") == back, count))
+        for side, back in sides.items()
+        for name, count in counts.items()
+    }
+    # Every month serves twice: in its own year, and as the year before the next.
+    providers = checkpoint(
+        provider_months.where(F.col("type1_att") > 0)
+        .withColumn("years_back", F.explode(F.lit(list(sides.values()))))
+        .groupBy("org_code", (start_year + F.col("years_back")).alias("start_year"))
+        .agg(*(figure.alias(name) for name, figure in sums.items()))
+    )
+    years = providers.groupBy("start_year").agg(*(F.sum(name).alias(f"all_{name}") for name in sums)).dropna()
+
+    before, after = (F.col(f"within_{side}") / F.col(f"att_{side}") * 100 for side in sides)
+    share_before, share_after = (F.zeroifnull(f"att_{side}") / F.col(f"all_att_{side}") for side in sides)
+    lead = F.coalesce((before + after) / 2, before, after) - F.col("all_within_before") / F.col("all_att_before") * 100
+    return providers.join(F.broadcast(years), "start_year").select(
+        financial_year_label(F.col("start_year")).alias("financial_year"),
+        "org_code",
+        before.alias("rate_before"),
+        after.alias("rate_after"),
+        F.zeroifnull((share_before + share_after) / 2 * (after - before)).alias("performance_effect"),
+        ((share_after - share_before) * lead).alias("mix_effect"),
+    )
+
+
 def rolling_year_performance(provider_months: DataFrame) -> DataFrame:
     """Each provider's pooled rate and long waits over the twelve calendar months up to each of its months."""
     trailing_year = Window.partitionBy("org_code").orderBy("month_no").rangeBetween(-11, 0)

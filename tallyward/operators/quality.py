@@ -187,7 +187,7 @@ def _issue_rows(findings: DataFrame, settings: Settings) -> DataFrame:
             "place": F.lit(place),
             "check_name": F.lit(name),
             "n_rows": F.col(name),
-            "message": F.format_string(pattern, name, "zero_breach_attendances"),
+            "message": F.format_string(pattern, name, F.round("zero_breach_attendances").try_cast("bigint")),
         }
         for place, (name, pattern) in enumerate(wording.items())
     )

@@ -5,37 +5,57 @@ exactly and ties go to the lower code. The panel is first reduced to *standings*
 can still be too many of those for one task, so none of these operators sorts them in one place.
 """
 
+from collections.abc import Callable, Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.months import month_of_highest, month_of_lowest
-from tallyward.functions.numbers import Ratio, mean_count
-from tallyward.functions.rates import mean_rate
+from tallyward.functions.numbers import Ratio
+from tallyward.functions.rates import mean_rate, rate_sum, tenths
 from tallyward.operators.focus import keeps_up_with_nation
-from tallyward.operators.national import national_mean
+from tallyward.operators.national import activity_sums, national_mean, pooled_rate
 from tallyward.plans.joins import join_months, salted_join
 from tallyward.plans.lineage import checkpoint
 from tallyward.plans.numbering import number_rows, position
-from tallyward.plans.shapes import side_by_side
+from tallyward.plans.shapes import aggregate_each, side_by_side
 from tallyward.schema import NATIONAL_RATE, RATE, row_identity
 from tallyward.settings import DEFAULTS, Settings
 
+# A figure is an aggregate over returns, and the function that merges such aggregates.
+Figures = Mapping[str, tuple[Column, Callable[[str], Column]]]
+
+# Counted from here, every day of a four-digit year is a positive number below _DAYS.
+_DAY_ZERO, _DAYS = -1_000_000, 10_000_000
 
-def provider_standings(panel: DataFrame, *extra: Column) -> DataFrame:
-    """One row per code, null being one, from a single aggregation that also computes any ``extra``.
+
+def provider_standings(panel: DataFrame, extra: Figures | None = None) -> DataFrame:
+    """One row per code, null being one, from a single scan that also computes any ``extra`` figures.
 
     ``n_rows`` counts all its returns and ``months`` those with a rate. ``mean_rate`` and ``mean_att`` are
     packed :class:`Ratio` columns over the latter. ``org_name`` is its latest name.
     """
-    rate = F.col(RATE)
-    return panel.groupBy("org_code").agg(
-        F.count("*").alias("n_rows"),
-        F.count(rate).alias("months"),
-        mean_rate(rate).packed().alias("mean_rate"),
-        mean_count(F.when(rate.isNotNull(), F.col("total_attendances"))).packed().alias("mean_att"),
-        _latest_name(panel).alias("org_name"),
-        *extra,
-    )
+    return _per_code_with_name(panel, {**_sums(), **(extra or {})}).select(*_means(), "org_name", *(extra or ()))
+
+
+def provider_means(panel: DataFrame) -> DataFrame:
+    """The standings without names, which spares reading and cleaning the widest column."""
+    return panel.groupBy("org_code").agg(*_aggregates(_sums())).select(*_means())
+
+
+def means_and_national(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`provider_means` and the national table, from one scan."""
+    sums, months = aggregate_each(panel, {"org_code": _aggregates(_sums()), "date": activity_sums()})
+    return sums.select(*_means()), months.withColumn(NATIONAL_RATE, pooled_rate())
+
+
+def leading_standings(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The standings of only those providers that make the :func:`leaderboard`, so that no other name is looked up."""
+    providers, order = _best_first(rated(provider_means(panel)))
+    codes = [row.org_code for row in providers.orderBy(*order).take(settings.table_size)]
+    is_leader = F.col("org_code").isin(codes) | (F.col("org_code").isNull() & F.lit(None in codes))
+    leaders = panel.where(is_leader).groupBy("org_code").agg(*_aggregates(_sums()), _latest_name(panel))
+    return leaders.select(*_means(), "org_name")
 
 
 def rated(standings: DataFrame) -> DataFrame:
@@ -60,17 +80,17 @@ def rank_of(standings: DataFrame, code: str, mean: str = "mean_rate", name: str
 def latest_name(panel: DataFrame) -> DataFrame:
     """The name under which each code last reported, and that month. The first row loaded wins a tie."""
     named = panel.where(F.col("org_name").isNotNull())
-    return named.groupBy("org_code").agg(_latest_name(panel).alias("org_name"), F.max("date").alias("date"))
+    return _per_code_with_name(named, {"date": (F.max("date"), F.max)}).select("org_code", "org_name", "date")
 
 
 def entity_means(standings: DataFrame) -> DataFrame:
-    """The unrounded means, number of rated returns and latest name of each rated provider."""
-    return rated(standings).select(*_plain_figures())
+    """The unrounded means, number of rated returns and any latest name of each rated provider."""
+    return rated(standings).select(*_plain_figures(), *{"org_name"}.intersection(standings.columns))
 
 
 def entity_ranking(ranked: DataFrame) -> DataFrame:
     """The figures of :func:`entity_means` with the rank, from standings that :func:`with_rank` has ranked."""
-    return rated(ranked).select(*_plain_figures(), "rank")
+    return rated(ranked).select(*_plain_figures(), "org_name", "rank")
 
 
 def attach_latest_name(figures: DataFrame, names: DataFrame) -> DataFrame:
@@ -116,15 +136,19 @@ def provider_benchmark_cards(
     """For every ranked provider: gap to the nation, months ahead of it and on target, best and worst month."""
     rate = F.col(RATE)
     months = checkpoint(national.select("date", NATIONAL_RATE))
+    # A rate and its month in one number, of which the least is the extreme rate in its earliest month.
+    level = F.coalesce(tenths(rate).try_cast("bigint"), tenths(rate).cast("decimal(24,0)")) * _DAYS
     record = {
-        "months_ahead": F.count_if(keeps_up_with_nation()),
-        "months_on_target": F.count_if(rate >= settings.target),
-        "best_date": month_of_highest(rate),
-        "worst_date": month_of_lowest(rate),
+        "months_ahead": (F.count_if(keeps_up_with_nation()), F.sum),
+        "months_on_target": (F.count_if(rate >= settings.target), F.sum),
+        "best_date": (F.min(_day() - level), F.min),
+        "worst_date": (F.min(_day() + level), F.min),
     }
-    standings = provider_standings(
-        join_months(panel, months), *(figure.alias(name) for name, figure in record.items())
-    )
+    dates = {
+        name: F.date_from_unix_date(F.pmod(name, F.lit(_DAYS)).cast("int") + _DAY_ZERO)
+        for name in ("best_date", "worst_date")
+    }
+    standings = provider_standings(join_months(panel, months), record).withColumns(dates)
     ranked = with_rank(rated(standings).drop("mean_att"))
     return ranked.withColumn("national_mean", national_mean(months).scalar()).select(
         "org_code",
@@ -167,9 +191,47 @@ def _best_first(standings: DataFrame, mean: str = "mean_rate") -> tuple[DataFram
     return standings.withColumns(key), [*map(F.desc_nulls_last, key), F.asc_nulls_last("org_code")]
 
 
+def _sums() -> Figures:
+    rate = F.col(RATE)
+    return {
+        "n_rows": (F.count("*"), F.sum),
+        "months": (F.count(rate), F.sum),
+        "rate_sum": (rate_sum(rate), F.sum),
+        "att_sum": (F.sum(F.when(rate.isNotNull(), F.col("total_attendances"))), F.sum),
+    }
+
+
+def _means() -> list[Column | str]:
+    months = F.col("months")
+    means = {"mean_rate": Ratio(F.col("rate_sum"), months * 10), "mean_att": Ratio(F.col("att_sum"), months)}
+    return ["org_code", "n_rows", "months", *(mean.packed().alias(name) for name, mean in means.items())]
+
+
+def _aggregates(figures: Figures) -> list[Column]:
+    return [aggregate.alias(name) for name, (aggregate, _) in figures.items()]
+
+
+def _per_code_with_name(panel: DataFrame, figures: Figures) -> DataFrame:
+    """Each code's figures and latest ``org_name``.
+
+    Spark can pick among texts only by sorting its input. So the panel is first reduced by hash to one row per code and
+    name, with recency packed into a number. A stream allows only one aggregation, and a file name fits no number.
+    """
+    if panel.isStreaming or row_identity(panel) != ["row_id"]:
+        return panel.groupBy("org_code").agg(*_aggregates(figures), _latest_name(panel))
+    recency = _day().cast("decimal(7,0)") * F.lit(Decimal(2**64)) - F.col("row_id")
+    names = panel.groupBy("org_code", "org_name").agg(*_aggregates(figures), F.max(recency).alias("recency"))
+    latest = F.max_by("org_name", F.when(F.col("org_name").isNotNull(), F.col("recency"))).alias("org_name")
+    return names.groupBy("org_code").agg(*(merge(name).alias(name) for name, (_, merge) in figures.items()), latest)
+
+
 def _latest_name(panel: DataFrame) -> Column:
     latest_first = F.struct(-F.unix_date("date"), *row_identity(panel))
-    return F.min_by("org_name", F.when(F.col("org_name").isNotNull(), latest_first))
+    return F.min_by("org_name", F.when(F.col("org_name").isNotNull(), latest_first)).alias("org_name")
+
+
+def _day() -> Column:
+    return F.unix_date("date") - _DAY_ZERO
 
 
 def _plain_figures() -> list[Column]:
@@ -178,7 +240,6 @@ def _plain_figures() -> list[Column]:
         Ratio.unpack("mean_rate").value().alias("mean_4hr"),
         Ratio.unpack("mean_att").value().alias("mean_att"),
         F.col("months"),
-        F.col("org_name"),
     ]
 
 

@@ -1,42 +1,40 @@
-"""What suspected non-submissions do to the published figures.
+"""What suspected non-submissions, and the dropping of fractional measures, do to the published figures.
 
 A missing breach count entered as zero reads as a perfect month. Reports keep such returns, as submitted;
 these operators show the figures both ways, computing the two in the same aggregation.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import Ratio, total
 from tallyward.functions.rates import mean_rate, rate_gap, within_target_pct
 from tallyward.operators import ranking
+from tallyward.operators.cleaning import clean_panel
+from tallyward.operators.national import activity_sums, national_monthly, pooled_rate
 from tallyward.operators.quality import is_zero_breach
-from tallyward.plans.lineage import checkpoint
-from tallyward.plans.shapes import side_by_side
-from tallyward.schema import RATE
+from tallyward.plans.joins import join_months
+from tallyward.plans.shapes import aggregate_each, any_of, side_by_side
+from tallyward.schema import MEASURES, NATIONAL_RATE, RATE
 from tallyward.settings import DEFAULTS, Settings
 
 
 def zero_breach_by_month(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per month: the suspect returns, their attendances, and the national rate with and without them."""
-    attendances, trusted = total("att_type1"), total(_unless_suspect("att_type1", settings))
-    months = panel.groupBy("date").agg(
-        F.count_if(is_zero_breach(settings)).alias("excluded_rows"),
-        (attendances - trusted).alias("excluded_att"),
-        within_target_pct(attendances, total("over4hr_type1")).alias("pct_all"),
-        within_target_pct(trusted, total("over4hr_type1")).alias("pct_excluding"),
-    )
+    months = panel.groupBy("date").agg(*_month_figures(settings))
     return months.withColumn("overstatement", rate_gap(F.col("pct_all"), F.col("pct_excluding")))
 
 
 def zero_breach_sensitivity(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the national mean and the focus provider's rank, with and without the suspect returns."""
-    means = zero_breach_by_month(panel, settings).agg(
+    months, providers = aggregate_each(panel, {"date": _month_figures(settings), "org_code": _both_means(settings)})
+    means = months.agg(
         total("excluded_rows").alias("excluded_rows"),
         mean_rate(F.col("pct_all")).rounded(2).alias("mean_all"),
         mean_rate(F.col("pct_excluding")).rounded(2).alias("mean_excluding"),
     )
-    providers = checkpoint(_means_both_ways(panel, settings))
     return side_by_side(
         means.withColumn("overstatement", F.round(F.col("mean_all") - F.col("mean_excluding"), 2)),
         ranking.rank_of(providers, settings.focus_code, "mean_all", "rank_all"),
@@ -47,7 +45,9 @@ def zero_breach_sensitivity(panel: DataFrame, settings: Settings = DEFAULTS) ->
 def zero_breach_rank_shift(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every ranked provider's mean and rank, with and without everyone's suspect returns."""
     return (
-        _means_both_ways(panel, settings)
+        panel.where(F.col(RATE).isNotNull())
+        .groupBy("org_code")
+        .agg(*_both_means(settings))
         .transform(ranking.with_rank, "mean_all", "rank_all")
         .transform(ranking.with_rank, "mean_excluding", "rank_excluding")
         .select(
@@ -62,17 +62,37 @@ def zero_breach_rank_shift(panel: DataFrame, settings: Settings = DEFAULTS) -> D
     )
 
 
+def fractional_measure_impact(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each national month with fractional measures kept, beside its attendances and rate with whole numbers only."""
+    fractional, whole = (clean_panel(raw, replace(settings, fractional_measures=keep)) for keep in (True, False))
+    months = fractional.groupBy("date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(any_of(F.col(name) != F.rint(name) for name in MEASURES)).alias("fractional_rows"),
+        *activity_sums(),
+    )
+    usual = national_monthly(whole).select("date", "total_attendances", NATIONAL_RATE)
+    return join_months(
+        months.withColumn(NATIONAL_RATE, pooled_rate()), usual.toDF("date", "default_attendances", "default_pct")
+    )
+
+
 def _unless_suspect(name: str, settings: Settings) -> Column:
     return F.when(~is_zero_breach(settings), F.col(name))
 
 
-def _means_both_ways(panel: DataFrame, settings: Settings) -> DataFrame:
-    return (
-        panel.where(F.col(RATE).isNotNull())
-        .groupBy("org_code")
-        .agg(
-            F.count_if(is_zero_breach(settings)).alias("excluded_rows"),
-            mean_rate(F.col(RATE)).packed().alias("mean_all"),
-            mean_rate(_unless_suspect(RATE, settings)).packed().alias("mean_excluding"),
-        )
-    )
+def _month_figures(settings: Settings) -> list[Column]:
+    attendances, trusted = total("att_type1"), total(_unless_suspect("att_type1", settings))
+    return [
+        F.count_if(is_zero_breach(settings)).alias("excluded_rows"),
+        (attendances - trusted).alias("excluded_att"),
+        within_target_pct(attendances, total("over4hr_type1")).alias("pct_all"),
+        within_target_pct(trusted, total("over4hr_type1")).alias("pct_excluding"),
+    ]
+
+
+def _both_means(settings: Settings) -> list[Column]:
+    return [
+        F.count_if(is_zero_breach(settings)).alias("excluded_rows"),
+        mean_rate(F.col(RATE)).packed().alias("mean_all"),
+        mean_rate(_unless_suspect(RATE, settings)).packed().alias("mean_excluding"),
+    ]

@@ -4,6 +4,8 @@ The conditions here differ from those used in preparation on purpose: they look
 and have no floor on volume. Operators return verdicts as rows; only the ``enforce`` calls raise.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,16 @@ _FAILURES_IN_A_MESSAGE = 10_000
 
 
 class ValidationError(RuntimeError):
-    """Some verdicts failed. ``failures`` holds all their rows, even if they are too many for a message."""
+    """Some verdicts failed. ``failures`` holds all their rows, each described in its ``fault``."""
 
     def __init__(self, message: str, failures: DataFrame) -> None:
         super().__init__(message)
         self.failures = failures
 
+    def faults(self) -> Iterator[str]:
+        """Every failure in words, in order, fetched a partition at a time however many there are."""
+        return (row.fault for row in self.failures.select("fault").orderBy("fault").toLocalIterator())
+
 
 def validation_checks(settings: Settings = DEFAULTS) -> Checks:
     """The checks on single rows of the stored panel."""
@@ -111,11 +117,10 @@ def reconcile(
 
 def enforce(verdicts: DataFrame, subject: str, description: Column) -> None:
     """Raise :class:`ValidationError` with the ``description`` of every row whose ``passed`` is false."""
-    failures = verdicts.where(~F.col("passed"))
-    lines = failures.select(description.alias("line")).orderBy("line")
-    named = [row.line for row in lines.take(_FAILURES_IN_A_MESSAGE + 1)]
+    failures = verdicts.where(~F.col("passed")).withColumn("fault", description)
+    named = [row.fault for row in failures.select("fault").orderBy("fault").take(_FAILURES_IN_A_MESSAGE + 1)]
     if len(named) > _FAILURES_IN_A_MESSAGE:
-        named[-1] = f"and {failures.count() - _FAILURES_IN_A_MESSAGE} more, listed in this error's failures"
+        named[-1] = f"and {failures.count() - _FAILURES_IN_A_MESSAGE} more; this error's faults() names them all"
     if named:
         raise ValidationError("\n  ".join([f"{subject} failed:", *named]), failures)
 

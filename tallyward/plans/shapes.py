@@ -1,13 +1,14 @@
 """Small rearrangements of rows and columns that several operators share."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import quoted
+from tallyward.plans.lineage import checkpoint
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +22,15 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
+def aggregate_each(rows: DataFrame, figures: Mapping[str, Sequence[Column]]) -> list[DataFrame]:
+    """``rows.groupBy(key).agg(*aggregates)`` for each ``key: aggregates``, computed now and all in one scan."""
+    packed = [
+        F.when(F.grouping(key) == 0, F.struct(*aggregates)).alias(f"by_{key}") for key, aggregates in figures.items()
+    ]
+    groups = checkpoint(rows.groupingSets([[key] for key in figures], *figures).agg(*packed))
+    return [groups.where(F.col(f"by_{key}").isNotNull()).select(key, f"by_{key}.*") for key in figures]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return reduce(operator.or_, conditions)

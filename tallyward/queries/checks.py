@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import quality, ranking, sensitivity, validation
-from tallyward.operators.national import national_monthly
 from tallyward.queries import inputs
 from tallyward.sources.tables import read_table
 
@@ -76,9 +75,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quoted figure beside its recomputed value, and whether they agree."""
-    panel = inputs.panel(spark, data_dir)
-    ranked = ranking.with_rank(ranking.provider_standings(panel).select("org_code", "n_rows", "mean_rate"))
-    return validation.reconcile(read_table(spark, data_dir, "quoted_figures"), ranked, national_monthly(panel))
+    means, national = ranking.means_and_national(inputs.panel(spark, data_dir))
+    return validation.reconcile(read_table(spark, data_dir, "quoted_figures"), ranking.with_rank(means), national)
 
 
 def zero_breach_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +94,10 @@ def zero_breach_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.zero_breach_rank_shift(inputs.panel(spark, data_dir))
 
 
+def fractional_measure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each national month with fractional measures kept, beside the figures from whole numbers alone."""
+    return sensitivity.fractional_measure_impact(inputs.raw_returns(spark, data_dir))
+
+
 def _count(spark: SparkSession, data_dir: str, checks: quality.Checks) -> DataFrame:
     return quality.count_checks(inputs.enriched(spark, data_dir), checks).drop("position")

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.jobs import own_sql
 from tallyward.jobs.tables import PANEL, TABLES, publish_tables
 from tallyward.operators import intake, national
 from tallyward.plans.lineage import scratch_folder
 from tallyward.plans.shapes import union_by_name
 from tallyward.queries import inputs
 from tallyward.schema import KEY_FIGURES
-from tallyward.sources import csv_folder
+from tallyward.sources import csv_folder, figures
 from tallyward.sources.csv_export import export_csv, export_csv_file, read_csv_file, read_export
 from tallyward.sources.tables import read_table
 
+BELOW_THE_NATION = """
+    SELECT row_id, org_code, org_name, date, type1_4hr_pct, national_4hr_pct
+    FROM panel JOIN national USING (date)
+    WHERE type1_4hr_pct < national_4hr_pct
+"""
+
 
 def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived files into a folder and read it; every record as text, aligned by header name."""
@@ -78,6 +85,24 @@ def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _through_csv_file(national.bi_extract(inputs.national(spark, data_dir)))
 
 
+def quoted_figures_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the quoted figures as CSV and as JSON, and read both as the validation would."""
+    quoted, folder = read_table(spark, data_dir, "quoted_figures"), scratch_folder(spark, "figures")
+    for name in figures.FORMATS:
+        figures.export_figures(quoted, f"{folder}/{name}", name)
+    return union_by_name(
+        figures.read_figures(spark, f"{folder}/{name}").select(F.lit(name).alias("format"), "*")
+        for name in figures.FORMATS
+    )
+
+
+def sql_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the whole result of SQL over the stored tables, here the returns that did worse than the nation."""
+    output = inputs.empty_store(spark)
+    own_sql.save_result(inputs.published_store(spark, data_dir), BELOW_THE_NATION, output)
+    return output.read(own_sql.RESULT)
+
+
 def _archived_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_folder.csv_files(read_table(spark, data_dir, "return_files"))
 

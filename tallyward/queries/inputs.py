@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.jobs.tables import publish_tables
-from tallyward.operators import cleaning
-from tallyward.operators.focus import entity_subset
+from tallyward.operators import cleaning, focus
 from tallyward.operators.national import national_monthly
 from tallyward.operators.providers import provider_monthly
-from tallyward.operators.ranking import provider_standings
+from tallyward.operators.ranking import provider_means, provider_standings
 from tallyward.plans.lineage import scratch_folder
 from tallyward.schema import RETURN_COLUMNS
 from tallyward.sources.archive import unpack_files
@@ -42,14 +41,17 @@ def national(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focus_and_national(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    returns = panel(spark, data_dir)
-    return entity_subset(returns), national_monthly(returns)
+    return focus.focus_and_national(panel(spark, data_dir))
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_standings(panel(spark, data_dir))
 
 
+def means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return provider_means(panel(spark, data_dir))
+
+
 def provider_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_monthly(panel(spark, data_dir))
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.jobs.modelling import MODEL_QUALITY, publish_models, publish_quality
+from tallyward.jobs.tables import publish_panel
 from tallyward.models import anomalies, breaches, forecast, month_effects, peers, under_reporting
-from tallyward.models.evaluation import with_logged_quality
 from tallyward.operators import estimates
 from tallyward.operators.national import national_monthly
 from tallyward.queries import inputs
@@ -22,7 +23,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's approximate national rank, found without sorting them."""
-    return estimates.approx_entity_rank(inputs.standings(spark, data_dir))
+    return estimates.approx_entity_rank(inputs.means(spark, data_dir))
 
 
 def month_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +32,15 @@ def month_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's attendances in the latest quarter, forecast from the months before; logs the error."""
+    """Each provider's attendances in the latest quarter, forecast from the months before; publishes the error."""
     forecasts = forecast.attendance_forecast(inputs.provider_months(spark, data_dir))
-    return with_logged_quality(forecasts, forecast.forecast_error)
+    return _published("attendance_forecast", forecasts)
 
 
 def breach_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaches estimated for non-submissions and for held-out returns; logs the error on the latter."""
+    """The breaches estimated for non-submissions and for held-out returns; publishes the error on the latter."""
     estimated = breaches.breach_imputation(inputs.panel(spark, data_dir))
-    return with_logged_quality(estimated, breaches.imputation_error).drop("baseline", "date")
+    return _published("breach_imputation", estimated).drop("baseline", "date")
 
 
 def imputed_national_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,28 @@ def provider_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def under_reporting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every return's likelihood of under-reported breaches, learnt from audits; logs the test quality."""
+    """Every return's likelihood of under-reported breaches, learnt from audits; publishes the test quality."""
     audits = read_table(spark, data_dir, "return_audits")
     scores = under_reporting.under_reporting_classifier(inputs.panel(spark, data_dir), audits)
-    return with_logged_quality(scores, under_reporting.under_reporting_quality)
+    return _published("under_reporting_classifier", scores)
 
 
 def return_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every return departs from its site's usual figures, and in which measure."""
     return anomalies.return_anomaly_scores(inputs.panel(spark, data_dir))
+
+
+def model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and publish the three learned models from the stored panel; their held-out quality beside each baseline."""
+    store, output = inputs.empty_store(spark), inputs.empty_store(spark)
+    publish_panel(store, inputs.panel(spark, data_dir))
+    publish_models(store, read_table(spark, data_dir, "return_audits"), output)
+    return output.read(MODEL_QUALITY)
+
+
+def _published(model: str, predictions: DataFrame) -> DataFrame:
+    """Store predictions with their held-out quality, which SQL can then read as ``<model>_quality``."""
+    output = inputs.empty_store(predictions.sparkSession)
+    output.publish(model, predictions)
+    output.register(publish_quality(output, model))
+    return output.read(model)

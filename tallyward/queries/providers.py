@@ -8,13 +8,14 @@ from tallyward.queries import inputs
 
 
 def entity_subset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The focus provider's rows of the panel."""
-    return focus.entity_subset(inputs.panel(spark, data_dir))
+    """The focus provider's rows of the panel, in date order."""
+    returns = focus.entity_subset(inputs.panel(spark, data_dir))
+    return returns.orderBy(*focus.date_order(returns))
 
 
 def entity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus provider's activity and rate, month by month."""
-    return focus.entity_trend(entity_subset(spark, data_dir))
+    return focus.entity_trend(focus.entity_subset(inputs.panel(spark, data_dir)))
 
 
 def entity_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +35,12 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_rank_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus provider's means, gap to the nation and rank among all ranked providers."""
-    panel = inputs.panel(spark, data_dir)
-    return ranking.entity_rank_card(ranking.provider_standings(panel), national_monthly(panel))
+    return ranking.entity_rank_card(*ranking.means_and_national(inputs.panel(spark, data_dir)))
 
 
 def entity_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's mean rate and mean attendances over its returns with a rate."""
-    return ranking.entity_means(inputs.standings(spark, data_dir)).drop("org_name")
+    return ranking.entity_means(inputs.means(spark, data_dir))
 
 
 def latest_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def entity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten providers of the overall ranking, ready for display."""
-    return ranking.leaderboard(inputs.standings(spark, data_dir))
+    return ranking.leaderboard(ranking.leading_standings(inputs.panel(spark, data_dir)))
 
 
 def bottom_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,11 @@ def provider_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.provider_year_on_year(inputs.provider_months(spark, data_dir))
 
 
+def rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change of the pooled rate by provider, split into changed performance and changed caseload."""
+    return providers.rate_change_drivers(inputs.provider_months(spark, data_dir))
+
+
 def rolling_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's rate and long waits over the trailing twelve months."""
     return providers.rolling_year_performance(inputs.provider_months(spark, data_dir))

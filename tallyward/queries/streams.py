@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.jobs.tables import NATIONAL, PANEL
+from tallyward.jobs.tables import PANEL
 from tallyward.jobs.updates import load_files
 from tallyward.plans.lineage import scratch_folder
 from tallyward.queries import inputs
@@ -25,7 +25,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_national_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national monthly table, kept up to date as returns stream in."""
-    return _replayed(spark, data_dir, "monthly_returns", streams.track_national_months).read(NATIONAL)
+    store = _replayed(spark, data_dir, "monthly_returns", streams.track_national_months)
+    return store.read(streams.STREAMED_NATIONAL)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def stream_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_provider_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's running means and current name, kept up to date as returns stream in."""
-    store = _replayed(spark, data_dir, "monthly_returns", streams.track_provider_standings)
-    return store.read(streams.STANDINGS, ["org_code", "months", "mean_4hr", "mean_att", "org_name"])
+    return streams.read_standings(_replayed(spark, data_dir, "monthly_returns", streams.track_provider_standings))
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.jobs import charts, dashboard, prepare, reports, validate
+from tallyward.jobs import charts, dashboard, prepare, reports, screening, validate
 from tallyward.jobs.full_run import FullRun
 from tallyward.jobs.tables import FOCUS, NATIONAL, PANEL
 from tallyward.plans.joins import join_months
@@ -23,6 +23,13 @@ def prepare_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return months
 
 
+def file_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound archived files and quarantine the others; each file's verdict and what is stored of it."""
+    store, arrivals = inputs.empty_store(spark), read_table(spark, data_dir, "return_files")
+    screening.screen_files(inputs.drop_folder(spark, data_dir), store, scratch_folder(spark, "quarantine"), arrivals)
+    return screening.screening_summary(store)
+
+
 def sql_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six standard reports from the stored tables; every figure in them."""
     output = inputs.empty_store(spark)

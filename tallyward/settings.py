@@ -24,6 +24,7 @@ class Settings:
     fy_start_month: int = _setting(4, "calendar month that opens the financial year")
     wait_threshold: int = _setting(50_000, "national twelve-hour waits in a month that raise the alarm")
     tolerance: float = _setting(1e-6, "relative difference allowed between quoted and recomputed figures")
+    fractional_measures: bool = _setting(False, "keep measures such as 12.5, instead of whole numbers only")
 
     def __post_init__(self) -> None:
         if not 1 <= self.fy_start_month <= 12:

@@ -1,11 +1,19 @@
-"""Restoring a drop folder from a table that holds one row per file."""
+"""Whole files of a drop folder: restoring them from a table, describing them and copying them, all on the executors.
 
+Task code is in nested functions, which travel to the executors by value, so those do not need this package installed.
+"""
+
+import hashlib
+import shutil
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.paths import SharedPath
+from tallyward.session import parallelism
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -18,12 +26,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     target.make_folder()
     uri = target.as_uri()
 
-    # A nested function travels to the executors by value, so they do not need this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
@@ -37,3 +40,46 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
     written = files.select("file_name", "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
+
+
+def describe_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV file's ``file_name``, modification time as ``received_at``, and SHA-256 ``digest`` unless empty."""
+    uri = SharedPath(spark, folder).as_uri()
+    file_system, root = FileSystem.from_uri(uri)
+    # Spark's own file sources leave out empty files.
+    entries = [
+        {"file_name": entry.base_name, "received_at": entry.mtime}
+        for entry in file_system.get_file_info(FileSelector(root))
+        if entry.is_file and entry.extension == "csv" and not entry.base_name.startswith(".")
+    ]
+    schema = pa.schema({"file_name": pa.string(), "received_at": pa.timestamp("us", "UTC")})
+
+    def digest(name: str) -> str | None:
+        with file_system.open_input_file(f"{root}/{name}") as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest() if stream.size() else None
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("digest", pa.array(map(digest, batch["file_name"].to_pylist()), pa.string()))
+
+    files = spark.createDataFrame(pa.Table.from_pylist(entries, schema)).repartition(parallelism(spark))
+    return files.mapInArrow(describe, "file_name string, received_at timestamp, digest string")
+
+
+def copy_files(files: DataFrame, source: str, target: str) -> None:
+    """Copy each row's ``<source>/<file_name>`` byte for byte to ``<target>/<subfolder>/<file_name>``."""
+    source_uri, target_uri = (SharedPath(files.sparkSession, folder).as_uri() for folder in (source, target))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (reading, source_root), (writing, target_root) = map(FileSystem.from_uri, (source_uri, target_uri))
+        for batch in batches:
+            for name, subfolder in zip(*batch.to_pydict().values(), strict=True):
+                writing.create_dir(folder := f"{target_root}/{subfolder}")
+                draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+                with reading.open_input_file(f"{source_root}/{name}") as old, writing.open_output_stream(draft) as new:
+                    shutil.copyfileobj(old, new)
+                writing.move(draft, f"{folder}/{name}")
+            yield batch
+
+    wanted = files.select("file_name", "subfolder").repartition(parallelism(files.sparkSession))
+    wanted.mapInArrow(copy, wanted.schema).write.format("noop").mode("append").save()

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.jobs.tables import NATIONAL
 from tallyward.jobs.updates import LATEST_REVISIONS, load_files, record_revisions
 from tallyward.operators import cleaning, intake, national, quality, ranking, revisions
+from tallyward.sources.csv_folder import refuse_skipped_files
 from tallyward.sources.store import Store
 from tallyward.streaming.runner import Feed, Stream, calendar_state, provider_state
 
 DAILY_INTAKE = "daily_intake"
 QUALITY_ALERTS = "quality_alerts"
-STANDINGS = "provider_standings"
+STANDING_CHANGES = "standing_changes"
+STREAMED_NATIONAL = "streamed_national"
 
 
 def ingest_files(feed: Feed) -> StreamingQuery:
-    """Add each new CSV file of a drop folder to the stored panel, and refresh the months it touches.
+    """Add each new CSV file of a drop folder to the stored panel, and its sums to the national months.
 
     The stream carries only file names, at most ``files_per_batch`` at a time. The executors read the files.
     """
@@ -28,13 +29,14 @@ def ingest_files(feed: Feed) -> StreamingQuery:
     def load(arrivals: DataFrame, _batch_id: int) -> None:
         load_files(feed.store, feed.inbox, [row.file_name for row in arrivals.collect()], feed.settings)
 
+    refuse_skipped_files(feed.store.spark, feed.inbox)
     return feed.start("file_ingest", feed.csv_arrivals().writeStream.foreachBatch(load))
 
 
 def track_national_months(feed: Feed) -> StreamingQuery:
-    """Keep the ``national`` table up to date from a feed of raw returns."""
+    """Keep ``streamed_national`` up to date from a feed of raw returns. The panel's ``national`` is left alone."""
     panel = cleaning.clean_panel(feed.read("monthly_returns"), feed.settings)
-    return _republish(feed, NATIONAL, national.national_monthly(panel))
+    return _republish(feed, STREAMED_NATIONAL, national.national_monthly(panel))
 
 
 def track_daily_intake(feed: Feed) -> StreamingQuery:
@@ -69,21 +71,30 @@ def track_latest_revisions(feed: Feed) -> StreamingQuery:
     return feed.start(LATEST_REVISIONS, usable.writeStream.foreachBatch(record))
 
 
-def track_provider_standings(feed: Feed, buckets: int = 16) -> StreamingQuery:
-    """Keep every rated provider's means and current name in ``provider_standings``.
+def track_provider_standings(feed: Feed, compact_every: int = 32) -> StreamingQuery:
+    """Keep every rated provider's means and current name up to date; :func:`read_standings` reads them.
 
-    The table is split into ``buckets`` by code, and a batch rewrites only those it touches. Their number must
-    stay the same for the life of the table.
+    A batch appends only the providers that it changes to ``standing_changes``. Every ``compact_every`` commits, the
+    rows that later ones have superseded are cleared out.
     """
 
-    def merge(changes: DataFrame, _batch_id: int) -> None:
-        bucketed = changes.withColumn("bucket", F.pmod(F.hash("org_code"), F.lit(buckets)))
-        feed.store.upsert(STANDINGS, bucketed, ["org_code"], "bucket")
+    def record(changes: DataFrame, _batch_id: int) -> None:
+        store = feed.store.pinned(STANDING_CHANGES)
+        commit = store.version(STANDING_CHANGES) + 1
+        store.append(STANDING_CHANGES, changes.withColumn("commit", F.lit(commit)))
+        if commit % compact_every == 0:
+            store.publish(STANDING_CHANGES, read_standings(store).withColumn("commit", F.lit(commit)))
 
     panel = cleaning.clean_panel(feed.read("monthly_returns"), feed.settings)
     standings = ranking.entity_means(ranking.provider_standings(panel))
-    writer = standings.writeStream.outputMode("update").foreachBatch(merge)
-    return feed.start(STANDINGS, writer, provider_state(feed.store.spark))
+    writer = standings.writeStream.outputMode("update").foreachBatch(record)
+    return feed.start(STANDING_CHANGES, writer, provider_state(feed.store.spark))
+
+
+def read_standings(store: Store) -> DataFrame:
+    """Each provider's latest streamed standing."""
+    standing = F.max_by(F.struct("months", "mean_4hr", "mean_att", "org_name"), "commit").alias("standing")
+    return store.read(STANDING_CHANGES).groupBy("org_code").agg(standing).select("org_code", "standing.*")
 
 
 STREAMS: dict[str, Stream] = {

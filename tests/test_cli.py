@@ -1,9 +1,14 @@
+import json
+
 import pytest
 
 from tallyward.cli import main
+from tallyward.jobs.tables import publish_tables
 from tallyward.queries import catalogue
+from tallyward.schema import FILE_HEADERS
 from tallyward.sources.tables import table_path
-from tests.builders import csv_text, line, write_files, write_input_tables
+from tests.builders import csv_text, line, panel_of, write_files, write_input_tables
+from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -24,7 +29,7 @@ def test_from_files_through_updates_to_a_failed_validation(tmp_path, capsys):
     assert main(["load", "--returns", table_path(tables, "monthly_returns"), "--load-name", "may", *store, *focus]) == 0
     assert main(["revise", "--revisions", table_path(tables, "return_revisions"), *store, *focus]) == 0
     assert main(["compact", *store]) == 0
-    assert "panel/write_id=" in capsys.readouterr().out
+    assert "panel/_data/write_id=" in capsys.readouterr().out
     assert main(["sql", "SELECT sum(att_type1) FROM focus", *store]) == 0
     assert "4030" in capsys.readouterr().out
     assert main(["validate", "--figures", table_path(tables, "quoted_figures"), *store, *output, *focus]) == 1
@@ -58,3 +63,35 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     listed = dict(text.split(": ", 1) for text in capsys.readouterr().out.splitlines())
     assert list(listed) == list(catalogue()) and "None" not in listed.values()
+
+
+def test_every_one_of_very_many_typed_figures_that_disagree_is_named(store, output, tmp_path, capsys):
+    folders = ["--store", str(store.root), "--output", str(output.root)]
+    publish_tables(store, panel_of(store.spark, line("RTF")))
+    figures = (json.dumps({"figure_id": n, "org_code": "RTF", "metric": "rows", "expected": 2}) for n in range(10_050))
+    write_files(tmp_path, {"figures.json": "\n".join(figures)})
+    assert main(["validate", "--figures", str(tmp_path / "figures.json"), *folders]) == 1
+    assert capsys.readouterr().err.count("expected 2.0, found 1.0") == output.read("failures").count() == 10_050
+
+
+def test_fractional_measures_can_be_kept_and_a_result_saved_whole(store, output, tmp_path):
+    long_name = "X\n" * 200 + "X"
+    returns = line("RTF", att=1000.5, over=0, org_name=long_name, Beds="2.5"), line(att="1.25E+01")
+    drop = write_files(tmp_path / "drop", {"a.csv": csv_text(*returns, headers=[*FILE_HEADERS, "Beds"])})
+    assert main(["prepare", "--input", drop, "--store", str(store.root), "--fractional-measures"]) == 0
+    saving = ["--store", str(store.root), "--save-to", str(output.root)]
+    assert main(["sql", "SELECT org_name, total_attendances, Beds FROM focus", *saving]) == 0
+    assert rows_of(output.read("result")) == [(long_name, 1000.5, 2.5)]
+    assert main(["sql", "INSERT OVERWRITE national SELECT * FROM national", *saving]) == 1
+
+
+def test_models_report_their_error_on_a_store_of_screened_files(tmp_path, capsys):
+    store, output = ["--store", str(tmp_path / "store")], ["--output", str(tmp_path / "output")]
+    drop = write_files(tmp_path / "drop", {"a.csv": csv_text(*(line(when=n) for n in range(20)), line("BBB", over=0))})
+    assert main(["screen", "--input", drop, "--quarantine", str(tmp_path / "refused"), *store]) == 0
+    assert main(["analyse", "attendance_forecast", "breach_imputation", *store, *output]) == 0
+    shown = capsys.readouterr().out
+    assert shown.count("error_ratio") == 2 and "impute" in shown
+    audits = table_path(write_input_tables(tmp_path / "tables"), "return_audits")
+    assert main(["models", "--audits", audits, *store, *output]) == 1
+    assert "audits name returns by row_id" in capsys.readouterr().err

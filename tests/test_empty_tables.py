@@ -20,6 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "full_run_with_restart": 12,
     "ingest_audit": 1,
     "kpi_cards": 1,
+    "model_quality_job": 3,
     "national_headline": 1,
     "quality_check_counts": 12,
     "quality_gate": 3,

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward import Settings
-from tallyward.jobs import analyses, charts, dashboard, prepare, reports, validate
+from tallyward.jobs import analyses, charts, dashboard, prepare, reports, screening, validate
 from tallyward.jobs.full_run import STAGES, FullRun, StageOrderError
 from tallyward.jobs.tables import NATIONAL, PANEL, publish_panel, publish_tables
 from tallyward.operators.validation import ValidationError
@@ -174,6 +174,30 @@ def test_validation_names_failed_checks_and_stale_months_together(spark, store,
     ]
 
 
+def test_screening_stores_sound_files_and_quarantines_the_others_unchanged(spark, store, tmp_path):
+    sound, impossible = csv_text(line("RTF"), line("RTF"), line("TOTAL")), csv_text(line(), line(over=1500))
+    files = {"z first.csv": sound, "a copy.csv": sound, "bad.csv": impossible, "bad again.csv": impossible}
+    files |= {"empty.csv": "", "also empty.csv": "", "total.csv": csv_text(line("TOTAL")), "notes.txt": sound}
+    days = [(name, instant(f"2025-01-0{day}")) for day, name in enumerate(files, start=1)]
+    arrivals = table(spark, "file_name string, received_at timestamp", days)
+    drop, quarantine = write_files(tmp_path / "drop", files), tmp_path / "quarantine"
+    before = snapshot(drop)
+    screening.screen_files(drop, store, str(quarantine), arrivals)
+
+    summary = rows_of(screening.screening_summary(store))
+    assert summary == [
+        ("a copy.csv", "copy", 3, 2, 0, 0, 0),
+        ("also empty.csv", "no_returns", 0, 0, 0, 0, 0),
+        ("bad again.csv", "copy", 2, 2, 1, 0, 0),
+        ("bad.csv", "impossible_values", 2, 2, 1, 0, 0),
+        ("empty.csv", "no_returns", 0, 0, 0, 0, 0),
+        ("total.csv", "no_returns", 1, 0, 0, 0, 0),
+        ("z first.csv", "accepted", 3, 2, 0, 2, 2000),
+    ]
+    assert snapshot(quarantine) == {Path(verdict, name): files[name].encode() for name, verdict, *_ in summary[:-1]}
+    assert snapshot(drop) == before and rows_of(store.read(NATIONAL), "total_attendances") == [(2000,)]
+
+
 def test_validation_without_a_store_fails_clearly(spark, store, output):
     with pytest.raises(MissingTableError, match="does not exist"):
         validate.validate(store, spark.range(0), output)

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.jobs import modelling
+from tallyward.jobs.tables import PANEL, publish_panel
 from tallyward.models import anomalies, breaches, forecast, month_effects, peers, under_reporting
 from tallyward.operators import estimates, ranking
 from tallyward.operators.national import national_monthly
@@ -225,8 +227,24 @@ def test_planted_slips_are_found_and_named(panel):
     assert found.drop(planted.index).is_anomaly.mean() < 0.06
 
 
-def test_a_return_without_history_is_not_an_anomaly(spark):
-    usual = (line(when=when) for when in range(6))
-    found = anomalies.return_anomaly_scores(panel_of(spark, *usual, line(None, att=None, over=-5, org_name=None)))
-    newcomer = found.where("org_code IS NULL")
-    assert rows_of(newcomer, "score", "is_anomaly", "measure", "usual") == [(0, False, None, None)]
+def test_a_short_history_falls_back_to_the_code_and_then_to_all_returns(spark):
+    usual = [line(f"P{n}", when, att=800 + 20 * n) for n in range(30) for when in range(6)]
+    # The slipped digit is made up for the test.
+    renamed, newcomer = line("P1", 5, att=8200, org_name="RENAMED"), line(None, 5, org_name=None)
+    found = anomalies.return_anomaly_scores(panel_of(spark, renamed, newcomer, *usual)).where("row_id <= 3")
+    verdicts = rows_of(found, "row_id", "is_anomaly", "profile")
+    assert verdicts == [(1, True, "code"), (2, False, "all"), (3, False, "site")]
+    assert found.where("row_id = 1").first().measure == "att_type1"
+
+
+def test_all_models_are_published_with_their_quality(spark, data_root, panel, store, output):
+    publish_panel(store, panel)
+    modelling.publish_models(store, read_table(spark, str(data_root / "sf0.01"), "return_audits"), output)
+    quality = frame(output.read(modelling.MODEL_QUALITY), "model")
+    for model, row in quality.iterrows():
+        assert row.n_predictions == output.read(model).count()
+        assert row.n_test == output.read(modelling.quality_table(model)).first().test_rows > 0
+        assert row.value > 0.9 if row.metric == "auc" else row.value < 0.5 * row.baseline
+    forecasts = frame(output.read("attendance_forecast"))
+    assert quality.value["attendance_forecast"] == pytest.approx((forecasts.forecast - forecasts.actual).abs().mean())
+    assert len(quality) == 3 and store.version(PANEL) == 1

@@ -7,11 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.operators import ranking
 from tallyward.plans import lineage
 from tallyward.plans.components import connected_components
 from tallyward.plans.joins import salted_join
 from tallyward.plans.numbering import number_rows
-from tallyward.queries import catalogue
+from tallyward.queries import catalogue, inputs
 from tallyward.session import configured
 from tests.builders import table
 from tests.comparing import assert_same_rows, rows_of
@@ -118,6 +119,13 @@ def test_summaries_are_combined_without_a_cross_join(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
 
+@pytest.mark.parametrize("standings", [ranking.provider_standings, ranking.provider_means, ranking.latest_name])
+def test_the_panel_is_reduced_by_hash_and_never_sorted(spark, data_root, capsys, standings):
+    standings(inputs.panel(spark, str(data_root / "sf0.001"))).explain()
+    scan_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert " HashAggregate" in scan_stage and "Sort" not in scan_stage
+
+
 def test_cleaning_reads_only_the_columns_that_a_report_needs(plan_of):
     read = re.search("ReadSchema: struct<(.*)>", plan_of("renamed_entities"))[1]
     assert re.findall(r"(\w+):", read) == ["period", "org_code", "org_name", "att_type1", "over4hr_type1"]

@@ -3,14 +3,25 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyward.jobs.tables import NATIONAL, PANEL
+from tallyward.jobs.tables import NATIONAL, PANEL, publish_tables
 from tallyward.operators import cleaning, intake, national, quality, ranking
 from tallyward.queries.streams import stream_file_ingest
 from tallyward.schema import FILE_HEADERS, INPUT_SCHEMAS, RETURN_COLUMNS
 from tallyward.sources.store import Store
 from tallyward.streaming import streams
 from tallyward.streaming.runner import Feed
-from tests.builders import arrow_table, csv_text, instant, line, numbered, raw_returns, table, write_files
+from tests.builders import (
+    arrow_table,
+    csv_text,
+    instant,
+    line,
+    month,
+    numbered,
+    panel_of,
+    raw_returns,
+    table,
+    write_files,
+)
 from tests.comparing import rows_of
 from tests.plain_csv import archived_files, read_records
 
@@ -54,9 +65,12 @@ def stream_returns(stream, feed):
     return raw_returns(feed.store.spark, *RETURNS)
 
 
-def test_national_months_survive_a_crash(feed):
+def test_national_months_survive_a_crash_and_leave_the_prepared_ones_alone(spark, feed):
+    publish_tables(feed.store, panel_of(spark, line(when=20), line(when=21)))
     raw = stream_returns(streams.track_national_months, feed)
-    assert rows_of(feed.store.read(NATIONAL)) == rows_of(national.national_monthly(cleaning.clean_panel(raw)))
+    expected = national.national_monthly(cleaning.clean_panel(raw))
+    assert rows_of(feed.store.read(streams.STREAMED_NATIONAL)) == rows_of(expected)
+    assert rows_of(feed.store.read(NATIONAL), "date") == [(month(20),), (month(21),)]
 
 
 def test_daily_intake_survives_a_crash(feed):
@@ -79,10 +93,20 @@ def test_no_alert_is_lost_or_doubled_by_a_crash(feed):
 def test_a_late_return_does_not_bring_an_old_name_back(feed):
     raw = stream_returns(streams.track_provider_standings, feed)
     expected = ranking.entity_means(ranking.provider_standings(cleaning.clean_panel(raw)))
-    assert rows_of(feed.store.read(streams.STANDINGS, expected.columns)) == rows_of(expected)
+    assert rows_of(streams.read_standings(feed.store), *expected.columns) == rows_of(expected)
     assert ("AAA", "NEW") in rows_of(expected, "org_code", "org_name")
 
 
+def test_a_batch_writes_only_the_standings_that_it_changes(feed):
+    stored_rows = []
+    for batch in ([line(f"P{n}") for n in range(40)], [line("P1", 1)], [line("P1", 2)]):
+        deliver(feed, "monthly_returns", numbered(batch, "row_id"))
+        streams.track_provider_standings(feed, compact_every=3).awaitTermination()
+        stored_rows.append(feed.store.read(streams.STANDING_CHANGES).count())
+    assert stored_rows == [40, 41, 40]
+    assert rows_of(streams.read_standings(feed.store).where("months > 1"), "org_code", "months") == [("P1", 3)]
+
+
 def test_an_older_revision_is_counted_but_never_wins(feed):
     newer = line(att=None, revision_id=1, submitted_at=instant("2025-03-01"))
     older = line(att=900, revision_id=2, submitted_at=instant("2024-01-01"))
@@ -114,7 +138,7 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_wa
             deliver(feed, "monthly_returns", RETURNS[-1:])
             query.processAllAvailable()
             query.processAllAvailable()
-            assert rows_of(feed.store.read(NATIONAL), "total_attendances") == [(total,)]
+            assert rows_of(feed.store.read(streams.STREAMED_NATIONAL), "total_attendances") == [(total,)]
     finally:
         query.stop()
 
