@@ -1,10 +1,10 @@
 """Candidate search for a set similarity join by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
 Each set is embedded as 128 tokens, the winners of as many MinHash functions. A run starts with all sets in one bucket.
-A bucket samples ``1 / threshold`` token positions on average, and sets that share the token there form a child bucket,
-so a similar pair expects to stay together in at least one child while a dissimilar pair soon parts. Small buckets are
-compared by brute force, and so are those that splitting cannot shrink because their sets are all alike. Runs are
-repeated until the target recall is reached at the depth that the recursion really took.
+A bucket draws ``1 / threshold**k`` samples of ``k`` token positions, and sets that share a sample's tokens form a child
+bucket, so a similar pair expects to stay together in one child while a dissimilar pair soon parts. Small buckets are
+compared by brute force, and so are those that splitting cannot shrink because their sets are all alike. The others are
+split again. Runs are repeated until the target recall is reached at the depth that the recursion really took.
 """
 
 import math
@@ -24,9 +24,13 @@ EMBEDDING = "tokens array<int>, sketch binary, bits int"
 
 _TOKENS = 128
 _DENSITY_BITS = 16
-_EXPECTED_DEPTH = 3
-# A pair at the threshold fails the sketch test only if its sketches err by this many standard deviations.
-_SKETCH_MARGIN = 5
+# Every level costs a shuffle, and a single token is often shared through a common line. So a sample takes as many
+# tokens as leave each set in at most this number of children.
+_MOST_BRANCHES = 3.5
+# A bucket that is still large at this depth is compared by brute force.
+_DEEPEST = 8
+# The chances that a pair at the threshold shares so few tokens as to fail the sketch test, or to die out when split.
+_SKETCH_RISK, _BRANCHING_RISK = 1e-6, 2e-3
 
 
 def embed(elements: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -45,14 +49,13 @@ def embed(elements: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
 
 def expected_recall(threshold: float, depths: list[int]) -> float:
     """The chance that a pair exactly at the threshold shares a final bucket in one of some runs of these depths."""
-    shared = np.arange(_TOKENS + 1)
-    ways = np.array([float(math.comb(_TOKENS, n)) for n in shared])
-    missed = ways * threshold**shared * (1 - threshold) ** (_TOKENS - shared)
-    extra, branches = math.modf(1 / threshold)
-    for depth in depths:
+    shared, missed = np.arange(_TOKENS + 1), _chances_of_sharing(threshold)
+    for deepest in depths:
         survives = 1.0
-        for _ in range(depth):
-            child = survives * shared / _TOKENS
+        for depth in range(deepest, 0, -1):
+            n_tokens, n_samples = _branching(threshold, depth)
+            extra, branches = math.modf(n_samples)
+            child = survives * (shared / _TOKENS) ** n_tokens
             survives = 1 - (1 - child) ** branches * (1 - extra * child)
         missed *= 1 - survives
     return 1 - missed.sum()
@@ -66,12 +69,13 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_siz
     depths: list[int] = []
     small, links = [], []
     while expected_recall(threshold, depths) < recall:
-        likely = [max(depths, default=_EXPECTED_DEPTH)]
+        likely = [max(depths, default=1)]
         n_runs = next(n for n in count(1) if expected_recall(threshold, depths + likely * n) >= recall)
         roots = F.sequence(F.lit(len(depths)), F.lit(len(depths) + n_runs - 1)).cast("array<bigint>")
         members = sets.withColumn("path", F.explode(roots))
         for depth in count(1):
-            placed = _place(_split(members, threshold), threshold, bucket_size, work)
+            dense_from = 0.8 * threshold if depth < _DEEPEST else 0
+            placed = _place(_split(members, threshold, depth), dense_from, bucket_size, work)
             small.append(placed.where(F.col("fate") == "small").select("path", "node"))
             links.append(placed.where(F.col("fate") == "dense").select("node", "root"))
             unsettled = placed.where(F.col("fate") == "split")
@@ -81,7 +85,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_siz
             members = unsettled.select("path", "node").join(sets, "node")
 
     buckets = union_by_name(small).join(sets.select("node", "sketch"), "node")
-    compare = partial(_link_within_buckets, min_agreement=_sketch_cutoff(threshold) * _TOKENS)
+    compare = partial(_link_within_buckets, min_agreement=_fewest_shared(threshold, _SKETCH_RISK))
     compared = buckets.repartition("path").sortWithinPartitions("path").mapInArrow(compare, "node long, root long")
     return work.table(union_by_name([compared, *links]).distinct())
 
@@ -95,20 +99,38 @@ def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def _sketch_cutoff(threshold: float) -> float:
-    return threshold - _SKETCH_MARGIN * math.sqrt(threshold * (1 - threshold) / _TOKENS)
+def _chances_of_sharing(threshold: float) -> np.ndarray:
+    """For each number of tokens, the chance that a pair at the threshold shares exactly so many."""
+    shared = np.arange(_TOKENS + 1)
+    ways = np.array([float(math.comb(_TOKENS, n)) for n in shared])
+    return ways * threshold**shared * (1 - threshold) ** (_TOKENS - shared)
+
+
+def _fewest_shared(threshold: float, risk: float) -> int:
+    return max(int(np.searchsorted(np.cumsum(_chances_of_sharing(threshold)), risk)), 1)
+
+
+def _branching(threshold: float, depth: int) -> tuple[int, float]:
+    """The tokens in a sample, and the mean number of samples of a bucket.
+
+    Below the first level, buckets branch enough even for a pair whose tokens make it look less similar than it is.
+    Otherwise such pairs would die out, and the number of runs would grow quickly with the depth.
+    """
+    similarity = threshold if depth == 1 else _fewest_shared(threshold, _BRANCHING_RISK) / _TOKENS
+    n_tokens = max((n for n in range(1, _TOKENS // 4) if similarity**-n <= _MOST_BRANCHES), default=1)
+    return n_tokens, similarity**-n_tokens
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
+def _split(members: DataFrame, threshold: float, depth: int) -> DataFrame:
     """Move every set into the children of its bucket. A path's hash decides the sample, so all tasks agree on it."""
+    n_tokens, n_samples = _branching(threshold, depth)
     draw = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
-    position = F.pmod(F.hash("path", "branch"), F.lit(_TOKENS))
-    child = F.xxhash64("path", "branch", F.get("tokens", position))
-    branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + draw))))
-    return branches.select(child.alias("path"), "node", "bits")
+    sampled = (F.get("tokens", F.pmod(F.hash("path", "branch", F.lit(n)), F.lit(_TOKENS))) for n in range(n_tokens))
+    branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(n_samples + draw))))
+    return branches.select(F.xxhash64("path", "branch", *sampled).alias("path"), "node", "bits")
 
 
-def _place(members: DataFrame, threshold: float, bucket_size: int, work: Workspace) -> DataFrame:
+def _place(members: DataFrame, dense_from: float, bucket_size: int, work: Workspace) -> DataFrame:
     """The members that are not alone, each with its bucket's smallest node as ``root`` and its bucket's ``fate``.
 
     If a share ``p`` of a bucket's sets has a one-bit MinHash set, ``(2p - 1)**2`` estimates their mean similarity.
@@ -116,13 +138,13 @@ def _place(members: DataFrame, threshold: float, bucket_size: int, work: Workspa
     """
     shares = [F.sum(F.getbit("bits", F.lit(bit))) / F.count("*") for bit in range(_DENSITY_BITS)]
     similarity = sum((2 * share - 1) ** 2 for share in shares) / _DENSITY_BITS
-    fate = F.when(F.count("*") <= bucket_size, "small").when(similarity >= 0.8 * threshold, "dense").otherwise("split")
+    fate = F.when(F.count("*") <= bucket_size, "small").when(similarity >= dense_from, "dense").otherwise("split")
     buckets = members.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("root"), fate.alias("fate"))
     shared = work.table(buckets.where(F.col("n") > 1).drop("n"))
     return work.table(members.drop("bits").join(shared, "path"))
 
 
-def _link_within_buckets(batches: Batches, min_agreement: float) -> Batches:
+def _link_within_buckets(batches: Batches, min_agreement: int) -> Batches:
     """Compare the sketches in all buckets of a batch at once: rows one apart, then two apart, and so on."""
     for batch in whole_groups(batches, "path"):
         path = batch["path"].to_numpy()

@@ -24,7 +24,12 @@ _BLOCK_BYTES = 1 << 19
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, n_words: int = 5, recall: float = 0.9999, bucket_size: int = 256
+    docs: DataFrame,
+    threshold: float = 0.8,
+    n_words: int = 5,
+    recall: float = 0.9999,
+    bucket_size: int = 2048,
+    block_size: int = 256,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, identity, ``class_id``, ``n_links`` and ``is_first``.
 
@@ -32,7 +37,7 @@ def jaccard_join(
     more. Words are split at ASCII white space, with A-Z in lower case. No link is false, and one exactly at the
     threshold is found with probability ``recall``; closer ones more surely. ``n_links`` counts the other rows linked to
     this one, copies included. A class is a connected group, and ``class_id`` is the ``doc_id`` of its first document,
-    the one with the smallest id. Tasks compare about ``bucket_size`` sets with as many others at a time.
+    the one with the smallest id. A task compares up to ``bucket_size`` sketches, or two blocks of ``block_size`` texts.
 
     A text of fewer words is one shingle, so null, empty and blank texts are copies of each other. Repeated rows are
     copies and share ``is_first``. Null ids come last, so ``class_id`` is null only in a class without any id. Other
@@ -54,7 +59,7 @@ def jaccard_join(
         clustered = clusters.toDF("node", "cluster").join(sets, "node").hint("shuffle_hash")
         members = texts.join(clustered, IDENTITY).dropDuplicates(IDENTITY)
         members = work.table(members.select("node", "cluster", "copies", "n_shingles", "text"))
-        verified = count_links(members, threshold, n_words, bucket_size, work)
+        verified = count_links(members, threshold, n_words, block_size, work)
         classes = work.table(_classes(sets, verified, work))
         is_first = (F.col("rank") == F.col("minimum")).alias("is_first")
         class_id = F.col("minimum.doc_id").alias("class_id")

@@ -43,7 +43,7 @@ def test_large_groups_are_split_and_tiled_without_losing_a_link(spark, threshold
     texts += [prose(30, 2) + " " + prose(60, 100 + n // 2) + " end" * (n % 2) for n in range(120)]
     texts += [edited(words(200, 3), 1, n // 2) for n in range(100)]
     rows = list(enumerate(texts))
-    joined = jaccard_join(documents(spark, rows), threshold, n_words, bucket_size=16)
+    joined = jaccard_join(documents(spark, rows), threshold, n_words, bucket_size=16, block_size=16)
     assert_same_rows(joined.select("doc_id", "class_id", "n_links").collect(), plain_join(rows, threshold, n_words))
 
 
