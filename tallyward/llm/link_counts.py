@@ -89,7 +89,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "node", "copies", "text")
-        .repartition(*_TILE)
+        .repartitionByRange(*_TILE)
         .sortWithinPartitions(*_TILE, "node")
     )
 
