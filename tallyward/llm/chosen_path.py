@@ -8,6 +8,7 @@ split again. Runs are repeated until the target recall is reached at the depth t
 """
 
 import math
+from collections import Counter
 from functools import partial
 from itertools import count
 
@@ -50,14 +51,14 @@ def embed(elements: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
 def expected_recall(threshold: float, depths: list[int]) -> float:
     """The chance that a pair exactly at the threshold shares a final bucket in one of some runs of these depths."""
     shared, missed = np.arange(_TOKENS + 1), _chances_of_sharing(threshold)
-    for deepest in depths:
+    for deepest, n_runs in Counter(depths).items():
         survives = 1.0
         for depth in range(deepest, 0, -1):
             n_tokens, n_samples = _branching(threshold, depth)
             extra, branches = math.modf(n_samples)
             child = survives * (shared / _TOKENS) ** n_tokens
             survives = 1 - (1 - child) ** branches * (1 - extra * child)
-        missed *= 1 - survives
+        missed *= (1 - survives) ** n_runs
     return 1 - missed.sum()
 
 
