@@ -70,7 +70,9 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_siz
     depths: list[int] = []
     small, links = [], []
     while expected_recall(threshold, depths) < recall:
-        likely = [max(depths, default=1)]
+        # All pairs meet the same first samples, so bad luck there does not average out. Planning for a second level
+        # leaves a margin for that.
+        likely = [max([2, *depths])]
         n_runs = next(n for n in count(1) if expected_recall(threshold, depths + likely * n) >= recall)
         roots = F.sequence(F.lit(len(depths)), F.lit(len(depths) + n_runs - 1)).cast("array<bigint>")
         members = sets.withColumn("path", F.explode(roots))
