@@ -11,7 +11,7 @@ from tallyward.plans.joins import join_months
 from tallyward.plans.lineage import checkpoint
 from tallyward.plans.numbering import number_rows
 from tallyward.plans.shapes import side_by_side
-from tallyward.schema import LONG_WAITS, NATIONAL_RATE, RATE, row_identity
+from tallyward.schema import LOADING_ORDER, LONG_WAITS, NATIONAL_RATE, RATE, row_identity
 from tallyward.settings import DEFAULTS, Settings
 
 
@@ -21,13 +21,13 @@ def entity_subset(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def date_order(returns: DataFrame) -> list[str]:
-    """The columns that put returns in order of month, and then of loading."""
-    return ["date", *row_identity(returns)]
+    """The columns that put returns in order of month, and then of loading as far as that is known."""
+    return ["date", *(name for name in LOADING_ORDER if name in returns.columns)]
 
 
 def focus_and_national(panel: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """The inputs of the comparisons below from one scan, in which each focus return is a group of its own."""
-    compared = F.struct(*date_order(panel), "org_code", RATE, "total_attendances")
+    compared = F.struct(*row_identity(panel), "date", "org_code", RATE, "total_attendances")
     own = F.when(F.col("org_code") == settings.focus_code, compared).alias("own")
     groups = checkpoint(panel.groupBy("date", own).agg(*activity_sums()))
     return groups.where(F.col("own").isNotNull()).select("own.*"), added_up(groups)

@@ -31,6 +31,7 @@ FILE_HEADERS = {
 RETURN_COLUMNS = tuple(FILE_HEADERS.values())
 IDENTIFIERS = ("org_code", "parent_org", "org_name")
 MEASURES = tuple(name for name in RETURN_COLUMNS if name not in ("period", *IDENTIFIERS))
+LOADING_ORDER = ("row_id", "file_name", "record_no")
 TEXT_COLUMNS = ("period", *IDENTIFIERS, "source_file", "file_name")
 
 # Booked appointments are carried through cleaning but belong to no total.
@@ -72,7 +73,7 @@ def row_identity(returns: DataFrame) -> list[str]:
 
     Returns from a table carry ``row_id``; returns read from files carry ``file_name`` and ``record_no``.
     """
-    columns = [name for name in ("row_id", "file_name", "record_no") if name in returns.columns]
+    columns = [name for name in LOADING_ORDER if name in returns.columns]
     if not columns:
         raise ValueError("returns need a row_id column, or file_name and record_no columns")
     return columns
