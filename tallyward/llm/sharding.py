@@ -20,6 +20,8 @@ from tallyward.session import parallelism
 _TEXT_BITS, _ID_BITS = 42, 20
 _KEY_BITS = _TEXT_BITS + _ID_BITS
 _PROBE_BITS = 8
+# What a row weighs in a task beyond its text, so that many empty texts count as a load too.
+_ROW_OVERHEAD = 256
 
 
 class Probe(NamedTuple):
@@ -49,18 +51,17 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, seed
     with workspace(docs.sparkSession, "sharding") as work:
         weights = work.table(docs.select(key, size))
         [cells] = _probe(weights, [Probe(0, 0, 0)], _KEY_BITS, cell_bits).values()
-        splitters = _find_splitters(weights, cells, cell_bits, n_shards, tolerance)
+        shards = _find_splitters(weights, cells, cell_bits, n_shards, tolerance)
+        # The first pass cannot see into a large group of copies. A second search cuts such groups into task loads.
+        tasks = _find_splitters(weights, cells, cell_bits, 2 * parallelism(docs.sparkSession), 0.25, _ROW_OVERHEAD)
 
-    # Rows are numbered within the cells of the first pass, whose counts are known, so no task sorts a whole shard.
-    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id", "row.text")) - 1
-    rank = F.get(array_literal([cell.rows for cell in cells], "bigint"), "cell") + in_cell
-    starts = array_literal([splitter.key for splitter in splitters], "bigint")
-    first_ranks = array_literal([0, *(splitter.rows for splitter in splitters)], "bigint")
+    # Rows are numbered between neighbouring probes, whose counts are known, so no task sorts a whole shard.
+    ranges = sorted({*cells, *tasks})
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text")) - 1
     placed = (
         packed(docs, key, size)
-        .withColumn("cell", F.shiftright("key", cell_bits).cast("int"))
-        .withColumn("shard", F.size(F.filter(starts, lambda start: start <= F.col("key"))))
-        .withColumn("slot", rank - F.get(first_ranks, "shard"))
+        .withColumns({"range": _last_reached(ranges), "shard": _last_reached(shards)})
+        .withColumn("slot", _rows_below(ranges, "range") + in_range - _rows_below(shards, "shard"))
     )
     row = F.col("row")
     for name in ("size", "shard", "slot"):
@@ -80,28 +81,49 @@ def _sort_key(seed: int) -> Column:
     return F.shiftleft(text_hash, _ID_BITS) + id_hash
 
 
-def _find_splitters(weights: DataFrame, cells: list[Probe], bits: int, n_shards: int, tolerance: float) -> list[Probe]:
-    """The first probe of every shard but the first. ``cells`` are probes over all keys, ``2**bits`` apart."""
-    mean = cells[-1].bytes / n_shards
-    largest = weights.agg(F.max("size")).first()[0] or 0
-    unsettled, splitters = dict.fromkeys(range(1, n_shards), cells), []
+def _last_reached(probes: list[Probe]) -> Column:
+    """The index of the last of some ordered probes that is not above the row's key, by binary search."""
+    keys = array_literal([probe.key for probe in probes], "bigint")
+    steps = array_literal([1 << bit for bit in reversed(range(len(probes).bit_length()))], "int")
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(keys, index + step) <= F.col("key"), index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _rows_below(probes: list[Probe], index: str) -> Column:
+    return F.get(array_literal([probe.rows for probe in probes], "bigint"), index)
+
+
+def _find_splitters(
+    weights: DataFrame, cells: list[Probe], bits: int, n_parts: int, tolerance: float, row_overhead: int = 0
+) -> list[Probe]:
+    """The first probe of each of ``n_parts`` of near-equal load. ``cells`` cover all keys, ``2**bits`` apart."""
+
+    def load(probe: Probe) -> int:
+        return probe.bytes + row_overhead * probe.rows
+
+    mean = load(cells[-1]) / n_parts
+    largest = (weights.agg(F.max("size")).first()[0] or 0) + row_overhead
+    unsettled, splitters = dict.fromkeys(range(1, n_parts), cells), cells[:1]
     while True:
         # Probes closer than this would fall between copies of one text, which is worth avoiding.
         slack = max(tolerance * mean, largest / 2 if bits <= _ID_BITS else 0)
         gaps = {}
-        for shard, probes in unsettled.items():
-            ideal = shard * mean
-            below = bisect_right(probes, ideal, key=lambda probe: probe.bytes) - 1
-            nearest = min(probes[below : below + 2], key=lambda probe: abs(probe.bytes - ideal))
-            if abs(nearest.bytes - ideal) <= slack or not bits:
+        for part, probes in unsettled.items():
+            ideal = part * mean
+            below = bisect_right(probes, ideal, key=load) - 1
+            nearest = min(probes[below : below + 2], key=lambda probe: abs(load(probe) - ideal))
+            if abs(load(nearest) - ideal) <= slack or not bits:
                 splitters.append(nearest)
             else:
-                gaps[shard] = probes[below]
+                gaps[part] = probes[below]
         if not gaps:
             return sorted(splitters)
         finer = max(bits - _PROBE_BITS, _ID_BITS if bits > _ID_BITS else 0)
         refined = _probe(weights, list(set(gaps.values())), bits, finer)
-        unsettled, bits = {shard: refined[gap] for shard, gap in gaps.items()}, finer
+        unsettled, bits = {part: refined[gap] for part, gap in gaps.items()}, finer
 
 
 def _probe(weights: DataFrame, gaps: list[Probe], bits: int, finer: int) -> dict[Probe, list[Probe]]:

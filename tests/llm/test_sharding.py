@@ -1,9 +1,11 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.llm.sharding import assign_shards, write_shards
+from tallyward.session import configured
 from tests.comparing import rows_of
 from tests.llm.corpus import awkward_rows, documents, prose
 
@@ -30,6 +32,15 @@ def test_bytes_are_even_although_a_third_of_the_rows_are_copies(spark, n_shards)
     assert all(abs(total - sum(totals) / n_shards) <= largest for total in totals)
 
 
+@pytest.mark.parametrize("copied", [None, prose(30, 0)])
+def test_a_large_group_of_copies_is_spread_over_tasks(spark, copied):
+    docs = documents(spark, [(n, prose(30, n) if n % 2 else copied) for n in range(3000)])
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks):
+        tasks = Counter(task for task, _ in assign_shards(docs, 2).select(F.spark_partition_id(), "slot").collect())
+    assert max(tasks.values()) < 400
+
+
 def test_small_groups_of_copies_stay_together_whatever_the_partitioning(spark):
     docs = documents(spark, [(n, prose(10, n // 3)) for n in range(900)] + [(900, prose(60, 900))])
     sharded = assign_shards(docs, 8)
