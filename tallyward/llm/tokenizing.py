@@ -1,8 +1,8 @@
 """Turning texts into token ids, with each distinct word encoded only once per worker."""
 
-import json
 import os
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Container, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -15,6 +15,8 @@ from tallyward.llm.arrays import (
     NOT_SPACE,
     Batches,
     Lists,
+    as_bytes,
+    binary_array,
     hash_values,
     offsets_of,
     split_words,
@@ -87,7 +89,9 @@ class TextEncoder:
         self._plain_text = plain_text
         self._cache: WordCache | None = None
         tokenizer = self._tokenizer()
-        self._by_word = _discards_white_space(tokenizer, json.loads(self._definition))
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._by_word = set(added).isdisjoint(string.whitespace) and _discards_white_space(tokenizer)
+        self._marks = [mark for mark in string.punctuation if mark not in added and _ends_words(tokenizer, mark)]
         self.end_id = end_id
         self.id_type = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
 
@@ -97,8 +101,19 @@ class TextEncoder:
             tokenizer = self._tokenizer()
             self._cache = WordCache(lambda words: _encode_each(tokenizer, words))
         for block in text_blocks(batches, _BLOCK_BYTES):
-            words, offsets = split_words(block["text"], NOT_SPACE if self._by_word else b"\1" * 256)
-            yield block, *self._cache.encode_texts(words, offsets, self.end_id)
+            yield block, *self._cache.encode_texts(*self._words(block["text"]), self.end_id)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut at white space and where a mark ends a word, so that "end," and "end." are no new words after "end"."""
+        if not self._by_word:
+            return split_words(texts, b"\1" * 256)
+        words, offsets = split_words(texts, NOT_SPACE)
+        data, bounds = as_bytes(words)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = _is_among(data[:-1], string.ascii_letters) & _is_among(data[1:], self._marks)
+        begins[bounds] = True
+        starts = np.flatnonzero(begins)
+        return binary_array(data, starts), np.searchsorted(starts, bounds[offsets])
 
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -116,10 +131,23 @@ def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Lists:
     return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.fromiter(map(len, ids), np.int64))
 
 
-def _discards_white_space(tokenizer: Tokenizer, definition: dict) -> bool:
-    """Whether white space only separates words: it gives no ids, changes none and is in no added token."""
+def _is_among(data: np.ndarray, characters: Container[str]) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
+def _encodes_as_parts(tokenizer: Tokenizer, text: str, parts: list[str]) -> bool:
+    ids, offsets = _encode_each(tokenizer, pa.array([text, *parts]))
+    return np.array_equal(ids[: offsets[1]], ids[offsets[1] :])
+
+
+def _discards_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether white space only separates words: it gives no ids and changes none."""
     words = ["The", "year's", "12", "naïve,", "(", "words", "end."]
     spaced = "".join(space + word for space, word in zip(["\n", " ", "  ", "\t", "\r\n", "\v", "\f"], words))
-    ids, offsets = _encode_each(tokenizer, pa.array([spaced, *words]))
-    unspaced_tokens = all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-    return unspaced_tokens and np.array_equal(ids[: offsets[1]], ids[offsets[1] :])
+    return _encodes_as_parts(tokenizer, spaced, words)
+
+
+def _ends_words(tokenizer: Tokenizer, mark: str) -> bool:
+    """Whether the tokenizer starts afresh at a punctuation mark that follows a letter."""
+    examples = [["it", f"{mark}s"], ["The", mark], ["e", f"{mark}g"], ["word", f"{mark}{mark}1"]]
+    return all(_encodes_as_parts(tokenizer, "".join(parts), parts) for parts in examples)

@@ -1,3 +1,5 @@
+import random
+import string
 import struct
 import zlib
 from itertools import accumulate, pairwise
@@ -46,6 +48,16 @@ def test_records_hold_the_ids_of_the_tokenizer_in_order_of_id(spark, tmp_path, t
     assert_same_rows(read_records(spark, folder).drop("file").collect(), expected)
 
 
+def test_cutting_at_white_space_and_marks_changes_no_id():
+    rng = random.Random(1)
+    parts = [*string.punctuation, *string.whitespace, *"abstT12éΣ\u0301\u0338\xa0", "re", "ll", "<|endoftext|>"]
+    texts = ["".join(rng.choices([*parts, *"aes" * 9], k=rng.randrange(30))) for _ in range(5000)]
+    path = tokenizer_file(WORD_TOKENIZER)
+    library, encoder = Tokenizer.from_file(path), TextEncoder(path, 2)
+    [(_, ids, offsets)] = encoder.encode_blocks([pa.record_batch({"text": texts})])
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [library.encode(text).ids + [2] for text in texts]
+
+
 def test_the_bytes_on_disk_and_damage_to_them(spark, tmp_path):
     folder = written(spark, [(7, None)], tmp_path)
     [records], [index] = tmp_path.glob("*.records"), tmp_path.glob("*.index")
