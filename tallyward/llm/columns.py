@@ -25,6 +25,11 @@ def identity() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(0)).alias("id"), version.alias("version")]
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Each row's identity and ``text``."""
+    return docs.select(*identity(), "text")
+
+
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     """Each document as one struct ``row`` beside ``columns``, so that no name of the caller's can clash."""
     return docs.select(F.struct("*").alias("row"), *columns)
@@ -37,14 +42,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def merged_spans(start: str, end: str) -> Column:
     """Aggregate half-open ranges into an ordered array of the maximal ``(start, end)`` runs that they cover."""
+    return united_spans(F.collect_list(start), F.collect_list(end))
+
+
+def united_spans(starts: Column, ends: Column) -> Column:
+    """As :func:`merged_spans`, for the ranges of one row, given as arrays of their starts and ends."""
 
     def runs(edges: Column) -> Column:
         opening = F.filter(edges.starts, lambda at, i: F.coalesce(F.get(edges.ends, i - 1) < at, F.lit(True)))
         closing = F.filter(edges.ends, lambda at, i: F.coalesce(F.get(edges.starts, i + 1) > at, F.lit(True)))
         return F.zip_with(opening, closing, lambda first, stop: F.struct(first.alias("start"), stop.alias("end")))
 
-    starts, ends = F.sort_array(F.collect_list(start)), F.sort_array(F.collect_list(end))
-    return let(F.struct(starts.alias("starts"), ends.alias("ends")), runs)
+    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), runs)
 
 
 def span_length(spans: Column) -> Column:

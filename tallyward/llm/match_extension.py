@@ -27,7 +27,7 @@ from tallyward.llm.arrays import (
     run_starts,
     whole_groups,
 )
-from tallyward.llm.columns import IDENTITY, broadcast_if_small, identity, let
+from tallyward.llm.columns import IDENTITY, broadcast_if_small, let
 from tallyward.llm.suffix_index import DEPTH, PLACE
 from tallyward.llm.workspace import Workspace
 from tallyward.plans.shapes import union_by_name
@@ -42,12 +42,12 @@ _PIECES = ", ".join(f"{name} long" for name in _NUMBERS) + ", context binary"
 _PIECE = np.dtype([(name, np.int64) for name in (*_NUMBERS, "at")])
 
 
-def repeated_windows(docs: DataFrame, matches: DataFrame, length: int, crowd: int, work: Workspace) -> DataFrame:
+def repeated_windows(texts: DataFrame, matches: DataFrame, length: int, crowd: int, work: Workspace) -> DataFrame:
     """The ranges of window starts, from ``first`` to ``last``, whose ``length`` bytes also start somewhere else.
 
     No task gathers a group of more than ``crowd`` pieces.
     """
-    pieces = _numbered(_pieces(docs, matches, length), work)
+    pieces = _numbered(_pieces(texts, matches, length), work)
     settled, small_groups = [], []
     while True:
         widest = F.max_by("serial", F.col("last") - F.col("first")).alias("serial")
@@ -68,7 +68,7 @@ def repeated_windows(docs: DataFrame, matches: DataFrame, length: int, crowd: in
     return union_by_name(table.select(*WINDOWS) for table in settled)
 
 
-def _pieces(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
+def _pieces(texts: DataFrame, matches: DataFrame, length: int) -> DataFrame:
     places = matches.groupBy(*IDENTITY).agg(F.collect_set(F.struct("anchor", "first", "last")).alias("places"))
 
     def piece(data: Column, place: Column) -> Column:
@@ -79,7 +79,7 @@ def _pieces(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:
         )
 
     cut = let(F.col("text").cast("binary"), lambda data: F.transform("places", lambda place: piece(data, place)))
-    return docs.select(*identity(), "text").join(places.hint("shuffle_hash"), IDENTITY).select(*IDENTITY, F.inline(cut))
+    return texts.join(places.hint("shuffle_hash"), IDENTITY).select(*IDENTITY, F.inline(cut))
 
 
 def _numbered(pieces: DataFrame, work: Workspace) -> DataFrame:

@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.columns import IDENTITY, identity, let, merged_spans, packed, span_length, whole_text
+from tallyward.llm.columns import (
+    IDENTITY,
+    identified,
+    identity,
+    let,
+    merged_spans,
+    packed,
+    span_length,
+    united_spans,
+    whole_text,
+)
 from tallyward.llm.match_extension import WINDOWS, repeated_windows
-from tallyward.llm.suffix_index import SuffixIndex, sample_suffixes
-from tallyward.llm.workspace import workspace
+from tallyward.llm.suffix_index import DEPTH, SuffixIndex, sample_suffixes
+from tallyward.llm.word_codes import CODE_BYTES, coded_texts, in_bytes, in_words
+from tallyward.llm.workspace import Workspace, workspace
 from tallyward.plans.lineage import stage
 
 
@@ -17,18 +28,20 @@ def repeated_spans(docs: DataFrame, length: int = 400, n_batches: int = 4, crowd
     or another. Documents enter the index in ``n_batches`` batches, and groups of more than ``crowd`` matching suffixes
     are split across tasks; the result depends on neither.
     """
-    spark = docs.sparkSession
-    with workspace(spark, "suffix-index") as work:
-        batch = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_batches))
-        suffixes = work.table(sample_suffixes(docs, length).withColumn("batch", batch), "batch")
-        index = SuffixIndex(spark, work.new_path())
-        for number in range(n_batches):
-            index.add(suffixes.where(F.col("batch") == number))
+    with workspace(docs.sparkSession, "suffix-index") as work:
+        return _covered(identified(docs), length, n_batches, crowd, work)
 
-        periodic = suffixes.where(F.col("head").isNull()).select(*WINDOWS)
-        windows = repeated_windows(docs, index.matches(), length, crowd, work).unionByName(periodic)
-        covered = windows.withColumn("end", F.col("last") + length)
-        return stage(covered.groupBy(*IDENTITY).agg(merged_spans("first", "end").alias("spans")), "repeated-spans")
+
+def repeated_word_spans(docs: DataFrame, n_words: int, n_batches: int = 4, crowd: int = 256) -> DataFrame:
+    """As :func:`repeated_spans`, but counted in words: the runs that lie in ``n_words`` words which occur twice.
+
+    The index is built over the codes of the words, so neither their lengths nor the white space between them matter.
+    """
+    if n_words * CODE_BYTES < DEPTH:
+        raise ValueError(f"a repeat must have at least {DEPTH // CODE_BYTES} words")
+    with workspace(docs.sparkSession, "word-suffix-index") as work:
+        covered = _covered(work.table(coded_texts(docs)), n_words * CODE_BYTES, n_batches, crowd, work)
+    return covered.withColumn("spans", in_words(F.col("spans")))
 
 
 def find_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4, crowd: int = 256) -> DataFrame:
@@ -49,11 +62,12 @@ def find_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4, crowd:
     )
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4, n_words: int | None = None) -> DataFrame:
     """The documents with the spans of :func:`find_repeats` cut from their ``text``, and other columns unchanged.
 
-    A character that a span covers in part goes too, so texts stay valid UTF-8. A document that consists of repeats
-    alone is dropped. Texts without a repeat, null ones included, stay as they are.
+    With ``n_words``, the :func:`repeated_word_spans` go as well, however few bytes they have. Both kinds are judged on
+    the input. A character that a span covers in part goes too, so texts stay valid UTF-8. A document that consists of
+    repeats and white space alone is dropped. Texts without a repeat, null and blank ones included, stay as they are.
     """
 
     def whole_characters(part: Column) -> Column:
@@ -61,15 +75,34 @@ def cut_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4) -> DataF
         return F.when(F.is_valid_utf8(part), part).otherwise(mended)
 
     text, untouched = F.col("row.text"), F.size("spans") == 0
+    rows = _with_spans(packed(docs, *identity()), repeated_spans(docs, length, n_batches))
+    if n_words is not None:
+        rows = _with_spans(rows.withColumnRenamed("spans", "byte_spans"), repeated_word_spans(docs, n_words, n_batches))
+        rows = rows.select("row", F.concat("byte_spans", in_bytes(text, F.col("spans"))).alias("spans"))
+        rows = rows.withColumn("spans", united_spans(F.col("spans.start"), F.col("spans.end")))
     rest = F.array_join(F.transform(_between_spans(text.cast("binary"), F.col("spans")), whole_characters), "")
+    # Behind a generator the rest is worked out once; a plain column would be inlined into the filter as well.
     return (
-        _with_spans(packed(docs, *identity()), repeated_spans(docs, length, n_batches))
-        .where(untouched | (span_length(F.col("spans")) < F.octet_length(text)))
-        .select(F.col("row").withField("text", F.when(untouched, text).otherwise(rest)).alias("row"))
+        rows.select("row", F.explode(F.array(F.when(~untouched, rest))).alias("rest"))
+        .where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
+        .select(F.col("row").withField("text", F.coalesce("rest", text)).alias("row"))
         .select("row.*")
     )
 
 
+def _covered(texts: DataFrame, length: int, n_batches: int, crowd: int, work: Workspace) -> DataFrame:
+    batch = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_batches))
+    suffixes = work.table(sample_suffixes(texts, length).withColumn("batch", batch), "batch")
+    index = SuffixIndex(texts.sparkSession, work.new_path())
+    for number in range(n_batches):
+        index.add(suffixes.where(F.col("batch") == number))
+
+    periodic = suffixes.where(F.col("head").isNull()).select(*WINDOWS)
+    windows = repeated_windows(texts, index.matches(), length, crowd, work).unionByName(periodic)
+    covered = windows.withColumn("end", F.col("last") + length)
+    return stage(covered.groupBy(*IDENTITY).agg(merged_spans("first", "end").alias("spans")), "repeated-spans")
+
+
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.join(spans.hint("shuffle_hash"), IDENTITY, "left").withColumn("spans", F.coalesce("spans", F.array()))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import GOLDEN, Batches, as_bytes, binary_array, merge_ranges, run_starts, runs, text_blocks
-from tallyward.llm.columns import IDENTITY, identity
+from tallyward.llm.columns import IDENTITY
 from tallyward.paths import SharedPath
 from tallyward.plans.shapes import union_by_name
 from tallyward.session import configured, parallelism
@@ -40,16 +40,16 @@ _WINDOWS_AT_ONCE = 1 << 15
 _OFFSET_BITS = 24
 
 
-def sample_suffixes(docs: DataFrame, length: int) -> DataFrame:
+def sample_suffixes(texts: DataFrame, length: int) -> DataFrame:
     """The place and ``head`` (first 64 bytes) of the suffixes that stand for all windows of ``length`` bytes.
 
-    Text that repeats itself at a short period would elect an anchor in every period. Its windows are known to be
-    repeats without an index, and are returned as rows with a null head.
+    ``texts`` holds identities and a ``text``, which may be binary. Text that repeats itself at a short period would
+    elect an anchor in every period. Its windows are known to be repeats, and are returned as rows with a null head.
     """
     if not DEPTH <= length <= _WINDOWS_AT_ONCE:
         raise ValueError(f"the repeat length must be between {DEPTH} and {_WINDOWS_AT_ONCE} bytes")
-    texts = docs.where(F.octet_length("text") >= length).select(*identity(), "text")
-    return texts.mapInArrow(partial(_sample, length=length), f"{_PLACE_TYPE}, head binary")
+    long_enough = texts.where(F.octet_length("text") >= length)
+    return long_enough.mapInArrow(partial(_sample, length=length), f"{_PLACE_TYPE}, head binary")
 
 
 class SuffixIndex:

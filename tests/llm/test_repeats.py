@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.llm import suffix_index
-from tallyward.llm.repeats import cut_repeats, find_repeats
+from tallyward.llm.columns import identified
+from tallyward.llm.repeats import cut_repeats, find_repeats, repeated_word_spans
 from tallyward.llm.suffix_index import PLACE, SuffixIndex, sample_suffixes
 from tallyward.plans.lineage import stage
 from tests.comparing import assert_same_rows, rows_of
@@ -26,6 +27,22 @@ def plain_repeats(rows, length):
         yield doc_id, len(data), spans, sum(covered), bytes(byte for byte, gone in zip(data, covered) if not gone)
 
 
+def plain_cut(rows, length, n_words):
+    texts = [(text or "").encode() for _, text in rows]
+    words = [list(re.finditer(rb"\S+", data)) for data in texts]
+    spelled = [data.split() for data in texts]
+    windows = [[hash(tuple(own[at : at + n_words])) for at in range(len(own) - n_words + 1)] for own in spelled]
+    seen = Counter(window for own in windows for window in own)
+    for row, data, places, own, (_, _, spans, *_) in zip(rows, texts, words, windows, plain_repeats(rows, length)):
+        spans += [(places[at].start(), places[at + n_words - 1].end()) for at, key in enumerate(own) if seen[key] > 1]
+        gone = {at for start, end in spans for at in range(start, end)}
+        rest = bytes(byte for at, byte in enumerate(data) if at not in gone)
+        if not spans:
+            yield row
+        elif rest.strip():
+            yield row[0], rest.decode(errors="ignore")
+
+
 def letters(n, seed):
     return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=n))
 
@@ -56,7 +73,7 @@ def test_edited_copies_and_a_passage_in_many_documents(spark, length, n_batches,
 
 def test_levels_merge_like_a_binary_counter_and_survive_a_failed_batch(spark, tmp_path, monkeypatch):
     rows = [(n, prose(40, n) + " " + prose(60, 100 + n % 7)) for n in range(12)]
-    suffixes = stage(sample_suffixes(documents(spark, rows), 100), "suffixes")
+    suffixes = stage(sample_suffixes(identified(documents(spark, rows)), 100), "suffixes")
     sizes = []
     for batch in range(4):
         index = SuffixIndex(spark, str(tmp_path / "the index"), buckets=3)
@@ -78,5 +95,23 @@ def test_cutting_leaves_valid_text_and_other_columns(spark):
     assert rows_of(cut_repeats(documents(spark, rows), n_batches=1)) == rows_of(documents(spark, expected))
 
 
+def test_passages_of_many_short_words_are_cut_whatever_their_spacing(spark):
+    enough, too_few, common = (" ".join(letters(n, seed)) for seed, n in enumerate([51, 50, 70]))
+    unspaced, rewrapped = letters(420, 4), common.replace(" ", " \r\n", 30)
+    texts = [f"één {enough} twee", f"{enough}\tdrie", f" {enough}\n", f"one {too_few} two", f"three {too_few} four"]
+    texts += [f"<{unspaced}> {rewrapped} end", f"[{unspaced}] then {common} and {enough}", "ho " * 51, "ha " * 52 + "!"]
+    texts += [f"first{n} {common} {n}last" for n in range(300)]
+    rows = [*enumerate(texts), *awkward_rows()]
+    expected = list(plain_cut(rows, 400, 51))
+    assert expected[:4] == [(0, "één  twee"), (1, "\tdrie"), rows[3], rows[4]]
+    cut = cut_repeats(documents(spark, rows), n_batches=2, n_words=51)
+    assert_same_rows(cut.collect(), documents(spark, expected).collect())
+
+
+def test_repeats_of_too_few_words_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 16 words"):
+        repeated_word_spans(documents(spark, []), n_words=15)
+
+
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, []), n_batches=2).isEmpty()
