@@ -29,8 +29,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice, drop what that leaves empty, and recount ``n_chars``."""
-    return cut_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut out all passages of 400 bytes or of over 50 words that occur twice, and recount ``n_chars``.
+
+    Documents that this leaves blank go. Null and empty texts stay, and repeated rows are repeats of each other.
+    """
+    return cut_repeats(docs, length=400, n_words=51).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
