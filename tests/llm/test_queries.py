@@ -82,17 +82,19 @@ def test_texts_come_through_sharding_unchanged(spark, data_dir, texts):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    passage, quotation = prose(90, 50), prose(12, 51)
+    passage, quotation, brief = prose(90, 50), prose(12, 51), " ".join(map(str, range(1000, 1051)))
     clean = [(n, prose(150, n)) for n in range(20)]
-    # Junk, a copy, a near copy, a quotation and two texts that share a passage, all made up for the test.
+    # Junk, a copy, a near copy, a quotation and texts that share a long or a brief passage, all made up for the test.
     planted = [(30, prose(150, 30).replace(" ", "### ")), (31, prose(150, 1)), (32, prose(148, 2))]
     planted += [(33, f"{prose(150, 33)} {quotation}")]
     planted += [(34, f"{prose(150, 34)}:{passage}"), (35, f"{prose(150, 35)};{passage}")]
+    planted += [(n, f"{prose(150, n)} {brief}") for n in (36, 37)]
     folder = write_corpus(spark, tmp_path, clean + planted + awkward_rows(), [(1, quotation)])
     result = corpus_pipeline.run(spark, folder)
 
     long_enough = {row for row in awkward_rows() if len(row[1] or "") > 400}
     kept = [*clean, *long_enough, (34, f"{prose(150, 34)}:"), (35, f"{prose(150, 35)};")]
+    kept += [(n, f"{prose(150, n)} ") for n in (36, 37)]
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
     expected = [(doc_id, text, library.encode(text, add_eos=True)) for doc_id, text in kept]
     assert_same_rows(rows_of(result, "doc_id", "text", "ids"), expected)
