@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyward.llm.arrays import NOT_SPACE, Batches, binary_array, hash_values, split_words, text_blocks
 from tallyward.llm.columns import IDENTITY, identified
 
-CODE_BYTES = 4
+# Half of a code is padding. Longer windows elect fewer anchors and zeros compress away, which halves the index.
+CODE_BYTES = 8
 
 _BLOCK_BYTES = 1 << 19
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -41,7 +42,7 @@ def in_bytes(text: Column, spans: Column) -> Column:
 def _code(batches: Batches) -> Batches:
     for block in text_blocks(batches, _BLOCK_BYTES):
         words, offsets = split_words(block["text"], NOT_SPACE)
-        codes = binary_array(hash_values(words).astype(f"<u{CODE_BYTES}"), offsets * CODE_BYTES)
+        codes = binary_array((hash_values(words) >> 32).astype(f"<u{CODE_BYTES}"), offsets * CODE_BYTES)
         yield block.select(IDENTITY).append_column("text", codes)
 
 

@@ -109,8 +109,8 @@ def test_passages_of_many_short_words_are_cut_whatever_their_spacing(spark):
 
 
 def test_repeats_of_too_few_words_are_refused(spark):
-    with pytest.raises(ValueError, match="at least 16 words"):
-        repeated_word_spans(documents(spark, []), n_words=15)
+    with pytest.raises(ValueError, match="at least 8 words"):
+        repeated_word_spans(documents(spark, []), n_words=7)
 
 
 def test_an_empty_table(spark):
