@@ -19,6 +19,7 @@ from tallyward.llm.suffix_index import DEPTH, SuffixIndex, sample_suffixes
 from tallyward.llm.word_codes import CODE_BYTES, coded_texts, in_bytes, in_words
 from tallyward.llm.workspace import Workspace, workspace
 from tallyward.plans.lineage import stage
+from tallyward.plans.shapes import evaluate_once
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, n_batches: int = 4, crowd: int = 256) -> DataFrame:
@@ -81,9 +82,8 @@ def cut_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4, n_words:
         rows = rows.select("row", F.concat("byte_spans", in_bytes(text, F.col("spans"))).alias("spans"))
         rows = rows.withColumn("spans", united_spans(F.col("spans.start"), F.col("spans.end")))
     rest = F.array_join(F.transform(_between_spans(text.cast("binary"), F.col("spans")), whole_characters), "")
-    # Behind a generator the rest is worked out once; a plain column would be inlined into the filter as well.
     return (
-        rows.select("row", F.explode(F.array(F.when(~untouched, rest))).alias("rest"))
+        evaluate_once(rows.select("row", F.when(~untouched, rest).alias("rest")), "rest")
         .where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
         .select(F.col("row").withField("text", F.coalesce("rest", text)).alias("row"))
         .select("row.*")
