@@ -19,6 +19,11 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and name it when it is whole, so that a task can safely be run again."""
     files, path = FileSystem.from_uri(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(draft) as stream:
-        yield stream
+    stream = files.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, path)
