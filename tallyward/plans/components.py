@@ -18,6 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one type. Direction and repeats do not matter.
     """
     edges = checkpoint(_downward(links))
+    # In a dense group every node has many links. A small star leaves about one each, before any pass doubles them.
+    edges = checkpoint(_small_star(edges))
     while not _are_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     roots = edges.select("low", "low").toDF("high", "low").distinct()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.operators import ranking
-from tallyward.plans import lineage
+from tallyward.plans import components, lineage
 from tallyward.plans.components import connected_components
 from tallyward.plans.joins import salted_join
 from tallyward.plans.numbering import number_rows
@@ -140,3 +140,18 @@ def test_parsing_is_not_copied_into_filters(plan_of):
 def test_generated_code_stays_within_reach_of_the_jit(plan_of, name):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
     assert max(map(int, sizes)) < LARGEST_METHOD_THE_JIT_COMPILES
+
+
+def test_a_dense_group_is_thinned_before_its_links_are_doubled(spark, monkeypatch):
+    doubled, both_ways = [], components._both_ways
+
+    def counted(edges):
+        doubled.append(edges.count())
+        return both_ways(edges)
+
+    monkeypatch.setattr(components, "_both_ways", counted)
+    rng = random.Random(1)
+    links = [(node, hub) for node in range(10, 500) for hub in rng.sample(range(10), 6)]
+    found = connected_components(spark.createDataFrame(links, "one long, other long"))
+    assert_same_rows(found.collect(), [(node, 0) for node in range(500)])
+    assert max(doubled) < 550
