@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.jobs.tables import FOCUS, NATIONAL, PANEL, publish_tables
+from tallyward.jobs.tables import FOCUS, NATIONAL, PANEL, by_month, publish_tables
 from tallyward.operators import cleaning, intake
 from tallyward.operators.focus import entity_vs_national
 from tallyward.operators.national import national_headline
@@ -44,7 +44,7 @@ def prepare_returns(input_folder: str, store: Store, settings: Settings = DEFAUL
         run_together(
             spark,
             lambda: store.publish_all(_intake_reports(triaged, files, settings)),
-            lambda: publish_tables(store, with_unknown_measures(accepted, settings), settings),
+            lambda: publish_tables(store, by_month(with_unknown_measures(accepted, settings)), settings),
         )
     run_together(
         spark,
