@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.paths import SharedPath
+from tallyward.plans.in_place import write_partitioned
 from tallyward.plans.lineage import scratch_folder
 from tallyward.session import configured, parallelism
 from tallyward.sources.archive import unpack_files
@@ -21,7 +22,7 @@ def replay_rows(rows: DataFrame, stream: Stream, feed: Feed, deliveries: int = 3
     spark = rows.sparkSession
     waiting, inbox = SharedPath(spark, scratch_folder(spark, "deliveries")), SharedPath(spark, feed.inbox)
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.parquet(str(waiting), "append", "delivery")
+    write_partitioned(dealt, str(waiting), "delivery")
     if not waiting.count("delivery=*"):
         rows.write.parquet(str(waiting / "delivery=0"))
     inbox.make_folder()
