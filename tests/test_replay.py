@@ -38,3 +38,8 @@ def replayed(spark, store, tmp_path, monkeypatch):
 def test_national_months_are_replayed_without_holding_rows_back(replayed, store):
     expected = national.national_monthly(cleaning.clean_panel(replayed(streams.track_national_months)))
     assert rows_of(store.read(streams.STREAMED_NATIONAL)) == rows_of(expected)
+
+
+def test_the_daily_intake_is_replayed_without_holding_rows_back(replayed, store):
+    expected = intake.daily_intake(replayed(streams.track_daily_intake))
+    assert rows_of(store.read(streams.DAILY_INTAKE)) == rows_of(expected)
