@@ -43,3 +43,9 @@ def test_national_months_are_replayed_without_holding_rows_back(replayed, store)
 def test_the_daily_intake_is_replayed_without_holding_rows_back(replayed, store):
     expected = intake.daily_intake(replayed(streams.track_daily_intake))
     assert rows_of(store.read(streams.DAILY_INTAKE)) == rows_of(expected)
+
+
+def test_alerts_are_replayed_without_holding_rows_back(replayed, store):
+    expected = quality.flagged_returns(cleaning.enrich_returns(replayed(streams.raise_quality_alerts)))
+    alerts = streams.read_alerts(store)
+    assert rows_of(alerts) == rows_of(expected, *alerts.columns) != []
