@@ -49,3 +49,9 @@ def test_alerts_are_replayed_without_holding_rows_back(replayed, store):
     expected = quality.flagged_returns(cleaning.enrich_returns(replayed(streams.raise_quality_alerts)))
     alerts = streams.read_alerts(store)
     assert rows_of(alerts) == rows_of(expected, *alerts.columns) != []
+
+
+def test_standings_are_replayed_without_holding_rows_back(replayed, store):
+    standings = ranking.provider_standings(cleaning.clean_panel(replayed(streams.track_provider_standings)))
+    expected = ranking.entity_means(standings)
+    assert rows_of(streams.read_standings(store), *expected.columns) == rows_of(expected)
