@@ -80,9 +80,15 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    A passage of over 50 words can be shorter than that. ``n_repeated_words`` counts the words in all such passages
+    that occur twice, and ``has_repeat`` says whether the document has a repeat of either kind.
+    """
     digests = [_size("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]
-    return find_repeats(read_corpus_table(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", *digests)
+    has_repeat = ((F.col("n_removed") > 0) | (F.col("n_repeated_words") > 0)).alias("has_repeat")
+    repeats = find_repeats(read_corpus_table(spark, data_dir), n_words=51)
+    return repeats.select("doc_id", "n_bytes", "n_removed", *digests, "n_repeated_words", has_repeat)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

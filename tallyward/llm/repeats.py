@@ -45,21 +45,32 @@ def repeated_word_spans(docs: DataFrame, n_words: int, n_batches: int = 4, crowd
     return covered.withColumn("spans", in_words(F.col("spans")))
 
 
-def find_repeats(docs: DataFrame, length: int = 400, n_batches: int = 4, crowd: int = 256) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 400, n_batches: int = 4, crowd: int = 256, n_words: int | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the :func:`repeated_spans`, ``n_removed`` and the ``kept`` bytes.
 
     Every occurrence of a repeat goes, the first included. A null text is empty, and texts shorter than ``length``
     stay whole. Repeated rows are copies of each other; a null ``doc_id`` stays null. Other columns are ignored, and an
     empty table gives no rows. Texts of any length are indexed whole.
+
+    With ``n_words``, the :func:`repeated_word_spans` follow as ``word_spans``, and the words in them are counted in
+    ``n_repeated_words``. They show repeats of many short words too, and change none of the other columns.
     """
     data, spans = F.col("row.data"), F.col("spans")
     rows = docs.select(F.struct("doc_id", whole_text().cast("binary").alias("data")).alias("row"), *identity())
+    word_columns = []
+    if n_words is not None:
+        rows = _with_spans(rows, repeated_word_spans(docs, n_words, n_batches, crowd))
+        rows = rows.withColumnRenamed("spans", "word_spans")
+        word_columns = ["word_spans", span_length(F.col("word_spans")).alias("n_repeated_words")]
     return _with_spans(rows, repeated_spans(docs, length, n_batches, crowd)).select(
         "row.doc_id",
         F.octet_length(data).cast("bigint").alias("n_bytes"),
         spans,
         span_length(spans).alias("n_removed"),
         F.array_join(_between_spans(data, spans), "").cast("binary").alias("kept"),
+        *word_columns,
     )
 
 

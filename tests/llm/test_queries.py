@@ -81,6 +81,23 @@ def test_texts_come_through_sharding_unchanged(spark, data_dir, texts):
     assert_same_rows(rows_of(queries.balanced_shards(spark, data_dir), "doc_id", "size", "text_crc32"), expected)
 
 
+def test_repeats_of_over_fifty_words_are_reported_however_few_bytes_they_have(spark, tmp_path):
+    # Passages of 51 and of 50 short words and one word of 400 bytes, all made up for the test.
+    enough, too_few = " ".join(map(str, range(1000, 1051))), " ".join(map(str, range(2000, 2050)))
+    unspaced = "".join(map(str, range(3000, 3100)))
+    texts = [f"a {enough} b", f"c {enough}", f"d {too_few} e", f"f {too_few}", f"<{unspaced}>", f"[{unspaced}]", None]
+    found = queries.repeated_passages(spark, write_corpus(spark, tmp_path, list(enumerate(texts)), []))
+    assert rows_of(found) == [
+        (0, 258, 0, 0, sha256(texts[0]), 51, True),
+        (1, 256, 0, 0, sha256(texts[1]), 51, True),
+        (2, 253, 0, 0, sha256(texts[2]), 0, False),
+        (3, 251, 0, 0, sha256(texts[3]), 0, False),
+        (4, 402, 400, 1, sha256("<>"), 0, True),
+        (5, 402, 400, 1, sha256("[]"), 0, True),
+        (6, 0, 0, 0, sha256(""), 0, False),
+    ]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage, quotation, brief = prose(90, 50), prose(12, 51), " ".join(map(str, range(1000, 1051)))
     clean = [(n, prose(150, n)) for n in range(20)]
