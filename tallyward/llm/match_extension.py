@@ -5,7 +5,10 @@ pieces of the same ``group``, at the same distance from the anchor. As in a mult
 are compared with one pivot. Windows within the agreeing bytes are repeats. The others can only equal windows that
 leave the pivot at the same place with the same byte, and these form the next, smaller groups. No pairs are formed.
 
-Crowded groups are split this way by the whole cluster until they are small; tasks then finish them in memory.
+Crowded groups are split this way by the whole cluster until they are small; tasks then finish them in memory. A piece
+is a poor pivot for a crowd: wherever it has a rare byte, all the others leave it together and must be compared again.
+The pivot of a crowd is therefore its consensus, the commonest byte at every place. Pieces that leave it together are
+a minority, so a pass cuts a group to about half at worst.
 """
 
 from functools import partial
@@ -13,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import (
@@ -25,12 +28,13 @@ from tallyward.llm.arrays import (
     offsets_of,
     ranges,
     run_starts,
+    runs,
     whole_groups,
 )
-from tallyward.llm.columns import IDENTITY, broadcast_if_small, let
+from tallyward.llm.columns import IDENTITY, broadcast_if_small, let, merged_spans
 from tallyward.llm.suffix_index import DEPTH, PLACE
 from tallyward.llm.workspace import Workspace
-from tallyward.plans.shapes import union_by_name
+from tallyward.plans.shapes import as_rows, union_by_name
 
 WINDOWS = [*IDENTITY, "first", "last"]
 
@@ -41,6 +45,9 @@ _PIECES = ", ".join(f"{name} long" for name in _NUMBERS) + ", context binary"
 # In memory, ``at`` is where a piece's anchor lies in the buffer of all contexts.
 _PIECE = np.dtype([(name, np.int64) for name in (*_NUMBERS, "at")])
 
+# About so many pieces of a group vote on its consensus. Any pivot gives the same repeats; a good one only saves passes.
+_VOTERS = 64
+
 
 def repeated_windows(texts: DataFrame, matches: DataFrame, length: int, crowd: int, work: Workspace) -> DataFrame:
     """The ranges of window starts, from ``first`` to ``last``, whose ``length`` bytes also start somewhere else.
@@ -48,24 +55,23 @@ def repeated_windows(texts: DataFrame, matches: DataFrame, length: int, crowd: i
     No task gathers a group of more than ``crowd`` pieces.
     """
     pieces = _numbered(_pieces(texts, matches, length), work)
-    settled, small_groups = [], []
+    agreeing, small_groups = [], []
     while True:
-        widest = F.max_by("serial", F.col("last") - F.col("first")).alias("serial")
+        widest = F.max_by("serial", F.col("last") - F.col("first")).alias("widest")
         crowded = work.table(pieces.groupBy("group").agg(F.count("*").alias("n"), widest).where(F.col("n") > crowd))
         if not (n_crowded := crowded.count()):
             break
         crowded = broadcast_if_small(crowded, 32 * n_crowded)
         small_groups.append(pieces.join(crowded, "group", "left_anti"))
-        pivots = work.table(pieces.join(crowded, "serial", "left_semi").select("group", F.struct("*").alias("pivot")))
+        pivots = work.table(_pivots(pieces.join(crowded, "group"), length))
         compared = pieces.join(broadcast_if_small(pivots, (2 * length + 64) * n_crowded), "group")
-        others = compared.where(F.col("serial") != F.col("pivot.serial"))
-        outcome = _numbered(others.mapInArrow(partial(_split_once, length=length), _PIECES), work)
-        settled.append(outcome.where(F.col("context").isNull()))
+        outcome = _numbered(compared.mapInArrow(partial(_split_once, length=length), _PIECES), work)
+        agreeing.append(outcome.where(F.col("context").isNull()).withColumn("depth", F.lit(len(agreeing))))
         pieces = outcome.where(F.col("context").isNotNull())
 
     grouped = union_by_name([*small_groups, pieces]).drop("serial").repartition("group").sortWithinPartitions("group")
-    settled.append(grouped.mapInArrow(partial(_split_fully, length=length), _PIECES))
-    return union_by_name(table.select(*WINDOWS) for table in settled)
+    settled = grouped.mapInArrow(partial(_split_fully, length=length), _PIECES).select(*WINDOWS)
+    return settled.unionByName(_shared(union_by_name(agreeing), work)) if agreeing else settled
 
 
 def _pieces(texts: DataFrame, matches: DataFrame, length: int) -> DataFrame:
@@ -86,13 +92,57 @@ def _numbered(pieces: DataFrame, work: Workspace) -> DataFrame:
     return work.table(pieces.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def _pivots(crowds: DataFrame, length: int) -> DataFrame:
+    """The consensus of each group of ``n`` pieces. Its ``widest`` piece always votes, so no group is left without."""
+    is_drawn = F.pmod(F.xxhash64("serial"), F.col("n")) < _VOTERS
+    voters = crowds.where(is_drawn | (F.col("serial") == F.col("widest"))).select(*_NUMBERS, "context")
+    grouped = voters.repartition("group").sortWithinPartitions("group")
+    return grouped.mapInArrow(partial(_vote, length=length), _PIECES).select("group", F.struct("*").alias("pivot"))
+
+
+def _shared(agreeing: DataFrame, work: Workspace) -> DataFrame:
+    """Of the windows that equal a consensus, which need not occur in any text, those that two or more pieces have."""
+    key, anchor = ["depth", "group"], F.col("anchor")
+    steps = ((F.col("first"), 1), (F.col("last") + 1, -1))
+    along = Window.partitionBy(*key).orderBy("start")
+    shared = work.table(
+        agreeing.select(*key, as_rows({"start": at - anchor, "step": F.lit(step)} for at, step in steps))
+        .groupBy(*key, "start")
+        .agg(F.sum("step").alias("step"))
+        .withColumns({"end": F.lead("start").over(along), "n": F.sum("step").over(along)})
+        .where(F.col("n") > 1)
+        .groupBy(*key)
+        .agg(merged_spans("start", "end").alias("spans"))
+        .select(*key, F.inline("spans"))
+    )
+    first, last = F.greatest("first", anchor + F.col("start")), F.least("last", anchor + F.col("end") - 1)
+    overlaps = agreeing.join(broadcast_if_small(shared, 64 * shared.count()), key).where(first <= last)
+    return overlaps.select(*IDENTITY, first.alias("first"), last.alias("last"))
+
+
+def _vote(batches: Batches, length: int) -> Batches:
+    """One piece for each group, with the commonest byte at each of ``length`` places on both sides of the anchor."""
+    for batch in whole_groups(batches, "group"):
+        data, pieces = _load(batch, length)
+        contexts = np.stack([_consensus(data, pieces[start:stop], length) for start, stop in runs(pieces["group"])])
+        pivots = pieces[run_starts(pieces["group"])]
+        pivots["first"], pivots["anchor"], pivots["last"] = 0, length, length
+        yield _rows(pivots, binary_array(contexts, np.arange(len(pivots) + 1) * 2 * length))
+
+
+def _consensus(data: np.ndarray, pieces: np.ndarray, length: int) -> np.ndarray:
+    starts, sizes = pieces["first"] - pieces["anchor"], pieces["last"] - pieces["first"] + length
+    votes = ranges(length + starts, sizes) * 256 + data[ranges(pieces["at"] + starts, sizes)]
+    return np.bincount(votes, minlength=2 * length * 256).reshape(-1, 256).argmax(axis=1).astype(np.uint8)
+
+
 def _split_once(batches: Batches, length: int) -> Batches:
     columns = [*_NUMBERS, "context"]
     for batch in filter(len, batches):
         both = {name: pa.concat_arrays([batch[name], batch["pivot"].field(name)]) for name in columns}
         data, pieces = _load(pa.record_batch(both), length)
-        repeats, rest = _compare(data, pieces[: len(batch)], pieces[len(batch) :], length)
-        yield _settled_rows(repeats)
+        agreeing, _, rest = _compare(data, pieces[: len(batch)], pieces[len(batch) :], length)
+        yield _rows(agreeing, pa.nulls(len(agreeing), pa.binary()))
         sizes = rest["last"] - rest["first"] + length
         contexts = data[ranges(rest["at"] - rest["anchor"] + rest["first"], sizes)]
         yield _rows(rest, binary_array(contexts, offsets_of(sizes)))
@@ -106,13 +156,13 @@ def _split_fully(batches: Batches, length: int) -> Batches:
             pieces = pieces[np.lexsort([pieces["first"] - pieces["last"], pieces["group"]])]
             leads = run_starts(pieces["group"])
             pivots = pieces[leads][np.cumsum(leads) - 1]
-            repeats, pieces = _compare(data, pieces[~leads], pivots[~leads], length)
-            found.append(repeats)
+            *repeats, pieces = _compare(data, pieces[~leads], pivots[~leads], length)
+            found += repeats
         yield _settled_rows(np.concatenate(found))
 
 
-def _compare(data: np.ndarray, pieces: np.ndarray, pivots: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows, of both sides, in which pieces equal their pivots; and the pieces' other windows, regrouped."""
+def _compare(data: np.ndarray, pieces: np.ndarray, pivots: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The windows in which pieces equal their pivots; the pivots' own; and the pieces' other windows, regrouped."""
     view = sliding_window_view(data, length)
     at, anchor, first, last = (pieces[name] for name in ("at", "anchor", "first", "last"))
     before = _leading_agreement((view[at - length] == view[pivots["at"] - length])[:, ::-1])
@@ -127,12 +177,11 @@ def _compare(data: np.ndarray, pieces: np.ndarray, pivots: np.ndarray, length: i
         return regrouped
 
     shift = pivots["anchor"] - anchor
-    repeats = [_narrowed(pieces, low, high), _narrowed(pivots, low + shift, high + shift)]
     rest = [
         _narrowed(leaving_at(-before - 1), first, np.minimum(last, low - 1)),
         _narrowed(leaving_at(after), np.maximum(low, high + 1), last),
     ]
-    return np.concatenate(repeats), np.concatenate(rest)
+    return _narrowed(pieces, low, high), _narrowed(pivots, low + shift, high + shift), np.concatenate(rest)
 
 
 def _leading_agreement(equal: np.ndarray) -> np.ndarray:

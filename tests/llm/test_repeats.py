@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.llm import suffix_index
+from tallyward.llm import match_extension, suffix_index
 from tallyward.llm.columns import identified
 from tallyward.llm.repeats import cut_repeats, find_repeats, repeated_word_spans
 from tallyward.llm.suffix_index import PLACE, SuffixIndex, sample_suffixes
@@ -71,6 +71,24 @@ def test_edited_copies_and_a_passage_in_many_documents(spark, length, n_batches,
     assert_same_rows(found.collect(), plain_repeats(rows, length))
 
 
+def test_a_crowd_of_edited_copies_is_split_in_one_pass(spark, monkeypatch):
+    # Made up for the test: every copy has one misprint. Windows of the original stand in no, one or many copies.
+    original = letters(402, 1)
+    rows = list(enumerate(f"{original[:at]}#{original[at + 1 :]}" for at in [*range(400), 200]))
+    numbered, sizes = match_extension._numbered, []
+
+    def counted(pieces, work):
+        assert len(sizes) < 2, "the crowd is compared a second time"
+        table = numbered(pieces, work)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(match_extension, "_numbered", counted)
+    found = find_repeats(documents(spark, rows), n_batches=1, crowd=20)
+    assert_same_rows(found.collect(), plain_repeats(rows, 400))
+    assert len(sizes) == 2 and sizes[1] <= 1.1 * sizes[0]
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_a_failed_batch(spark, tmp_path, monkeypatch):
     rows = [(n, prose(40, n) + " " + prose(60, 100 + n % 7)) for n in range(12)]
     suffixes = stage(sample_suffixes(identified(documents(spark, rows)), 100), "suffixes")
